@@ -56,7 +56,7 @@ def normalize_trips(raw: DataFrame, fleet: str, keep: Iterable[str] = ()) -> Dat
         nan_to_null(F.col("total_amount").cast("double")).alias("total_amount"),
         F.col("payment_type").cast("long").alias("payment_type"),
         # rint rounds half to even; out-of-range values are clamped so they still fail the rule.
-        F.least(F.greatest(F.rint(pc), F.lit(-2147483648.0)), F.lit(2147483647.0))
+        F.when(pc.isNotNull(), F.least(F.greatest(F.rint(pc), F.lit(-2147483648.0)), F.lit(2147483647.0)))
         .cast("int")
         .alias("passenger_count"),
         F.to_date(pickup).alias("trip_date"),
