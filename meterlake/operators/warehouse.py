@@ -39,15 +39,15 @@ def clean_weather(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fill gaps and add flags: NULL precipitation is 0, NULL mean temperature the exact median.
 
     The median is over all non-NULL means of the raw rows (repeated dates
-    count each time); it is a one-row aggregate joined back by broadcast.
+    count each time); it is a scalar subquery, computed once and used as a
+    constant, so no join is involved.
     """
-    med = raw.agg(F.median("temp_mean_c").alias("_temp_median"))
+    med = raw.agg(F.median("temp_mean_c")).scalar()
     precip = F.coalesce(F.col("precipitation_mm"), F.lit(0.0))
-    filled = raw.crossJoin(F.broadcast(med))
-    return filled.select(
+    return raw.select(
         "payload_id",
         "date",
-        F.coalesce(F.col("temp_mean_c"), F.col("_temp_median")).alias("temp_mean_c"),
+        F.coalesce(F.col("temp_mean_c"), med).alias("temp_mean_c"),
         "temp_max_c",
         "temp_min_c",
         precip.alias("precipitation_mm"),

@@ -9,6 +9,8 @@ they published, read back from storage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from meterlake.operators.geo import zone_centroids
 from meterlake.operators.joins import star_trips as _star
 from meterlake.operators.warehouse import Warehouse
 from meterlake.operators.warehouse import dim_location as _dim_location
+from meterlake.operators.sampling import sample_n
+from meterlake.plans import features as _features
 from meterlake.plans import reports, views
 from meterlake.plans.catalog import register_views, warn_empty
 from meterlake.plans.inputs import clean_inputs, lazy_warehouse, normalized_from, raw_holidays, raw_weather
@@ -33,12 +37,32 @@ from meterlake.plans.pipeline import (
     land_weather as _land_weather,
     load_holidays as _load_holidays,
 )
+from meterlake.plans.features import DAILY_FEATURES, DAILY_LABEL, FARE_FEATURES, FARE_LABEL
+from meterlake.plans.models import (
+    CANDIDATES,
+    Task,
+    TrainResult,
+    holdout_table,
+    importance_table,
+    split,
+    train_and_compare,
+)
+from meterlake.plans.models import regression_metrics as _regression_metrics
+from meterlake.plans.models import select_best as _select_best
+from meterlake.plans.scoring import price_summary as _summary
+from meterlake.plans.scoring import scaled_zone_prices as _scaled
+from meterlake.plans.scoring import scenario_grid, standard_scenarios
+from meterlake.plans.scoring import score_scenarios as _score_scenarios
+from meterlake.plans.scoring import zone_prices as _price_zones
 from meterlake.rules import DEFAULT_RULES
 from meterlake.schemas import FLEETS, NORMALIZED_TRIPS
 from meterlake.session import new_run_dir
+from meterlake.sources.files import write_table
 from meterlake.sources.landing import file_inventory as _file_inventory
 from meterlake.sources.raw import RawSource, raw_trips
 
+log = logging.getLogger(__name__)
+
 
 def _wh(spark: SparkSession, source_dir: str, with_id: bool = False) -> Warehouse:
     return lazy_warehouse(spark, RawSource(source_dir), DEFAULT_RULES, with_id=with_id)
@@ -332,3 +356,150 @@ def raw_weather_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def raw_holiday_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flattened holiday payloads, without writing."""
     return raw_holidays(spark, RawSource(source_dir))
+
+
+# ---------------------------------------------------------------- models
+
+DAILY_TASK = Task("daily", DAILY_FEATURES, DAILY_LABEL, "trip_date")
+FARE_TASK = Task("fare", FARE_FEATURES, FARE_LABEL, "trip_id")
+
+
+def daily_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per trip day with the revenue target and ten calendar and weather features."""
+    return _features.daily_features(_wh(spark, source_dir))
+
+
+def fare_features(spark: SparkSession, source_dir: str, fleets=(), years=None, n: int = 100_000, seed: int = 42) -> DataFrame:
+    """A reproducible uniform sample of ordinary trips with seven features and the price."""
+    return _features.fare_features(_wh(spark, source_dir, with_id=True), fleets, years, n, seed)
+
+
+def sample_trips(spark: SparkSession, source_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
+    """``min(n, rows)`` ordinary trips drawn uniformly without replacement."""
+    return sample_n(_features.fare_candidates(_wh(spark, source_dir, with_id=True)), n, seed)
+
+
+def _task_features(spark: SparkSession, source_dir: str, task: str) -> tuple[Task, DataFrame]:
+    if task == "daily":
+        return DAILY_TASK, daily_features(spark, source_dir)
+    return FARE_TASK, fare_features(spark, source_dir)
+
+
+def holdout_split(spark: SparkSession, source_dir: str, task: str = "daily", test: float = 0.2, seed: int = 42) -> DataFrame:
+    """Hold-out marks of a feature table: task, row key, is_test."""
+    t, df = _task_features(spark, source_dir, task)
+    return holdout_table(split(df, t, test, seed), t)
+
+
+# Fitted candidates per session, raw folder, task and slice. Every query that needs
+# the winning model, the leaderboard or the held-out predictions of the same
+# training reuses one fit instead of repeating it.
+_TRAINED: dict[tuple, TrainResult] = {}
+
+
+def _train(spark: SparkSession, source_dir: str, task: str, fleets=(), years=None) -> TrainResult:
+    key = (spark.sparkContext.applicationId, source_dir, task, tuple(fleets or ()), tuple(years or ()))
+    if key not in _TRAINED:
+        if task == "daily":
+            res = train_and_compare(spark, daily_features(spark, source_dir), DAILY_TASK)
+        else:
+            res = train_and_compare(spark, fare_features(spark, source_dir, fleets, years), FARE_TASK)
+        _TRAINED[key] = res
+    return _TRAINED[key]
+
+
+def _fit(spark: SparkSession, source_dir: str, task: str, position: int) -> DataFrame:
+    name = CANDIDATES[task][position][0]
+    preds = _train(spark, source_dir, task).predictions
+    return preds.filter(F.col("model") == name).select("task", "row_key", "label", "prediction")
+
+
+def fit_random_forest(spark: SparkSession, source_dir: str, task: str = "daily") -> DataFrame:
+    """Random forest predictions for the held-out rows of a task."""
+    return _fit(spark, source_dir, task, 0)
+
+
+def fit_gbt(spark: SparkSession, source_dir: str, task: str = "daily") -> DataFrame:
+    """Boosted-tree predictions for the held-out rows of a task."""
+    return _fit(spark, source_dir, task, 1)
+
+
+def fit_subsampled_gbt(spark: SparkSession, source_dir: str, task: str = "daily") -> DataFrame:
+    """Predictions of boosted trees trained on row (and, for days, feature) subsamples."""
+    return _fit(spark, source_dir, task, 2)
+
+
+def train_daily_revenue_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leaderboard of the three daily revenue candidates, the winner marked."""
+    res = _train(spark, source_dir, "daily")
+    for r in importance_table(spark, "daily", res.best_model, DAILY_FEATURES).collect():
+        log.info("daily top feature %d: %s %.1f%%", r["rank"], r["feature"], r["importance_pct"])
+    return res.leaderboard
+
+
+def train_fare_model(spark: SparkSession, source_dir: str, fleets=(), years=None) -> DataFrame:
+    """Leaderboard of the three trip price candidates for a fleet selection, the winner marked."""
+    return _train(spark, source_dir, "fare", fleets, years).leaderboard
+
+
+def regression_metrics(spark: SparkSession, source_dir: str, task: str = "daily") -> DataFrame:
+    """R squared and mean absolute error of the three candidates on the held-out rows."""
+    res = _train(spark, source_dir, task)
+    return _regression_metrics(res.predictions)
+
+
+def select_best(spark: SparkSession, source_dir: str, task: str = "daily") -> DataFrame:
+    """The winning candidate of a task."""
+    res = _train(spark, source_dir, task)
+    return _select_best(_regression_metrics(res.predictions))
+
+
+def feature_importance(spark: SparkSession, source_dir: str, task: str = "daily") -> DataFrame:
+    """The winner's three most important features as percentages."""
+    res = _train(spark, source_dir, task)
+    feats = DAILY_FEATURES if task == "daily" else FARE_FEATURES
+    return importance_table(spark, task, res.best_model, feats)
+
+
+def describe_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean, deviation, minimum and maximum of both training targets."""
+    d = reports.describe_measure(daily_features(spark, source_dir), DAILY_LABEL)
+    f = reports.describe_measure(fare_features(spark, source_dir), FARE_LABEL)
+    return d.select(F.lit(DAILY_LABEL).alias("target"), "*").unionByName(f.select(F.lit(FARE_LABEL).alias("target"), "*"))
+
+
+def score_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted prices of the five standard trips with the winning fare model (all fleets)."""
+    res = _train(spark, source_dir, "fare")
+    return _score_scenarios(res.best_model, standard_scenarios(spark))
+
+
+def _zone_prices(spark: SparkSession, source_dir: str, fleets=(), years=None, scenarios=None) -> DataFrame:
+    res = _train(spark, source_dir, "fare", fleets, years)
+    profile = zone_trip_profile(spark, source_dir, fleets, years)
+    return _price_zones(res.best_model, profile, scenarios or scenario_grid())
+
+
+def zone_prices(spark: SparkSession, source_dir: str, fleets=(), years=None) -> DataFrame:
+    """Predicted price of each zone's typical trip per fleet and scenario."""
+    return _zone_prices(spark, source_dir, fleets, years)
+
+
+def scaled_zone_prices(spark: SparkSession, source_dir: str, fleets=(), years=None) -> DataFrame:
+    """Zone prices scaled to 0..1 within each scenario."""
+    return _scaled(_zone_prices(spark, source_dir, fleets, years))
+
+
+def price_summary(spark: SparkSession, source_dir: str, fleets=(), years=None) -> DataFrame:
+    """Cheapest, mean and dearest predicted zone price per scenario."""
+    return _summary(_zone_prices(spark, source_dir, fleets, years))
+
+
+def score_zone_prices(spark: SparkSession, source_dir: str, fleets=(), years=None, scenarios=None) -> DataFrame:
+    """Train the fare model, price every zone under the scenarios, publish prices and summary."""
+    ws = _workspace(spark, "score_zone_prices")
+    prices = _zone_prices(spark, source_dir, fleets, years, scenarios)
+    write_table(prices, f"{ws.root}/zone_prices")
+    written = spark.read.parquet(f"{ws.root}/zone_prices")
+    write_table(_summary(written), f"{ws.root}/price_summary")
+    return _scaled(written)
