@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import day_name, day_of_week_sunday0
-from meterlake.operators.cleaning import union_all
+from meterlake.operators.cleaning import slice_trips, union_all
 from meterlake.rules import CLOUD_CODES, DEFAULT_RULES, SNOW_CODES, Rules
 from meterlake.schemas import DIM_TAXI_TYPE, FACT_TRIPS, ZONE_LOOKUP
 
@@ -199,13 +199,24 @@ def fact_trips(*clean: DataFrame, with_id: bool = True) -> DataFrame:
 
 @dataclass
 class Warehouse:
-    """The five warehouse tables."""
+    """The five warehouse tables.
+
+    ``fact_layout`` is the fact as stored, with its ``trip_year`` partition
+    column; slices filter it so that fleet and year predicates prune
+    partitions. ``fact_trips`` is the fact with its 14 columns.
+    """
 
     fact_trips: DataFrame
     dim_location: DataFrame
     dim_time: DataFrame
     dim_weather: DataFrame
     dim_taxi_type: DataFrame
+    fact_layout: DataFrame | None = None
+
+    def slice(self, fleets=None, years=None) -> DataFrame:
+        """The fact rows of the chosen fleets and pickup years (see ``slice_trips``)."""
+        base = self.fact_layout if self.fact_layout is not None else self.fact_trips
+        return slice_trips(base, fleets, years)
 
     def tables(self) -> dict[str, DataFrame]:
         return {

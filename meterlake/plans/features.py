@@ -7,7 +7,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.cleaning import slice_trips
 from meterlake.operators.sampling import sample_n
 from meterlake.operators.warehouse import Warehouse
 from meterlake.plans.views import agg_revenue_daily
@@ -86,7 +85,7 @@ def fare_candidates(wh: Warehouse, fleets=None, years=None, max_minutes: int = 1
     Ordinary: revenue above 0, distance above 0, 1 to ``max_minutes`` minutes.
     NULL features become 0.
     """
-    s = slice_trips(wh.fact_trips, fleets, years).filter(
+    s = wh.slice(fleets, years).filter(
         (F.col("total_amount") > 0) & (F.col("trip_distance") > 0) & F.col("duration_minutes").between(1, max_minutes)
     )
     wx = F.broadcast(wh.dim_weather.select(F.col("date").alias("_w"), "temp_mean_c", "is_rainy", "is_snowy"))

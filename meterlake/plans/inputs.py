@@ -100,8 +100,10 @@ def load_warehouse(spark: SparkSession, root: str) -> Warehouse:
     cols = [c for c in fact.columns if c not in ("taxi_type", "trip_year")]
     # Partition columns come last on read; restore the fact's column order.
     order = cols[:6] + ["taxi_type"] + cols[6:] + ["trip_year"]
+    layout = fact.select(*[F.col(c) for c in order])
     return Warehouse(
-        fact_trips=fact.select(*[F.col(c) for c in order]),
+        fact_trips=layout.drop("trip_year"),
+        fact_layout=layout,
         dim_location=spark.read.parquet(f"{root}/dim_location"),
         dim_time=spark.read.parquet(f"{root}/dim_time"),
         dim_weather=spark.read.parquet(f"{root}/dim_weather"),

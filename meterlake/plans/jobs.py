@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import quality
 from meterlake.operators.cleaning import clean_normalized
-from meterlake.operators.cleaning import slice_trips as _slice
 from meterlake.operators.geo import zone_centroids
 from meterlake.operators.joins import star_trips as _star
 from meterlake.operators.warehouse import Warehouse
@@ -25,7 +24,7 @@ from meterlake.operators.sampling import sample_n
 from meterlake.plans import features as _features
 from meterlake.plans import reports, views
 from meterlake.plans.catalog import register_views, warn_empty
-from meterlake.plans.inputs import clean_inputs, lazy_warehouse, normalized_from, raw_holidays, raw_weather
+from meterlake.plans.inputs import normalized_from, raw_holidays, raw_weather
 from meterlake.plans.pipeline import (
     WAREHOUSE_TABLES,
     Workspace,
@@ -37,6 +36,7 @@ from meterlake.plans.pipeline import (
     land_weather as _land_weather,
     load_holidays as _load_holidays,
 )
+from meterlake.plans.pipeline import published_warehouse as _published_tables
 from meterlake.plans.features import DAILY_FEATURES, DAILY_LABEL, FARE_FEATURES, FARE_LABEL
 from meterlake.plans.models import (
     CANDIDATES,
@@ -64,8 +64,40 @@ from meterlake.sources.raw import RawSource, raw_trips
 log = logging.getLogger(__name__)
 
 
-def _wh(spark: SparkSession, source_dir: str, with_id: bool = False) -> Warehouse:
-    return lazy_warehouse(spark, RawSource(source_dir), DEFAULT_RULES, with_id=with_id)
+# Workspace holding the warehouse published for a raw folder in this session.
+_PUBLISHED: dict[tuple, Workspace] = {}
+# The published tables as read back (file listings and schemas resolved once).
+_LOADED: dict[tuple, tuple[Workspace, Warehouse]] = {}
+
+
+def published_warehouse(spark: SparkSession, source_dir: str, refresh: bool = False) -> Warehouse:
+    """The warehouse of ``source_dir`` as published by the refresh jobs, built once per session.
+
+    The first call lands, cleans and models the raw folder into a workspace
+    under the shared checkpoint folder; later calls (every report of the
+    session) read the published tables, so a report scans only the fact
+    columns and fleet/year partitions it needs instead of re-cleaning raw
+    files. ``refresh=True`` rebuilds.
+    """
+    key = (spark.sparkContext.applicationId, source_dir)
+    ws = published_workspace(spark, source_dir, refresh)
+    if refresh or key not in _LOADED or _LOADED[key][0] is not ws:
+        _LOADED[key] = (ws, _published_tables(spark, ws))
+    return _LOADED[key][1]
+
+
+def published_workspace(spark: SparkSession, source_dir: str, refresh: bool = False) -> Workspace:
+    """The workspace the session's refresh jobs published ``source_dir`` into (built on first use)."""
+    key = (spark.sparkContext.applicationId, source_dir)
+    if refresh or key not in _PUBLISHED:
+        ws = _workspace(spark, "warehouse")
+        _refresh(spark, source_dir, ws)
+        _PUBLISHED[key] = ws
+    return _PUBLISHED[key]
+
+
+def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
+    return published_warehouse(spark, source_dir)
 
 
 def _coords(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,15 +238,14 @@ def build_zone_coords(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row count, columns and emptiness of the clean and warehouse tables."""
-    src = RawSource(source_dir)
-    clean = clean_inputs(spark, src)
-    wh = _wh(spark, source_dir, with_id=True)
+    """Row count, columns and emptiness of the clean and warehouse tables as published."""
+    ws = published_workspace(spark, source_dir)
+    wh = _published_tables(spark, ws)
     tables = [
-        ("yellow_clean", clean.trips.filter(F.col("taxi_type") == "yellow")),
-        ("green_clean", clean.trips.filter(F.col("taxi_type") == "green")),
-        ("weather_clean", clean.weather),
-        ("holidays_clean", clean.holidays),
+        ("yellow_clean", spark.read.parquet(ws.clean_trips("yellow"))),
+        ("green_clean", spark.read.parquet(ws.clean_trips("green"))),
+        ("weather_clean", spark.read.parquet(ws.clean_weather)),
+        ("holidays_clean", spark.read.parquet(ws.clean_holidays)),
         *wh.tables().items(),
     ]
     return quality.table_summary(tables)
@@ -222,7 +253,7 @@ def table_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the warehouse tables and five views for SQL; row count and width of each name."""
-    summary = register_views(spark, _wh(spark, source_dir, with_id=True))
+    summary = register_views(spark, _wh(spark, source_dir))
     warn_empty(summary)
     return summary
 
@@ -251,13 +282,13 @@ def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact row with its calendar, pickup-zone and weather attributes."""
-    wh = _wh(spark, source_dir, with_id=True)
+    wh = _wh(spark, source_dir)
     return _star(wh.fact_trips, wh.dim_time, wh.dim_location, wh.dim_weather)
 
 
 def slice_trips(spark: SparkSession, source_dir: str, fleets=(), years=None) -> DataFrame:
     """The fact restricted to a slice (default: all fleets, all years)."""
-    return _slice(_wh(spark, source_dir, with_id=True).fact_trips, fleets, years)
+    return _wh(spark, source_dir).slice(fleets, years)
 
 
 def agg_revenue_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,12 +402,12 @@ def daily_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fare_features(spark: SparkSession, source_dir: str, fleets=(), years=None, n: int = 100_000, seed: int = 42) -> DataFrame:
     """A reproducible uniform sample of ordinary trips with seven features and the price."""
-    return _features.fare_features(_wh(spark, source_dir, with_id=True), fleets, years, n, seed)
+    return _features.fare_features(_wh(spark, source_dir), fleets, years, n, seed)
 
 
 def sample_trips(spark: SparkSession, source_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
     """``min(n, rows)`` ordinary trips drawn uniformly without replacement."""
-    return sample_n(_features.fare_candidates(_wh(spark, source_dir, with_id=True)), n, seed)
+    return sample_n(_features.fare_candidates(_wh(spark, source_dir)), n, seed)
 
 
 def _task_features(spark: SparkSession, source_dir: str, task: str) -> tuple[Task, DataFrame]:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from meterlake.functions import CENT, DISTANCE_UNITS, day_name, round_ratio, year_month_label
-from meterlake.operators.cleaning import slice_trips
 from meterlake.operators.joins import with_coords
 from meterlake.operators.warehouse import Warehouse
 from meterlake.plans.measures import fleet_trips, partials
@@ -65,7 +64,7 @@ def kpi_summary(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     Revenue and tips are sums of each day's exact per-fleet sums, a fleet
     missing on a day counting 0.
     """
-    s = slice_trips(wh.fact_trips, fleets, years)
+    s = wh.slice(fleets, years)
     d = _daily(s, [F.count(F.lit(1)).alias("n"), F.sum(_cents("total_amount")).alias("rev"), F.sum(_cents("tip_amount")).alias("tip")], wh)
     g = d.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_trips"),
@@ -84,7 +83,7 @@ def fleet_table(spark: SparkSession, fleets=None) -> DataFrame:
 
 def market_share(spark: SparkSession, wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Trips, revenue and revenue share of each chosen fleet; a fleet without trips has 0 and NULL."""
-    s = slice_trips(wh.fact_trips, fleets, years)
+    s = wh.slice(fleets, years)
     d = _daily(s, [F.count(F.lit(1)).alias("n"), F.sum(_cents("total_amount")).alias("rev")], wh, ["taxi_type"])
     per_fleet = d.groupBy("taxi_type").agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
     ft = fleet_table(spark, fleets)
@@ -106,7 +105,7 @@ def market_share(spark: SparkSession, wh: Warehouse, fleets=None, years=None) ->
 def monthly_revenue(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Revenue of the chosen fleets per year and month that has any trip day; missing fleets add 0."""
     fl = chosen_fleets(fleets)
-    days = slice_trips(wh.fact_trips, None, years)
+    days = wh.slice(None, years)
     chosen = F.when(F.col("taxi_type").isin(fl), _cents("total_amount"))
     d = _daily(days, [F.sum(chosen).alias("rev")], wh)
     g = d.groupBy("year", "month").agg(F.coalesce(F.sum("rev"), F.lit(0)).alias("rev"))
@@ -117,7 +116,7 @@ def monthly_revenue(wh: Warehouse, fleets=None, years=None) -> DataFrame:
 
 def monthly_trips(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Trips per year and month of the slice, in total and per fleet."""
-    s = slice_trips(wh.fact_trips, fleets, years)
+    s = wh.slice(fleets, years)
     aggs = [F.count(F.lit(1)).alias("n")] + [F.count_if(F.col("taxi_type") == fl).alias(f"n_{fl}") for fl in FLEETS]
     d = _daily(s, aggs, wh)
     g = d.groupBy("year", "month").agg(*[F.sum(c).alias(c) for c in ["n"] + [f"n_{fl}" for fl in FLEETS]])
@@ -146,7 +145,7 @@ def _zone_partials(s: DataFrame, wh: Warehouse, zone_cols: Sequence[str]) -> Dat
 
 def borough_revenue(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Unrounded revenue per pickup borough, highest first; a NULL borough is its own row."""
-    s = slice_trips(wh.fact_trips, fleets, years)
+    s = wh.slice(fleets, years)
     j = _zone_partials(s, wh, ["borough"])
     g = j.groupBy("borough").agg(_dollars(F.sum("rev")).alias("total_revenue"))
     return g.orderBy(F.desc("total_revenue"), F.asc_nulls_first("borough"))
@@ -154,7 +153,7 @@ def borough_revenue(wh: Warehouse, fleets=None, years=None) -> DataFrame:
 
 def pickup_density(wh: Warehouse, coords: DataFrame, fleets=None, years=None) -> DataFrame:
     """Trips per pickup zone placed at its centroid; names from the zone dimension when known."""
-    s = slice_trips(wh.fact_trips, fleets, years)
+    s = wh.slice(fleets, years)
     counts = s.groupBy(F.col("PULocationID").alias("location_id")).agg(F.count(F.lit(1)).cast("long").alias("total_trips"))
     placed = with_coords(counts, coords)
     names = F.broadcast(wh.dim_location.select(F.col("location_id").alias("_loc"), "zone_name", "borough"))
@@ -164,7 +163,7 @@ def pickup_density(wh: Warehouse, coords: DataFrame, fleets=None, years=None) ->
 
 def fleet_comparison(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Exact average revenue and distance per trip for each fleet with trips, rounded to cents."""
-    s = slice_trips(wh.fact_trips, fleets, years)
+    s = wh.slice(fleets, years)
     g = s.groupBy("taxi_type").agg(
         F.count("total_amount").alias("n_rev"),
         F.sum(_cents("total_amount")).alias("s_rev"),
@@ -181,7 +180,7 @@ def fleet_comparison(wh: Warehouse, fleets=None, years=None) -> DataFrame:
 
 def top_zones_by_revenue(wh: Warehouse, fleets=None, years=None, k: int = 10) -> DataFrame:
     """The ``k`` (zone name, borough) groups with the highest revenue; ids sharing a name merge."""
-    s = slice_trips(wh.fact_trips, fleets, years)
+    s = wh.slice(fleets, years)
     j = _zone_partials(s, wh, ["zone_name", "borough"])
     g = j.groupBy("zone_name", "borough").agg(
         _dollars(F.sum("rev")).alias("total_revenue"), F.sum("n").cast("long").alias("total_trips")
@@ -207,7 +206,7 @@ def zone_trip_profile(wh: Warehouse, coords: DataFrame, fleets=None, years=None,
 
     Ordinary: distance above 0 and 1 to ``max_minutes`` minutes.
     """
-    s = slice_trips(wh.fact_trips, fleets, years).filter(
+    s = wh.slice(fleets, years).filter(
         (F.col("trip_distance") > 0) & F.col("duration_minutes").between(1, max_minutes)
     )
     p = s.groupBy("taxi_type", "PULocationID").agg(
@@ -236,7 +235,7 @@ def zone_trip_profile(wh: Warehouse, coords: DataFrame, fleets=None, years=None,
 
 def hour_day_counts(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Trips per weekday (Sunday 0) and pickup hour; empty combinations are absent."""
-    s = slice_trips(wh.fact_trips, fleets, years)
+    s = wh.slice(fleets, years)
     return (
         s.groupBy("day_of_week", "pickup_hour")
         .agg(F.count(F.lit(1)).cast("long").alias("total_trips"))
@@ -265,7 +264,7 @@ def hour_day_pivot(spark: SparkSession, wh: Warehouse, fleets=None, years=None)
 
 def temperature_demand(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Trips per (mean temperature, weather category); a date with two weather rows counts twice."""
-    s = slice_trips(wh.fact_trips, fleets, years)
+    s = wh.slice(fleets, years)
     p = s.groupBy("trip_date").agg(F.count(F.lit(1)).alias("n"))
     w = F.broadcast(wh.dim_weather.select(F.col("date").alias("_d"), "temp_mean_c", "weather_category"))
     j = p.join(w, p["trip_date"] == w["_d"], "inner")
@@ -274,7 +273,7 @@ def temperature_demand(wh: Warehouse, fleets=None, years=None) -> DataFrame:
 
 def holiday_volume(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Total trips on holidays and on all other days (weekends count as ordinary)."""
-    s = slice_trips(wh.fact_trips, fleets, years)
+    s = wh.slice(fleets, years)
     d = _daily(s, [F.count(F.lit(1)).alias("n")], wh)
     return d.groupBy("is_holiday").agg(F.sum("n").cast("long").alias("total_trips")).orderBy(F.desc("is_holiday"))
 

@@ -187,19 +187,21 @@ def views(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-# The order each view is shown in, as sort expressions.
-VIEW_ORDER = {
-    "agg_revenue_daily": ["trip_date"],
-    "agg_revenue_by_zone": [F.desc("total_revenue"), "location_id"],
-    "agg_heatmap_hour_day": ["day_of_week", "pickup_hour"],
-    "agg_weather_vs_trips": ["date", "weather_category", "temp_mean_c"],
-    "agg_holiday_comparison": [
-        F.when(F.col("day_type") == "Holiday", 0).when(F.col("day_type") == "Weekend", 1).otherwise(2)
-    ],
-}
+def view_order(name: str) -> list:
+    """The order a view is shown in, as sort expressions."""
+    orders = {
+        "agg_revenue_daily": ["trip_date"],
+        "agg_revenue_by_zone": [F.desc("total_revenue"), "location_id"],
+        "agg_heatmap_hour_day": ["day_of_week", "pickup_hour"],
+        "agg_weather_vs_trips": ["date", "weather_category", "temp_mean_c"],
+        "agg_holiday_comparison": [
+            F.when(F.col("day_type") == "Holiday", 0).when(F.col("day_type") == "Weekend", 1).otherwise(2)
+        ],
+    }
+    return orders[name]
 
 
 def preview(view: DataFrame, name: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows of a view in that view's own order."""
-    return view.orderBy(*VIEW_ORDER[name]).limit(n)
+    return view.orderBy(*view_order(name)).limit(n)
 
