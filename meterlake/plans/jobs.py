@@ -534,3 +534,8 @@ def score_zone_prices(spark: SparkSession, source_dir: str, fleets=(), years=Non
     written = spark.read.parquet(f"{ws.root}/zone_prices")
     write_table(_summary(written), f"{ws.root}/price_summary")
     return _scaled(written)
+
+
+def fleet_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fleet dimension with upper-case codes, as the overview lists the fleets."""
+    return reports.fleet_metadata(_wh(spark, source_dir))
