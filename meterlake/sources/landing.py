@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -105,9 +105,9 @@ def land_trip_months(
 
     ``raw_by_fleet`` holds each fleet's delivered rows with a ``source_file``
     column. Rows go to the partition named by ``source_file``, not by their
-    pickup time. Per-partition row counts are observed during the write itself,
-    so landing reads the source once. A wanted partition without source rows
-    fails the job after the others have landed.
+    pickup time. The source is read once; row counts come from the committed
+    partitions. A wanted partition without source rows fails the job after the
+    others have landed.
     """
     months = sorted(set(months or default_months()))
     report: list[tuple] = []
@@ -125,25 +125,23 @@ def land_trip_months(
         if raw is None:
             missing.extend(f"{fleet} {y}-{m:02d}" for y, m in todo)
             continue
-        year, month = source_year_month(F.col("source_file"))
-        rows = raw.select(*landed_columns(fleet), year.alias("year"), month.alias("month"))
-        wanted = F.lit(False)
-        for y, m in todo:
-            wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
-        rows = rows.filter(wanted)
-        obs = Observation(f"landed_{fleet}")
-        counted = rows.observe(
-            obs, *[F.count_if((F.col("year") == y) & (F.col("month") == m)).alias(f"{y}_{m}") for y, m in todo]
+        # One text key per row; the wanted test is a single set lookup on it.
+        ym = F.regexp_extract(F.col("source_file"), r"(\d{4})-(\d{2})", 0)
+        keyed = raw.select(*landed_columns(fleet), ym.alias("_ym"))
+        rows = keyed.filter(F.col("_ym").isin([f"{y}-{m:02d}" for y, m in todo])).select(
+            *[f.name for f in landed_trip_schema(fleet).fields],
+            F.substring("_ym", 1, 4).cast("int").alias("year"),
+            F.substring("_ym", 6, 2).cast("int").alias("month"),
         )
         (
-            counted.write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", "month")
             .parquet(root)
         )
-        got = obs.get
+        written = _count_present(spark, root, [p for p in todo if p in landed_partitions(spark, root)])
         for y, m in todo:
-            n = int(got.get(f"{y}_{m}", 0))
+            n = written.get((y, m), 0)
             if n == 0:
                 missing.append(f"{fleet} {y}-{m:02d}")
             else:
