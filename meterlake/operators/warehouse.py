@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import day_name, day_of_week_sunday0
 from meterlake.operators.cleaning import slice_trips, union_all
+from meterlake.operators.joins import small_side
 from meterlake.rules import CLOUD_CODES, DEFAULT_RULES, SNOW_CODES, Rules
 from meterlake.schemas import DIM_TAXI_TYPE, FACT_TRIPS, ZONE_LOOKUP
 
@@ -123,7 +124,7 @@ def dim_time(dates: DataFrame, holidays: DataFrame) -> DataFrame:
     rows (a semi-join written as a left join to a small, broadcast key set).
     """
     hdays = holidays.select(F.col("date").alias("_hday")).where(F.col("_hday").isNotNull()).distinct()
-    joined = dates.join(F.broadcast(hdays), dates["date"] == hdays["_hday"], "left")
+    joined = dates.join(small_side(hdays), dates["date"] == hdays["_hday"], "left")
     dow = day_of_week_sunday0(F.col("date"))
     return joined.select(
         "date",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.sampling import sample_n
+from meterlake.operators.joins import small_side
 from meterlake.operators.warehouse import Warehouse
 from meterlake.plans.views import agg_revenue_daily
 
@@ -55,8 +56,8 @@ def daily_features(wh: Warehouse) -> DataFrame:
     Days without a mean temperature drop out; a day with two weather rows gives two rows.
     """
     daily = agg_revenue_daily(wh).select("trip_date", "total_revenue", "month", "is_weekend", "is_holiday")
-    cal = F.broadcast(wh.dim_time.select(F.col("date").alias("_d"), "day_of_week"))
-    wx = F.broadcast(
+    cal = small_side(wh.dim_time.select(F.col("date").alias("_d"), "day_of_week"))
+    wx = small_side(
         wh.dim_weather.select(F.col("date").alias("_w"), "temp_mean_c", "precipitation", "is_rainy", "is_snowy")
     )
     j = daily.join(cal, daily["trip_date"] == cal["_d"], "inner").join(wx, daily["trip_date"] == wx["_w"], "left")
@@ -88,8 +89,8 @@ def fare_candidates(wh: Warehouse, fleets=None, years=None, max_minutes: int = 1
     s = wh.slice(fleets, years).filter(
         (F.col("total_amount") > 0) & (F.col("trip_distance") > 0) & F.col("duration_minutes").between(1, max_minutes)
     )
-    wx = F.broadcast(wh.dim_weather.select(F.col("date").alias("_w"), "temp_mean_c", "is_rainy", "is_snowy"))
-    cal = F.broadcast(wh.dim_time.select(F.col("date").alias("_d"), "is_holiday", "is_weekend"))
+    wx = small_side(wh.dim_weather.select(F.col("date").alias("_w"), "temp_mean_c", "is_rainy", "is_snowy"))
+    cal = small_side(wh.dim_time.select(F.col("date").alias("_d"), "is_holiday", "is_weekend"))
     j = s.join(wx, s["trip_date"] == wx["_w"], "inner").join(cal, s["trip_date"] == cal["_d"], "inner")
     out = j.select(
         "trip_id",

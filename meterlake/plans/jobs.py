@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators import quality
-from meterlake.operators.cleaning import clean_normalized
 from meterlake.operators.geo import zone_centroids
 from meterlake.operators.joins import star_trips as _star
 from meterlake.operators.warehouse import Warehouse
@@ -32,6 +31,7 @@ from meterlake.plans.pipeline import (
     build_zone_coords as _build_zone_coords,
     clean_trips_job,
     clean_weather_job,
+    read_clean_trips,
     land_trips,
     land_weather as _land_weather,
     load_holidays as _load_holidays,
@@ -134,7 +134,9 @@ def cleaning_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_normalized(normalized_from(spark, RawSource(source_dir)), DEFAULT_RULES)
+    """The clean trips of both fleets as the session's cleaning job published them."""
+    ws = published_workspace(spark, source_dir)
+    return read_clean_trips(spark, ws)
 
 
 def validate_clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from meterlake.functions import CENT, DISTANCE_UNITS, day_name, round_ratio, year_month_label
 from meterlake.operators.joins import with_coords
+from meterlake.operators.joins import small_side
 from meterlake.operators.warehouse import Warehouse
 from meterlake.plans.measures import fleet_trips, partials
 from meterlake.schemas import FLEET_DISPLAY_NAME, FLEETS
@@ -45,7 +46,7 @@ def _dollars(c: Column) -> Column:
 
 
 def _calendar(wh: Warehouse) -> DataFrame:
-    return F.broadcast(wh.dim_time.select(F.col("date").alias("_d"), "year", "month", "is_holiday"))
+    return small_side(wh.dim_time.select(F.col("date").alias("_d"), "year", "month", "is_holiday"))
 
 
 def _daily(fact: DataFrame, aggs: Sequence[Column], wh: Warehouse, keys: Sequence[str] = ()) -> DataFrame:
@@ -139,7 +140,7 @@ def fleet_metadata(wh: Warehouse) -> DataFrame:
 
 def _zone_partials(s: DataFrame, wh: Warehouse, zone_cols: Sequence[str]) -> DataFrame:
     p = s.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n"), F.sum(_cents("total_amount")).alias("rev"))
-    z = F.broadcast(wh.dim_location.select(F.col("location_id").alias("_loc"), *zone_cols))
+    z = small_side(wh.dim_location.select(F.col("location_id").alias("_loc"), *zone_cols))
     return p.join(z, p["PULocationID"] == z["_loc"], "inner").drop("_loc")
 
 
@@ -156,7 +157,7 @@ def pickup_density(wh: Warehouse, coords: DataFrame, fleets=None, years=None) ->
     s = wh.slice(fleets, years)
     counts = s.groupBy(F.col("PULocationID").alias("location_id")).agg(F.count(F.lit(1)).cast("long").alias("total_trips"))
     placed = with_coords(counts, coords)
-    names = F.broadcast(wh.dim_location.select(F.col("location_id").alias("_loc"), "zone_name", "borough"))
+    names = small_side(wh.dim_location.select(F.col("location_id").alias("_loc"), "zone_name", "borough"))
     j = placed.join(names, placed["location_id"] == names["_loc"], "left").drop("_loc")
     return j.select("location_id", "total_trips", "lat", "lon", "zone_name", "borough")
 
@@ -190,7 +191,7 @@ def top_zones_by_revenue(wh: Warehouse, fleets=None, years=None, k: int = 10) ->
 
 def top_zones_by_demand(wh: Warehouse, k: int = 5) -> DataFrame:
     """The ``k`` busiest (zone name, borough) groups over all trips, with revenue mean and spread."""
-    z = F.broadcast(wh.dim_location.select(F.col("location_id").alias("_loc"), "zone_name", "borough"))
+    z = small_side(wh.dim_location.select(F.col("location_id").alias("_loc"), "zone_name", "borough"))
     f = wh.fact_trips
     j = f.join(z, f["PULocationID"] == z["_loc"], "inner")
     g = j.groupBy("zone_name", "borough").agg(
@@ -215,7 +216,7 @@ def zone_trip_profile(wh: Warehouse, coords: DataFrame, fleets=None, years=None,
         F.count("duration_minutes").alias("n_dur"),
         F.sum(F.col("duration_minutes").cast("long")).alias("s_dur"),
     )
-    z = F.broadcast(wh.dim_location.select(F.col("location_id").alias("location_id"), "zone_name", "borough"))
+    z = small_side(wh.dim_location.select(F.col("location_id").alias("location_id"), "zone_name", "borough"))
     j = p.join(z, p["PULocationID"] == z["location_id"], "inner")
     j = with_coords(j, coords)
     return j.select(
@@ -266,7 +267,7 @@ def temperature_demand(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Trips per (mean temperature, weather category); a date with two weather rows counts twice."""
     s = wh.slice(fleets, years)
     p = s.groupBy("trip_date").agg(F.count(F.lit(1)).alias("n"))
-    w = F.broadcast(wh.dim_weather.select(F.col("date").alias("_d"), "temp_mean_c", "weather_category"))
+    w = small_side(wh.dim_weather.select(F.col("date").alias("_d"), "temp_mean_c", "weather_category"))
     j = p.join(w, p["trip_date"] == w["_d"], "inner")
     return j.groupBy("temp_mean_c", "weather_category").agg(F.sum("n").cast("long").alias("total_trips"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import round_ratio
+from meterlake.operators.joins import small_side
 from meterlake.operators.warehouse import Warehouse
 from meterlake.plans.measures import fleet_revenue, fleet_trips, mean, partials, rollup, total
 
@@ -31,7 +32,7 @@ def _by_date(wh: Warehouse, extra_keys=(), measures=None) -> DataFrame:
     cal = wh.dim_time.select(
         F.col("date").alias("_d"), "year", "month", "day_name", "is_weekend", "is_holiday", F.col("day_of_week").alias("_dow")
     )
-    return p.join(F.broadcast(cal), p["trip_date"] == cal["_d"], "inner").drop("_d")
+    return p.join(small_side(cal), p["trip_date"] == cal["_d"], "inner").drop("_d")
 
 
 def agg_revenue_daily(wh: Warehouse) -> DataFrame:
@@ -62,7 +63,7 @@ def agg_revenue_by_zone(wh: Warehouse) -> DataFrame:
     """Trips, revenue, distance and duration per pickup zone with zone attributes and a fleet split."""
     p = partials(wh.fact_trips, ["PULocationID"], measures=["revenue", "fare", "tip", "distance", "duration"])
     z = wh.dim_location
-    j = p.join(F.broadcast(z), p["PULocationID"] == z["location_id"], "inner")
+    j = p.join(small_side(z), p["PULocationID"] == z["location_id"], "inner")
     out = j.select(
         "location_id",
         "borough",
