@@ -10,6 +10,7 @@ DataFrame, so pricing every zone under every scenario is one distributed job.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -130,6 +131,19 @@ def importance_table(spark: SparkSession, task: str, model: PipelineModel, featu
     return spark.createDataFrame([(task, i + 1, f, v) for i, (f, v) in enumerate(rows[:k])], schema)
 
 
+# Rows per partition of a training set. Training sets are bounded (a sample of at most
+# 100,000 trips, one row per day), and tree learners run one job per level and round,
+# so fewer, fuller partitions spend less time scheduling tasks.
+ROWS_PER_PARTITION = 50_000
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` in ceil(rows / ROWS_PER_PARTITION) partitions, at most the default parallelism."""
+    rows = df.count()
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, min(parallel, math.ceil(rows / ROWS_PER_PARTITION))))
+
+
 @dataclass
 class TrainResult:
     """Leaderboard, fitted candidates and held-out predictions of one training run."""
@@ -159,7 +173,7 @@ def train_and_compare(
     memory rather than recomputing the feature plan; it is released at the end.
     """
     candidates = list(candidates or CANDIDATES[task.name])
-    data = split(features, task, test, seed).persist()
+    data = sized(split(features, task, test, seed)).persist()
     try:
         models: dict[str, PipelineModel] = {}
         preds = None
