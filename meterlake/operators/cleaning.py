@@ -121,7 +121,7 @@ def ntz_literal(ts) -> Column:
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
-def _first_failure(rules: list[Rule], r: Rules, otherwise: int) -> Column:
+def first_failure(rules: list[Rule], r: Rules, otherwise: int) -> Column:
     expr = None
     for rule in rules:
         cond = ~_ok(rule.test(r))
@@ -139,7 +139,7 @@ def passenger_medians(trips: DataFrame, rules: Rules = DEFAULT_RULES, by=("taxi_
     small one.
     """
     pre = rule_list()[: PASSENGER_STEP - 1]
-    passing = _first_failure(pre, rules, PASSENGER_STEP) == PASSENGER_STEP
+    passing = first_failure(pre, rules, PASSENGER_STEP) == PASSENGER_STEP
     m = F.median(F.when(passing, F.col("passenger_count")))
     return trips.groupBy(*by).agg(F.coalesce(F.floor(m).cast("int"), F.lit(1)).alias(MEDIAN_COL))
 
@@ -154,14 +154,14 @@ def tag_failures(trips: DataFrame, rules: Rules = DEFAULT_RULES, medians: DataFr
     with_median = trips.join(F.broadcast(medians), on="taxi_type", how="inner")
     tagged = with_median.withColumns(
         {
-            PRE_FAIL_COL: _first_failure(pre, rules, PASSENGER_STEP),
+            PRE_FAIL_COL: first_failure(pre, rules, PASSENGER_STEP),
             IMPUTED_COL: F.coalesce(F.col("passenger_count"), F.col(MEDIAN_COL)),
         }
     )
     return tagged.withColumn(
         FAIL_COL,
         F.when(F.col(PRE_FAIL_COL) < PASSENGER_STEP, F.col(PRE_FAIL_COL)).otherwise(
-            _first_failure(post, rules, KEPT_STEP)
+            first_failure(post, rules, KEPT_STEP)
         ),
     )
 

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.cleaning import FAIL_COL, KEPT_STEP, MEDIAN_COL, tag_failures
+from meterlake.operators.cleaning import FAIL_COL, KEPT_STEP, MEDIAN_COL, first_failure, rule_list
 from meterlake.rules import DEFAULT_RULES, PASSENGER_STEP, STEP_NAMES, Rules
 
 log = logging.getLogger(__name__)
@@ -23,10 +23,48 @@ class ValidationError(RuntimeError):
     """A clean table broke at least one invariant."""
 
 
-def _funnel_from_tagged(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def funnel_cells(trips: DataFrame, rules: Rules = DEFAULT_RULES, keys: Sequence[str] = ("taxi_type",)) -> DataFrame:
+    """Row counts per key and rule outcome, from one pass over the trips.
+
+    Each row is reduced to the first of steps 1-8 it fails (9 when none), its
+    raw passenger count, whether it passes the duration rule and whether its
+    tip is negative. Counting rows per such cell combines map-side into a small
+    table, from which the passenger median (``percentile`` weighted by the
+    counts) and every funnel and total figure follow without a second scan.
+    """
+    rl = rule_list()
+    pre = first_failure(rl[: PASSENGER_STEP - 1], rules, PASSENGER_STEP)
+    dur_ok = F.coalesce(rl[-1].test(rules), F.lit(False))
+    cells = trips.groupBy(
+        *keys,
+        pre.alias("_pre"),
+        F.col("passenger_count").alias("_pc"),
+        dur_ok.alias("_dur_ok"),
+        F.coalesce(F.col("tip_amount") < 0, F.lit(False)).alias("_tip_neg"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    med = cells.groupBy("taxi_type").agg(
+        F.coalesce(
+            F.floor(F.percentile(F.when(F.col("_pre") == PASSENGER_STEP, F.col("_pc")), F.lit(0.5), F.col("_n"))).cast("int"),
+            F.lit(1),
+        ).alias(MEDIAN_COL)
+    )
+    # One row per fleet: safe to broadcast.
+    j = cells.join(F.broadcast(med), "taxi_type")
+    imputed = F.coalesce(F.col("_pc"), F.col(MEDIAN_COL))
+    pax_ok = F.coalesce(imputed.between(1, rules.passengers_max), F.lit(False))
+    ff = (
+        F.when(F.col("_pre") < PASSENGER_STEP, F.col("_pre"))
+        .when(~pax_ok, F.lit(PASSENGER_STEP))
+        .when(~F.col("_dur_ok"), F.lit(PASSENGER_STEP + 1))
+        .otherwise(F.lit(KEPT_STEP))
+    )
+    return j.withColumn(FAIL_COL, ff)
+
+
+def _funnel_from_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     n = len(STEP_NAMES)
-    passed = [F.count_if(F.col(FAIL_COL) >= s).alias(f"_p{s}") for s in range(1, n + 2)]
-    agg = tagged.groupBy(*keys).agg(*passed)
+    passed = [F.sum(F.when(F.col(FAIL_COL) >= s, F.col("_n")).otherwise(0)).alias(f"_p{s}") for s in range(1, n + 2)]
+    agg = cells.groupBy(*keys).agg(*passed)
     steps = F.array(
         *[
             F.struct(
@@ -54,25 +92,32 @@ def _funnel_from_tagged(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def cleaning_funnel(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per fleet and step: rows entering, leaving and removed; a row is charged to its first failure."""
-    return _funnel_from_tagged(tag_failures(trips, rules), ["taxi_type"])
+    return _funnel_from_cells(funnel_cells(trips, rules), ["taxi_type"])
 
 
 def cleaning_funnel_by_file(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The funnel per fleet and monthly ``source_file``; the passenger median stays fleet-wide."""
-    return _funnel_from_tagged(tag_failures(trips, rules), ["taxi_type", "source_file"])
+    keys = ["taxi_type", "source_file"]
+    return _funnel_from_cells(funnel_cells(trips, rules, keys), keys)
 
 
 def cleaning_totals(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per fleet: raw rows, raw NULL passengers, negative tips after step 5, median, imputed, kept, dropped."""
-    tagged = tag_failures(trips, rules)
+    cells = funnel_cells(trips, rules)
+    n = F.col("_n")
     ff = F.col(FAIL_COL)
-    agg = tagged.groupBy("taxi_type").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("passenger_count").isNull()).alias("raw_null_passengers"),
-        F.count_if((ff >= 6) & (F.col("tip_amount") < 0)).alias("negative_tips"),
+    null_pc = F.col("_pc").isNull()
+
+    def count(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
+
+    agg = cells.groupBy("taxi_type").agg(
+        F.sum(n).alias("raw_rows"),
+        count(null_pc).alias("raw_null_passengers"),
+        count((ff >= 6) & F.col("_tip_neg")).alias("negative_tips"),
         F.first(MEDIAN_COL).alias("passenger_median"),
-        F.count_if((ff >= PASSENGER_STEP) & F.col("passenger_count").isNull()).alias("imputed_rows"),
-        F.count_if(ff == KEPT_STEP).alias("kept_rows"),
+        count((ff >= PASSENGER_STEP) & null_pc).alias("imputed_rows"),
+        count(ff == KEPT_STEP).alias("kept_rows"),
     )
     return agg.select(
         "taxi_type",
