@@ -46,9 +46,9 @@ def register_views(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return out
 
 
-def warn_empty(summary: DataFrame) -> list[str]:
-    """Log a warning for every registered name without rows; returns those names."""
-    empty = [r["name"] for r in summary.filter(F.col("is_empty")).collect()]
+def warn_empty(rows: list) -> list[str]:
+    """Log a warning for every registered name without rows (given the collected summary)."""
+    empty = [r["name"] for r in rows if r["is_empty"]]
     for name in empty:
         log.warning("%s returns no rows", name)
     return empty

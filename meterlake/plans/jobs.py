@@ -256,8 +256,9 @@ def table_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the warehouse tables and five views for SQL; row count and width of each name."""
     summary = register_views(spark, _wh(spark, source_dir))
-    warn_empty(summary)
-    return summary
+    rows = summary.collect()
+    warn_empty(rows)
+    return spark.createDataFrame(rows, summary.schema)
 
 
 def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

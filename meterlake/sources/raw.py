@@ -1,4 +1,4 @@
-"""The raw zone: trip files as the fleets deliver them, plus the reference payloads.
+"""The raw zone: trip files as the fleets deliver them, plus the zone tables and API payloads.
 
 A raw folder holds one Parquet dataset per input, named after the input:
 ``yellow_trips``, ``green_trips`` (all columns of the monthly files plus
