@@ -81,6 +81,10 @@ class Workspace:
     def clean_trips(self, fleet: str) -> str:
         return self._p("clean", "trips", fleet)
 
+    @property
+    def clean_funnel(self) -> str:
+        return self._p("clean", "funnel")
+
     @property
     def clean_weather(self) -> str:
         return self._p("clean", "weather")
@@ -168,15 +172,21 @@ def clean_trips_job(
     tables as read back from storage; a failure fails the job.
     """
     written = []
+    funnel_rows = []
     for fleet in fleets:
         raw = read_landed(spark, ws.landed, fleet)
         if raw is None:
             log.info("no landed input for %s; no clean table", fleet)
             continue
-        clean_fleet(spark, raw, fleet, ws.clean_trips(fleet), rules)
+        for step, rule, before, after in clean_fleet(spark, raw, fleet, ws.clean_trips(fleet), rules):
+            pct = 100.0 * (before - after) / before if before else 0.0
+            funnel_rows.append((fleet, step, rule, before, after, before - after, pct))
         written.append(spark.read.parquet(ws.clean_trips(fleet)))
     if not written:
         return None
+    # The audit of this run: removals per fleet and step, kept beside the clean tables.
+    schema = "taxi_type string, step int, rule string, rows_before bigint, rows_after bigint, removed bigint, pct_removed double"
+    write_table(spark.createDataFrame(funnel_rows, schema).coalesce(1), ws.clean_funnel)
     clean = written[0]
     for df in written[1:]:
         clean = clean.unionByName(df)

@@ -6,8 +6,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.operators.quality import cleaning_funnel
 from meterlake.operators.warehouse import assign_trip_id
 from meterlake.plans import jobs
+from meterlake.plans.inputs import normalized_from
 from meterlake.plans.pipeline import MissingInputError, Workspace, build_warehouse_job
 from meterlake.sources.landing import MissingSourceError, file_inventory, land_trip_months
 from meterlake.sources.raw import RawSource, raw_trips
@@ -114,3 +116,11 @@ def test_stream_daily_revenue_matches_batch(spark, small_dir, scratch):
     diff = got.select("trip_date", "taxi_type", "trips", "revenue").exceptAll(want.select("trip_date", "taxi_type", "trips", "revenue"))
     assert got.count() == want.count()
     assert diff.count() == 0
+
+
+def test_cleaning_job_writes_its_funnel(spark, small_dir):
+    ws = jobs.published_workspace(spark, small_dir)
+    written = spark.read.parquet(ws.clean_funnel)
+    computed = cleaning_funnel(normalized_from(spark, RawSource(small_dir)))
+    assert written.count() == 20
+    assert written.exceptAll(computed.select(*written.columns)).count() == 0
