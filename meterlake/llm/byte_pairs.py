@@ -7,8 +7,10 @@ handed to every task; the others are joined back by word, with the position of
 the word in its document, and each document is put together in order.
 
 A "word" is a stretch of text that the tokenizer's split pattern never reaches
-across: a blank and what follows it up to the next blank or line end. Texts with
-two white space characters in a row are split by the full pattern instead.
+across: a blank and what follows it up to the next blank, line end, comma or full
+stop. Texts where these follow one another are split by the full pattern instead.
+
+Documents cross the network once, as the frequency ranks of their words.
 """
 
 from __future__ import annotations
@@ -32,11 +34,11 @@ from meterlake.llm.tables import stored, table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Most words handed to every task: about 200 bytes of memory each in a Python worker.
-FREQUENT_WORDS = 1_000_000
+FREQUENT_WORDS = 700_000
 # Distinct words that a task collects before it passes them on.
-COLLECTED = 1_000_000
+COLLECTED = 400_000
 
-_AWKWARD = re.compile(r"\s\s|\x01")
+_AWKWARD = re.compile(r"\s\s|[\W_][.,]|\x01")
 _PATTERN = regex.compile(SPLIT)
 
 
@@ -46,7 +48,8 @@ def words(text: str) -> list[str]:
         return []
     if _AWKWARD.search(text):
         return _PATTERN.findall(text)
-    return [w for w in text.replace(" ", "\x01 ").replace("\n", "\x01\n\x01").split("\x01") if w]
+    marked = text.replace(" ", "\x01 ").replace("\n", "\x01\n\x01").replace(",", "\x01,").replace(".", "\x01.")
+    return [w for w in marked.split("\x01") if w]
 
 
 @functools.lru_cache(2)
@@ -95,19 +98,30 @@ def encoded_words(docs: DataFrame, content: bytes) -> DataFrame:
     return distinct_words(docs).withColumn("ids", encode("word"))
 
 
-def frequent(coded: DataFrame, most: int = FREQUENT_WORDS) -> tuple[int, dict[str, bytes]]:
-    """The most frequent words with their ids, at most ``most``, and the count from which all are included."""
+def frequent(coded: DataFrame, most: int = FREQUENT_WORDS) -> tuple[int, list[str], list[bytes]]:
+    """The most frequent words, at most ``most``, and their ids, most frequent first.
+
+    Also returned is the count from which on all words are included.
+    """
     steps = F.floor(4 * F.log2("n")).cast("int")
-    total, least = 0, None
+    total, least = 0, 1 << 62
     for r in coded.groupBy(steps.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("step")).collect():
         total += r["words"]
         if total > most:
             break
         least = r["n"]
-    if least is None:
-        return 1 << 62, {}
-    got = coded.where(F.col("n") >= least).select("word", "ids").toArrow()
-    return least, dict(zip(got.column("word").to_pylist(), got.column("ids").to_pylist()))
+    got = coded.where(F.col("n") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return least, got.column("word").to_pylist(), got.column("ids").to_pylist()
+
+
+def _numbers(text: str | None, rank: dict[str, int]) -> tuple[np.ndarray, dict[str, int]]:
+    """A text as numbers: the ranks of shared words, and higher ones for the others in order of first use."""
+    own: dict[str, int] = {}
+    found = words(text or "")
+    numbers = list(map(rank.get, found))
+    if None in numbers:
+        numbers = [own.setdefault(w, len(rank) + len(own)) if i is None else i for w, i in zip(found, numbers)]
+    return np.array(numbers, np.uint32), own
 
 
 def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataFrame:
@@ -117,49 +131,49 @@ def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataF
     have no tokens. Special tokens are ordinary text.
     """
     coded = stored(encoded_words(docs, content), "byte_pairs")
-    least, known = frequent(coded, most)
-    shared: Broadcast = docs.sparkSession.sparkContext.broadcast(known)
+    least, shared_words, shared_ids = frequent(coded, most)
+    context = docs.sparkSession.sparkContext
+    rank: Broadcast = context.broadcast({w: i for i, w in enumerate(shared_words)})
+    ids_of: Broadcast = context.broadcast(shared_ids)
+    del shared_words, shared_ids
     rest = coded.where(F.col("n") < least).select("word", "ids")
 
-    def missing(batches):
-        """Words that are not shared, by document and position of their first use."""
+    def others(batches):
+        """Words that are not shared, by document and number."""
         for b in batches:
-            shared_words = shared.value
-            rows: list[tuple] = []
+            rows, at, found = [], [], []
             for row, text in zip(b.column("row").to_pylist(), b.column("text")):
-                seen: set[str] = set()
-                for at, w in enumerate(words(text.as_py() or "")):
-                    if w not in shared_words and w not in seen:
-                        seen.add(w)
-                        rows.append((row, at, w))
-            cols = list(zip(*rows)) or [(), (), ()]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(cols, (pa.int64(), pa.int32(), pa.string()))], ["row", "at", "word"])
-
-    def packed(batches):
-        """Texts compressed, since they cross the network once."""
+                own = _numbers(text.as_py(), rank.value)[1]
+                rows += [row] * len(own)
+                at += own.values()
+                found += own
+            yield pa.record_batch([pa.array(rows, pa.int64()), pa.array(at, pa.int32()), pa.array(found, pa.string())], ["row", "at", "word"])
+
+    def numbered(batches):
+        """Texts as numbers, each of their four bytes compressed with its like."""
         small = zstandard.ZstdCompressor(level=1)
         for b in batches:
-            data = [small.compress((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in b.column("text")]
+            data = [small.compress(_numbers(t.as_py(), rank.value)[0].view(np.uint8).reshape(-1, 4).T.tobytes()) for t in b.column("text")]
             yield pa.record_batch({"doc_id": b.column("doc_id"), "row": b.column("row"), "data": pa.array(data, pa.binary())})
 
     def assembled(batches):
-        shared_words, large = shared.value, zstandard.ZstdDecompressor()
+        large, shared = zstandard.ZstdDecompressor(), ids_of.value
         for b in batches:
             out = []
-            for data, at, ids in zip(b.column("data"), b.column("at").to_pylist(), b.column("ids").to_pylist()):
-                found = words(large.decompress(data.as_py()).decode("utf-8", "surrogatepass"))
-                own = {found[i]: x for i, x in zip(at or (), ids or ())}
-                out.append(np.frombuffer(b"".join([shared_words.get(w) or own[w] for w in found]), np.int32))
+            for data, at, ids in zip(b.column("data"), b.column("at"), b.column("ids")):
+                planes = np.frombuffer(large.decompress(data.as_py()), np.uint8).reshape(4, -1)
+                numbers = np.ascontiguousarray(planes.T).view(np.uint32).ravel().tolist()
+                own = dict(zip(at.as_py() or (), ids.as_py() or ()))
+                out.append(np.frombuffer(b"".join([shared[i] if i < len(shared) else own[i] for i in numbers]), np.int32))
             flat = np.concatenate(out) if out else np.zeros(0, np.int32)
-            ends = np.cumsum([0, *map(len, out)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, out)]), pa.int32()), pa.array(flat))
             yield pa.record_batch({"doc_id": b.column("doc_id"), "ids": lists})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    parts = keyed.select("row", "text").mapInArrow(missing, "row long, at int, word string").join(rest, "word")
+    parts = keyed.select("row", "text").mapInArrow(others, "row long, at int, word string").join(rest, "word")
     parts = parts.groupBy("row").agg(F.collect_list(F.struct("at", "ids")).alias("parts"))
-    texts = keyed.mapInArrow(packed, f"doc_id {kind}, row long, data binary")
+    texts = keyed.mapInArrow(numbered, f"doc_id {kind}, row long, data binary")
     whole = texts.join(parts, "row", "left").select("doc_id", "data", F.col("parts.at").alias("at"), F.col("parts.ids").alias("ids"))
     return whole.mapInArrow(assembled, f"doc_id {kind}, ids array<int>")
 
