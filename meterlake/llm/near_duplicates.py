@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import ngrams
 from meterlake.llm.tables import stored, table
+from meterlake.operators.joins import small_side
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -196,7 +197,7 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
     needed = stored(firsts.join(wanted, "text_key", "left_semi").select("text_key", "first_id"), "near_duplicates")
     source = docs.select(F.col("doc_id").alias("first_id"), "text")
-    texts = source.join(needed, source["first_id"].eqNullSafe(needed["first_id"])).where(text_key() == F.col("text_key"))
+    texts = source.join(small_side(needed), source["first_id"].eqNullSafe(needed["first_id"])).where(text_key() == F.col("text_key"))
     texts = stored(texts.select("text_key", "text").dropDuplicates(["text_key"]), "near_duplicates")
     links = stored(_verified(pairs, texts, threshold), "near_duplicates")
     roots = connected(links.select("a", "b"))
