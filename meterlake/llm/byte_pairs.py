@@ -18,7 +18,9 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import pickle
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 FREQUENT_WORDS = 700_000
 # Distinct words that a task collects before it passes them on.
 COLLECTED = 400_000
+# Parts of the vocabulary; each is merged by one task.
+PARCELS = 1_024
 
 _AWKWARD = re.compile(r"\s\s|[\W_][.,]|\x01")
 _PATTERN = regex.compile(SPLIT)
@@ -70,21 +74,45 @@ def rank_file(folder: str | None = None) -> bytes:
 
 
 def distinct_words(docs: DataFrame) -> DataFrame:
-    """``word, n``: every distinct word of the texts and how often it occurs."""
+    """``word, n``: every distinct word of the texts and how often it occurs.
+
+    Tasks count their words and pass them on in compressed parcels, one per
+    ``PARCELS``-th of all words, so a word costs about its length in the shuffle.
+    """
 
     def collect(batches):
         found: dict[str, int] = {}
-        give = lambda: pa.record_batch({"word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
+        small = zstandard.ZstdCompressor(level=1)
+
+        def give() -> pa.RecordBatch:
+            parcels: list[dict[str, int]] = [{} for _ in range(PARCELS)]
+            for w, n in found.items():
+                parcels[zlib.crc32(w.encode("utf-8", "surrogatepass")) % PARCELS][w] = n
+            found.clear()
+            data = [small.compress(pickle.dumps((list(x), list(x.values())))) for x in parcels]
+            return pa.record_batch({"parcel": pa.array(range(PARCELS), pa.int32()), "data": pa.array(data, pa.binary())})
+
         for b in batches:
             for text in b.column("text"):
                 for w in words(text.as_py() or ""):
                     found[w] = found.get(w, 0) + 1
                 if len(found) >= COLLECTED:
                     yield give()
-                    found.clear()
         yield give()
 
-    return docs.select("text").mapInArrow(collect, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    def merge(batches):
+        total: dict[str, int] = {}
+        large = zstandard.ZstdDecompressor()
+        for b in batches:
+            for data in b.column("data"):
+                for w, n in zip(*pickle.loads(large.decompress(data.as_py()))):
+                    total[w] = total.get(w, 0) + n
+        found, n = list(total), list(total.values())
+        for at in range(0, len(found), 10_000):
+            yield pa.record_batch({"word": pa.array(found[at : at + 10_000], pa.string()), "n": pa.array(n[at : at + 10_000], pa.int64())})
+
+    parcels = docs.select("text").mapInArrow(collect, "parcel int, data binary")
+    return parcels.repartition("parcel").mapInArrow(merge, "word string, n long")
 
 
 def encoded_words(docs: DataFrame, content: bytes) -> DataFrame:
@@ -178,13 +206,19 @@ def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataF
     return whole.mapInArrow(assembled, f"doc_id {kind}, ids array<int>")
 
 
+@functools.lru_cache(2)
+def token_table(content: bytes) -> dict[int, bytes]:
+    return {i: b for b, i in ranks(content).items()}
+
+
 def decode(content: bytes, ids: str | Column = "ids") -> Column:
-    """The bytes that a column of token ids stands for, looked up in the token table."""
+    """The bytes that a column of token ids stands for, joined from the token table."""
 
     @F.arrow_udf("binary")
     def join(batch: pa.Array) -> pa.Array:
-        token = {i: b for b, i in ranks(content).items()}
-        return pa.array([None if x is None else b"".join([token[i] for i in x]) for x in batch.to_pylist()], pa.binary())
+        token = token_table(content).__getitem__
+        out = [None if x is None else b"".join(map(token, x.values.to_numpy(zero_copy_only=False).tolist())) for x in batch]
+        return pa.array(out, pa.binary())
 
     return join(ids)
 
