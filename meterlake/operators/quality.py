@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions import nan_to_null
 from meterlake.operators.cleaning import FAIL_COL, KEPT_STEP, MEDIAN_COL, first_failure, rule_list
 from meterlake.rules import DEFAULT_RULES, PASSENGER_STEP, STEP_NAMES, Rules
 
@@ -138,9 +139,9 @@ def _checks(rules: Rules) -> list[tuple[str, Column]]:
     return [
         ("fare_min", F.col("fare_amount") >= rules.fare_min),
         ("fare_max", F.col("fare_amount") <= rules.fare_max),
-        ("total_positive", F.col("total_amount") > 0),
-        ("tip_non_negative", F.col("tip_amount") >= 0),
-        ("distance_positive", F.col("trip_distance") > 0),
+        ("total_positive", nan_to_null(F.col("total_amount")) > 0),
+        ("tip_non_negative", nan_to_null(F.col("tip_amount")) >= 0),
+        ("distance_positive", nan_to_null(F.col("trip_distance")) > 0),
         ("period", (F.col("pickup_datetime") >= start) & (F.col("pickup_datetime") < end)),
         ("duration", F.col("duration_minutes").between(rules.duration_min, rules.duration_max)),
         ("passengers", F.col("passenger_count").between(1, rules.passengers_max)),
@@ -227,20 +228,17 @@ COVERAGE_KEYS = (
 def join_coverage(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Per dimension: fact rows, rows of the inner join with it, and fact rows with a match.
 
-    The fact is reduced to row counts per key in one scan (grouping sets over
-    the three keys), and each dimension to row counts per key. The join of two
+    The fact is reduced in one scan to row counts per date, zone and fleet, a
+    small table that all checks share, and each dimension to row counts per key. The join of two
     count tables then gives the inner-join size as sum(fact_n * dim_n) without
     materialising the join, so a dimension with repeated keys costs nothing.
     """
     fact_keys = sorted({fk for _, fk, _ in COVERAGE_KEYS})
-    key_cols = [F.col(k).cast("string").alias(k) for k in fact_keys]
-    counts = fact.select(*key_cols).groupingSets([[k] for k in fact_keys], *fact_keys).agg(
-        F.count(F.lit(1)).alias("fact_n"), *[F.grouping(k).alias(f"_g_{k}") for k in fact_keys]
-    )
+    counts = fact.groupBy(*fact_keys).agg(F.count(F.lit(1)).alias("fact_n"))
     parts = []
     for dim_name, fk, dk in COVERAGE_KEYS:
         dim = dims[dim_name]
-        fk_counts = counts.filter(F.col(f"_g_{fk}") == 0).select(F.col(fk).alias("_k"), "fact_n")
+        fk_counts = counts.groupBy(F.col(fk).cast("string").alias("_k")).agg(F.sum("fact_n").alias("fact_n"))
         dk_counts = dim.groupBy(F.col(dk).cast("string").alias("_k")).agg(F.count(F.lit(1)).alias("dim_n"))
         joined = fk_counts.join(dk_counts, on="_k", how="left")
         parts.append(

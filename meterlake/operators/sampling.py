@@ -25,20 +25,34 @@ def uniform_key(cols: Sequence[str], seed: int, salt: str = "") -> Column:
     return F.shiftrightunsigned(h, 1).cast("double") / F.lit(_TWO_63)
 
 
-def sample_n(df: DataFrame, n: int = 100_000, seed: int = 42, key: Sequence[str] | None = None) -> DataFrame:
+def copy_number(df: DataFrame, name: str = "_copy") -> DataFrame:
+    """``df`` with a number from 1 that tells identical rows apart, the same on any partitioning."""
+    counted = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.withColumn(name, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).drop("_n")
+
+
+def _key_of_copy(cols: Sequence[str], copy: str, seed: int, salt: str) -> Column:
+    """The row's key; its repeats get keys of their own."""
+    return F.when(F.col(copy) == 1, uniform_key(cols, seed, salt)).otherwise(uniform_key([*cols, copy], seed, salt))
+
+
+def sample_n(df: DataFrame, n: int = 100_000, seed: int = 42, copy: str | None = None) -> DataFrame:
     """``min(n, rows)`` rows drawn uniformly without replacement, the same for the same seed and input.
 
-    Keys hash ``key`` columns (default: every column) with the seed, so the
-    draw does not depend on partitioning and filters always apply before it.
-    Rows whose key columns are all equal share a key, so list columns that
-    tell repeated rows apart when that matters.
+    Keys hash every column with the seed, so the draw does not depend on
+    partitioning and filters always apply before it. Identical rows are drawn
+    independently: ``copy`` names a column, left out of the result, that numbers
+    them from 1. Without it they are counted and numbered here.
     """
-    cols = list(key) if key else list(df.columns)
+    if copy is None:
+        copy = "_copy"
+        df = copy_number(df, copy)
+    cols = [c for c in df.columns if c != copy]
     u = "_sample_u"
-    keyed = df.withColumn(u, uniform_key(cols, seed, "sample"))
+    keyed = df.withColumn(u, _key_of_copy(cols, copy, seed, "sample"))
     total = keyed.count()
     if total <= n:
-        return df
+        return df.drop(copy)
     # Expect n + 6 sd candidates; a shortfall (probability below 1e-9) widens the band.
     p = min(1.0, (n + 6.0 * math.sqrt(n) + 10.0) / total)
     while True:
@@ -47,13 +61,16 @@ def sample_n(df: DataFrame, n: int = 100_000, seed: int = 42, key: Sequence[str]
             break
         p = min(1.0, p * 2.0)
     picked = cand.orderBy(F.col(u), *[F.col(f"`{c}`") for c in cols]).limit(n)
-    return picked.drop(u)
+    return picked.drop(u, copy)
 
 
-def holdout_marks(df: DataFrame, cols: Sequence[str], test: float = 0.2, seed: int = 42) -> Column:
+def holdout_marks(df: DataFrame, cols: Sequence[str], test: float = 0.2, seed: int = 42, copy: str | None = None) -> Column:
     """``is_test``: true for about a ``test`` share of rows, each row independently of the others.
 
     The mark hashes the row's ``cols`` with the seed under its own salt, so it
-    is unrelated to the sampling keys and the same for the same input.
+    is unrelated to the sampling keys and the same for the same input. ``copy``
+    names a column that numbers identical rows from 1, so that each gets a mark
+    of its own.
     """
-    return uniform_key(cols, seed, "holdout") < F.lit(float(test))
+    key = _key_of_copy(cols, copy, seed, "holdout") if copy else uniform_key(cols, seed, "holdout")
+    return key < F.lit(float(test))

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from meterlake.operators.sampling import sample_n
 from meterlake.operators.joins import small_side
@@ -44,12 +45,6 @@ def cyclical(c: Column, period: float) -> tuple[Column, Column]:
     return F.sin(angle), F.cos(angle)
 
 
-def cyclical_encode(df: DataFrame, col: str, period: float) -> DataFrame:
-    """Add ``<col>_sin`` and ``<col>_cos``."""
-    s, c = cyclical(F.col(col), period)
-    return df.withColumns({f"{col}_sin": s, f"{col}_cos": c})
-
-
 def daily_features(wh: Warehouse) -> DataFrame:
     """One row per trip day (per weather row of that day) with the revenue target and ten features.
 
@@ -83,13 +78,18 @@ def daily_features(wh: Warehouse) -> DataFrame:
 def fare_candidates(wh: Warehouse, fleets=None, years=None, max_minutes: int = 120) -> DataFrame:
     """Ordinary trips of the slice with weather and calendar flags, before sampling.
 
+    A trip on a date with several weather rows gives one row for each; ``_copy``
+    numbers those rows.
+
     Ordinary: revenue above 0, distance above 0, 1 to ``max_minutes`` minutes.
     NULL features become 0.
     """
     s = wh.slice(fleets, years).filter(
         (F.col("total_amount") > 0) & (F.col("trip_distance") > 0) & F.col("duration_minutes").between(1, max_minutes)
     )
-    wx = small_side(wh.dim_weather.select(F.col("date").alias("_w"), "temp_mean_c", "is_rainy", "is_snowy"))
+    same_day = Window.partitionBy("date").orderBy("temp_mean_c", "is_rainy", "is_snowy")
+    weather = wh.dim_weather.withColumn("_copy", F.row_number().over(same_day))
+    wx = small_side(weather.select(F.col("date").alias("_w"), "temp_mean_c", "is_rainy", "is_snowy", "_copy"))
     cal = small_side(wh.dim_time.select(F.col("date").alias("_d"), "is_holiday", "is_weekend"))
     j = s.join(wx, s["trip_date"] == wx["_w"], "inner").join(cal, s["trip_date"] == cal["_d"], "inner")
     out = j.select(
@@ -102,10 +102,11 @@ def fare_candidates(wh: Warehouse, fleets=None, years=None, max_minutes: int = 1
         F.col("is_snowy").cast("int").alias("is_snowy"),
         F.col("is_holiday").cast("int").alias("is_holiday"),
         F.col("is_weekend").cast("int").alias("is_weekend"),
+        "_copy",
     )
     return out.fillna(0, subset=FARE_FEATURES)
 
 
 def fare_features(wh: Warehouse, fleets=None, years=None, n: int = 100_000, seed: int = 42) -> DataFrame:
     """A uniform sample of ``min(n, qualifying)`` ordinary trips with seven features and the price."""
-    return sample_n(fare_candidates(wh, fleets, years), n, seed)
+    return sample_n(fare_candidates(wh, fleets, years), n, seed, copy="_copy")

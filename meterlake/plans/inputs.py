@@ -1,44 +1,17 @@
-"""Inputs of the reports, built from a raw folder as one lazy plan.
-
-``lazy_warehouse`` composes landing-free reads of the raw tables, cleaning,
-the dimensions and the fact into lazy DataFrames. Reports built on it are one
-Spark plan from raw files to answer; the warehouse job publishes the same
-tables to storage, and ``load_warehouse`` reads them back.
-"""
+"""Inputs of the jobs and reports: the raw trips and weather of a folder, and the published warehouse."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.cleaning import clean_normalized, normalized_trips
-from meterlake.operators.warehouse import (
-    Warehouse,
-    clean_weather,
-    dim_location,
-    dim_taxi_type,
-    dim_time,
-    dim_weather,
-    fact_trips,
-    trip_dates,
-)
-from meterlake.rules import DEFAULT_RULES, Rules
+from meterlake.operators.cleaning import normalized_trips
+from meterlake.operators.warehouse import Warehouse
 from meterlake.schemas import FLEETS
-from meterlake.sources.payloads import clean_holidays, parse_holidays, parse_weather
+from meterlake.sources.payloads import parse_weather
 from meterlake.sources.raw import RawSource, raw_trips
 
 
-@dataclass
-class CleanInputs:
-    """The clean zone: trips of all fleets, weather and holidays."""
-
-    trips: DataFrame
-    weather: DataFrame
-    holidays: DataFrame
-
-
 def normalized_from(spark: SparkSession, src: RawSource, keep=()) -> DataFrame:
     """Both fleets' raw trips, normalised and unioned."""
     with_source = "source_file" in keep
@@ -53,46 +26,6 @@ def raw_weather(spark: SparkSession, src: RawSource) -> DataFrame:
     return parse_weather(src.table(spark, "weather_payloads"))
 
 
-def raw_holidays(spark: SparkSession, src: RawSource) -> DataFrame:
-    return parse_holidays(src.table(spark, "holiday_payloads"))
-
-
-def clean_inputs(spark: SparkSession, src: RawSource, rules: Rules = DEFAULT_RULES) -> CleanInputs:
-    trips = clean_normalized(normalized_from(spark, src), rules)
-    return CleanInputs(
-        trips=trips,
-        weather=clean_weather(raw_weather(spark, src), rules),
-        holidays=clean_holidays(raw_holidays(spark, src)),
-    )
-
-
-def warehouse_from_clean(
-    spark: SparkSession, clean: CleanInputs, zones: DataFrame | None, with_id: bool = True
-) -> Warehouse:
-    """The five warehouse tables from clean inputs and an optional zone lookup."""
-    fact = fact_trips(clean.trips, with_id=with_id)
-    return Warehouse(
-        fact_trips=fact,
-        dim_location=dim_location(spark, zones),
-        dim_time=dim_time(trip_dates(clean.trips), clean.holidays),
-        dim_weather=dim_weather(clean.weather),
-        dim_taxi_type=dim_taxi_type(spark),
-    )
-
-
-def lazy_warehouse(
-    spark: SparkSession, src: RawSource, rules: Rules = DEFAULT_RULES, with_id: bool = False
-) -> Warehouse:
-    """The warehouse as lazy DataFrames over the raw folder.
-
-    Reports never read ``trip_id``, so by default the fact is built without it
-    (no numbering pass); ``with_id=True`` numbers the trips as the published
-    fact does.
-    """
-    clean = clean_inputs(spark, src, rules)
-    return warehouse_from_clean(spark, clean, src.table(spark, "taxi_zones"), with_id=with_id)
-
-
 def load_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The published warehouse tables under ``root``."""
     root = root.rstrip("/")

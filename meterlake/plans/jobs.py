@@ -1,8 +1,9 @@
 """Runnable entry points: each takes a Spark session and a raw folder and returns a DataFrame.
 
 The raw folder holds the delivered inputs (see ``meterlake.sources.raw``).
-Report entry points build the warehouse as one lazy plan over the raw folder;
-job entry points (landing, cleaning, publishing) run the batch jobs into a
+Report entry points read the warehouse that the session published from the raw
+folder, and publish it first if there is none or an input has changed; job entry
+points (landing, cleaning, publishing) run the batch jobs into a
 fresh workspace under the session's shared checkpoint folder and return what
 they published, read back from storage.
 """
@@ -18,12 +19,13 @@ from meterlake.operators import quality
 from meterlake.operators.geo import zone_centroids
 from meterlake.operators.joins import star_trips as _star
 from meterlake.operators.warehouse import Warehouse
+from meterlake.operators.warehouse import clean_weather as _clean_weather
 from meterlake.operators.warehouse import dim_location as _dim_location
-from meterlake.operators.sampling import sample_n
+from meterlake.operators.warehouse import dim_weather as _dim_weather
 from meterlake.plans import features as _features
 from meterlake.plans import reports, views
 from meterlake.plans.catalog import register_views, warn_empty
-from meterlake.plans.inputs import normalized_from, raw_holidays, raw_weather
+from meterlake.plans.inputs import normalized_from, raw_weather
 from meterlake.plans.pipeline import (
     WAREHOUSE_TABLES,
     Workspace,
@@ -32,6 +34,7 @@ from meterlake.plans.pipeline import (
     clean_trips_job,
     clean_weather_job,
     read_clean_trips,
+    land_delivered,
     land_trips,
     land_weather as _land_weather,
     load_holidays as _load_holidays,
@@ -51,7 +54,7 @@ from meterlake.plans.models import regression_metrics as _regression_metrics
 from meterlake.plans.models import select_best as _select_best
 from meterlake.plans.scoring import price_summary as _summary
 from meterlake.plans.scoring import scaled_zone_prices as _scaled
-from meterlake.plans.scoring import scenario_grid, standard_scenarios
+from meterlake.plans.scoring import full_scenario_grid, scenario_grid, standard_scenarios, with_scaled_price
 from meterlake.plans.scoring import score_scenarios as _score_scenarios
 from meterlake.plans.scoring import zone_prices as _price_zones
 from meterlake.rules import DEFAULT_RULES
@@ -77,9 +80,9 @@ def published_warehouse(spark: SparkSession, source_dir: str, refresh: bool = Fa
     under the shared checkpoint folder; later calls (every report of the
     session) read the published tables, so a report scans only the fact
     columns and fleet/year partitions it needs instead of re-cleaning raw
-    files. ``refresh=True`` rebuilds.
+    files. It is rebuilt when an input file changes, or with ``refresh=True``.
     """
-    key = (spark.sparkContext.applicationId, source_dir)
+    key = _version(spark, source_dir)
     ws = published_workspace(spark, source_dir, refresh)
     if refresh or key not in _LOADED or _LOADED[key][0] is not ws:
         _LOADED[key] = (ws, _published_tables(spark, ws))
@@ -88,7 +91,7 @@ def published_warehouse(spark: SparkSession, source_dir: str, refresh: bool = Fa
 
 def published_workspace(spark: SparkSession, source_dir: str, refresh: bool = False) -> Workspace:
     """The workspace the session's refresh jobs published ``source_dir`` into (built on first use)."""
-    key = (spark.sparkContext.applicationId, source_dir)
+    key = _version(spark, source_dir)
     if refresh or key not in _PUBLISHED:
         ws = _workspace(spark, "warehouse")
         _refresh(spark, source_dir, ws)
@@ -96,6 +99,11 @@ def published_workspace(spark: SparkSession, source_dir: str, refresh: bool = Fa
     return _PUBLISHED[key]
 
 
+def _version(spark: SparkSession, source_dir: str) -> tuple:
+    """The session, the raw folder and the present state of its files."""
+    return spark.sparkContext.applicationId, source_dir, hash(RawSource(source_dir).fingerprint(spark))
+
+
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
     return published_warehouse(spark, source_dir)
 
@@ -159,11 +167,15 @@ def approx_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- batch jobs
 
 
-def land_trip_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land every fleet month of 2025 into a fresh workspace and report each partition."""
-    ws = _workspace(spark, "land_trip_months")
-    raw = raw_trips(spark, RawSource(source_dir), FLEETS, with_source=True)
-    return land_trips(spark, raw, ws)
+def land_trip_months(spark: SparkSession, source_dir: str, fleets=FLEETS, months=None, destination: str | None = None) -> DataFrame:
+    """Land the wanted fleet months (default: 2025) and report each partition.
+
+    ``destination`` is a workspace folder; months already landed there are
+    skipped. Without one a new folder is used.
+    """
+    ws = Workspace(destination) if destination else _workspace(spark, "land_trip_months")
+    raw = raw_trips(spark, RawSource(source_dir), fleets, with_source=True)
+    return land_trips(spark, raw, ws, fleets, months)
 
 
 def file_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -194,16 +206,15 @@ def load_holidays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the trip months, clean each fleet into its table, validate, and return the clean rows."""
+    """Land every delivered month, clean each fleet into its table, validate, and return the clean rows."""
     ws = _workspace(spark, "clean_trips")
-    raw = raw_trips(spark, RawSource(source_dir), FLEETS, with_source=True)
-    land_trips(spark, raw, ws)
+    land_delivered(spark, raw_trips(spark, RawSource(source_dir), FLEETS, with_source=True), ws)
     return clean_trips_job(spark, ws)
 
 
 def _refresh(spark: SparkSession, source_dir: str, ws: Workspace) -> Warehouse:
     src = RawSource(source_dir)
-    land_trips(spark, raw_trips(spark, src, FLEETS, with_source=True), ws)
+    land_delivered(spark, raw_trips(spark, src, FLEETS, with_source=True), ws)
     _land_weather(spark, src.table(spark, "weather_payloads"), ws)
     _load_holidays(spark, src.table(spark, "holiday_payloads"), ws)
     clean_trips_job(spark, ws)
@@ -218,9 +229,14 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.fact_trips.drop("trip_year")
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land, clean and model in order; one row per published warehouse table with its row count."""
-    ws = _workspace(spark, "refresh_warehouse")
+def refresh_warehouse(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
+    """Land, clean and model in order; one row per published warehouse table with its row count.
+
+    ``destination`` is a workspace folder; a run into the same folder after a stop
+    skips the months already landed. Without one a new folder is used. The
+    counts are printed.
+    """
+    ws = Workspace(destination) if destination else _workspace(spark, "refresh_warehouse")
     wh = _refresh(spark, source_dir, ws)
     tables = wh.tables()
     parts = [
@@ -230,7 +246,10 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    rows = out.collect()
+    for r in rows:
+        print(f"{r['table_name']}: {r['row_count']} rows")
+    return spark.createDataFrame(rows, out.schema)
 
 
 def build_zone_coords(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,9 +281,13 @@ def publish_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows matched by each dimension."""
+    """Fact rows matched by each dimension; the counts are also printed."""
     wh = _wh(spark, source_dir)
-    return quality.join_coverage(wh.fact_trips, wh.tables())
+    coverage = quality.join_coverage(wh.fact_trips, wh.tables())
+    rows = coverage.collect()
+    for r in rows:
+        print(f"{r['dimension']}: {r['matched_fact_rows']} of {r['fact_rows']} trips matched, {r['joined_rows']} joined rows")
+    return spark.createDataFrame(rows, coverage.schema)
 
 
 # ---------------------------------------------------------------- dimensions and views
@@ -276,7 +299,8 @@ def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_weather
+    """The weather dimension, from the weather payloads alone."""
+    return _dim_weather(_clean_weather(raw_weather(spark, RawSource(source_dir))))
 
 
 def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,14 +406,14 @@ def top_zones_by_demand(spark: SparkSession, source_dir: str, k: int = 5) -> Dat
     return reports.top_zones_by_demand(_wh(spark, source_dir), k)
 
 
-def raw_weather_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flattened weather payloads, without writing."""
-    return raw_weather(spark, RawSource(source_dir))
+def zone_flows(spark: SparkSession, source_dir: str, fleets=(), years=None) -> DataFrame:
+    """Where the passengers of each pickup zone go."""
+    return reports.zone_flows(_wh(spark, source_dir), fleets, years)
 
 
-def raw_holiday_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flattened holiday payloads, without writing."""
-    return raw_holidays(spark, RawSource(source_dir))
+def fleet_month_skew(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows per fleet, source month and pickup zone, largest first."""
+    return reports.fleet_month_skew(raw_trips(spark, RawSource(source_dir), FLEETS, with_source=True))
 
 
 # ---------------------------------------------------------------- models
@@ -410,7 +434,7 @@ def fare_features(spark: SparkSession, source_dir: str, fleets=(), years=None, n
 
 def sample_trips(spark: SparkSession, source_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
     """``min(n, rows)`` ordinary trips drawn uniformly without replacement."""
-    return sample_n(_features.fare_candidates(_wh(spark, source_dir)), n, seed)
+    return _features.fare_features(_wh(spark, source_dir), n=n, seed=seed)
 
 
 def _task_features(spark: SparkSession, source_dir: str, task: str) -> tuple[Task, DataFrame]:
@@ -432,7 +456,7 @@ _TRAINED: dict[tuple, TrainResult] = {}
 
 
 def _train(spark: SparkSession, source_dir: str, task: str, fleets=(), years=None) -> TrainResult:
-    key = (spark.sparkContext.applicationId, source_dir, task, tuple(fleets or ()), tuple(years or ()))
+    key = (_version(spark, source_dir), task, tuple(fleets or ()), tuple(years or ()))
     if key not in _TRAINED:
         if task == "daily":
             res = train_and_compare(spark, daily_features(spark, source_dir), DAILY_TASK)
@@ -516,7 +540,7 @@ def _zone_prices(spark: SparkSession, source_dir: str, fleets=(), years=None, sc
 
 def zone_prices(spark: SparkSession, source_dir: str, fleets=(), years=None) -> DataFrame:
     """Predicted price of each zone's typical trip per fleet and scenario."""
-    return _zone_prices(spark, source_dir, fleets, years)
+    return _zone_prices(spark, source_dir, fleets, years).drop("avg_distance", "avg_duration")
 
 
 def scaled_zone_prices(spark: SparkSession, source_dir: str, fleets=(), years=None) -> DataFrame:
@@ -539,6 +563,12 @@ def score_zone_prices(spark: SparkSession, source_dir: str, fleets=(), years=Non
     return _scaled(written)
 
 
-def fleet_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fleet dimension with upper-case codes, as the overview lists the fleets."""
-    return reports.fleet_metadata(_wh(spark, source_dir))
+def zone_price_grid(spark: SparkSession, source_dir: str, fleets=(), years=None) -> DataFrame:
+    """Price every zone's typical trip under all day types, weather conditions and temperatures.
+
+    Written partitioned by scenario, so that a map reads one scenario at a time.
+    """
+    prices = with_scaled_price(_zone_prices(spark, source_dir, fleets, years, full_scenario_grid()))
+    path = f"{_workspace(spark, 'zone_price_grid').root}/zone_price_grid"
+    write_table(prices.repartition("day_type", "condition"), path, partition_by=["day_type", "condition"])
+    return spark.read.parquet(path).select(*prices.columns)

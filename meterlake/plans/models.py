@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from meterlake.operators.sampling import holdout_marks
+from meterlake.operators.sampling import copy_number, holdout_marks
 
 log = logging.getLogger(__name__)
 
@@ -66,9 +66,9 @@ def estimator(kind: str, features: Sequence[str], label: str, params: dict, seed
 def split(df: DataFrame, task: Task, test: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``is_test`` (about ``test`` of the rows) and ``row_key`` (the key as text)."""
     cols = [task.key, *task.features, task.label]
-    return df.withColumns(
-        {"is_test": holdout_marks(df, cols, test, seed), "row_key": F.col(task.key).cast("string")}
-    )
+    df = copy_number(df, "_copy")
+    marks = {"is_test": holdout_marks(df, cols, test, seed, "_copy"), "row_key": F.col(task.key).cast("string")}
+    return df.withColumns(marks).drop("_copy")
 
 
 def holdout_table(split_df: DataFrame, task: Task) -> DataFrame:

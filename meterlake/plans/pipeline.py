@@ -45,7 +45,7 @@ from meterlake.plans.inputs import load_warehouse
 from meterlake.rules import DEFAULT_RULES, STEP_NAMES, Rules
 from meterlake.schemas import FLEETS
 from meterlake.sources.files import path_exists, read_zone_coords, write_table, write_zone_coords
-from meterlake.sources.landing import land_trip_months, read_landed
+from meterlake.sources.landing import delivered_months, land_trip_months, read_landed
 from meterlake.sources.payloads import clean_holidays, parse_holidays, parse_weather
 
 log = logging.getLogger(__name__)
@@ -109,6 +109,13 @@ def land_trips(spark: SparkSession, raw_by_fleet: dict[str, DataFrame], ws: Work
     return land_trip_months(spark, raw_by_fleet, ws.landed, fleets, months)
 
 
+def land_delivered(spark: SparkSession, raw_by_fleet: dict[str, DataFrame], ws: Workspace) -> None:
+    """Land every month that the delivered files name, so that no delivered row is left behind."""
+    for fleet, months in delivered_months(raw_by_fleet).items():
+        if months:
+            land_trip_months(spark, raw_by_fleet, ws.landed, [fleet], months)
+
+
 def land_weather(spark: SparkSession, payloads: DataFrame, ws: Workspace) -> DataFrame:
     """Flatten weather payloads and replace the raw weather table."""
     write_table(parse_weather(payloads), ws.raw_weather)
@@ -213,13 +220,14 @@ def build_warehouse_job(
     """Build and publish the star schema from the clean zone; returns the published tables.
 
     All missing clean inputs are reported together before anything is
-    written. Trip ids are assigned over the clean tables as read from storage,
+    written; a fleet without clean trips is left out. Trip ids are assigned over the clean tables as read from storage,
     so numbering is repeatable if a task is retried. The fact is written
     partitioned by fleet and pickup year, which slices prune.
     """
-    needed = {f"clean trips ({f})": ws.clean_trips(f) for f in fleets}
-    needed.update({"clean weather": ws.clean_weather, "clean holidays": ws.clean_holidays})
+    needed = {"clean weather": ws.clean_weather, "clean holidays": ws.clean_holidays}
     missing = [f"{k}: {p}" for k, p in needed.items() if not path_exists(spark, p)]
+    if not any(path_exists(spark, ws.clean_trips(f)) for f in fleets):
+        missing.append(f"clean trips of any fleet: {ws.clean_trips('<fleet>')}")
     if missing:
         raise MissingInputError("missing clean inputs: " + "; ".join(missing))
     clean = read_clean_trips(spark, ws, fleets)

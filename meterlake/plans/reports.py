@@ -10,6 +10,7 @@ small results; top-k reports keep their limit because the limit is the report.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from meterlake.operators.joins import small_side
 from meterlake.operators.warehouse import Warehouse
 from meterlake.plans.measures import fleet_trips, partials
 from meterlake.schemas import FLEET_DISPLAY_NAME, FLEETS
+from meterlake.sources.landing import source_year_month
 
 
 def chosen_fleets(fleets: Iterable[str] | None) -> list[str]:
@@ -130,11 +132,6 @@ def monthly_trips(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     ).orderBy("year", "month")
 
 
-def fleet_metadata(wh: Warehouse) -> DataFrame:
-    """The fleet dimension with the code in upper case."""
-    return wh.dim_taxi_type.select(F.upper("taxi_type").alias("taxi_type"), "description", "coverage_area")
-
-
 # ---------------------------------------------------------------- regions
 
 
@@ -303,3 +300,55 @@ def fare_stats(wh: Warehouse) -> DataFrame:
         F.min("total_amount").alias("min_fare"),
         F.max("total_amount").alias("max_fare"),
     )
+
+
+# ---------------------------------------------------------------- flows and key sizes
+
+
+def zone_flows(wh: Warehouse, fleets=None, years=None) -> DataFrame:
+    """Trips and revenue from each pickup zone to each drop-off zone, and the share of the pickup zone's trips.
+
+    The fact is reduced to at most one row per pair of zones before anything is joined.
+    """
+    pairs = wh.slice(fleets, years).groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum("total_amount").alias("total_revenue"),
+        F.avg("trip_distance").alias("avg_distance"),
+        F.avg("duration_minutes").alias("avg_duration"),
+    )
+    from_zone = F.sum("total_trips").over(Window.partitionBy("PULocationID"))
+    out = pairs.withColumn("pickup_share", F.col("total_trips") / from_zone)
+    for key, end in (("PULocationID", "pickup"), ("DOLocationID", "dropoff")):
+        z = wh.dim_location.select(
+            F.col("location_id").alias(f"_{end}"), F.col("zone_name").alias(f"{end}_zone"), F.col("borough").alias(f"{end}_borough")
+        )
+        out = out.join(small_side(z), F.col(key) == F.col(f"_{end}"), "left")
+    names = ["pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough"]
+    return out.select("PULocationID", "DOLocationID", *names, "total_trips", "total_revenue", "avg_distance", "avg_duration", "pickup_share")
+
+
+def fleet_month_skew(raw_by_fleet: dict[str, DataFrame]) -> DataFrame:
+    """Raw rows per fleet, source month and pickup zone, with their share of all rows and of the month's.
+
+    Shows before a run which keys hold most rows. Files that name no month count under NULL.
+    """
+    parts = []
+    for fleet, raw in raw_by_fleet.items():
+        year, month = source_year_month(F.col("source_file"))
+        keyed = raw.select(F.lit(fleet).alias("taxi_type"), year.alias("year"), month.alias("month"), F.col("PULocationID").cast("int"))
+        parts.append(keyed.groupBy("taxi_type", "year", "month", "PULocationID").agg(F.count(F.lit(1)).alias("row_count")))
+    counts = reduce(DataFrame.unionByName, parts)
+    # At most one row per fleet, month and zone is left here.
+    total = F.sum("row_count").over(Window.partitionBy(F.lit(0)))
+    partition = F.sum("row_count").over(Window.partitionBy("taxi_type", "year", "month"))
+    out = counts.withColumns({"partition_rows": partition, "_all": total})
+    return out.select(
+        "taxi_type",
+        "year",
+        "month",
+        "PULocationID",
+        "row_count",
+        (F.col("row_count") / F.col("_all")).alias("share"),
+        "partition_rows",
+        (F.col("row_count") / F.col("partition_rows")).alias("partition_share"),
+    ).orderBy(F.desc("row_count"))

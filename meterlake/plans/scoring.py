@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -119,6 +119,8 @@ def zone_prices(model: PipelineModel, profile: DataFrame, scenarios: Sequence[Sc
         "borough",
         "lat",
         "lon",
+        F.col("trip_distance").alias("avg_distance"),
+        F.col("duration_minutes").alias("avg_duration"),
         F.col("prediction").alias("predicted_price"),
     )
 
@@ -126,17 +128,20 @@ def zone_prices(model: PipelineModel, profile: DataFrame, scenarios: Sequence[Sc
 SCENARIO_KEY = ["day_type", "condition", "temp_mean_c"]
 
 
-def scaled_zone_prices(prices: DataFrame) -> DataFrame:
-    """Prices scaled to [0, 1) within each scenario across all fleets: (p - lo) / (hi - lo + 1e-9).
+def with_scaled_price(prices: DataFrame) -> DataFrame:
+    """Add ``price_scaled``: prices scaled to [0, 1) within each scenario across all fleets: (p - lo) / (hi - lo + 1e-9).
 
     lo and hi are an aggregate per scenario joined back by broadcast (one row per scenario).
     """
     bounds = prices.groupBy(*SCENARIO_KEY).agg(F.min("predicted_price").alias("_lo"), F.max("predicted_price").alias("_hi"))
     j = prices.join(F.broadcast(bounds), SCENARIO_KEY)
     scaled = (F.col("predicted_price") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(1e-9))
-    return j.select(
-        "taxi_type", "location_id", "day_type", "condition", "temp_mean_c", "predicted_price", scaled.alias("price_scaled")
-    )
+    return j.select(*prices.columns, scaled.alias("price_scaled"))
+
+
+def scaled_zone_prices(prices: DataFrame) -> DataFrame:
+    """Zone, scenario, price and scaled price only; see ``with_scaled_price``."""
+    return with_scaled_price(prices).select("taxi_type", "location_id", *SCENARIO_KEY, "predicted_price", "price_scaled")
 
 
 def price_summary(prices: DataFrame) -> DataFrame:
@@ -147,10 +152,3 @@ def price_summary(prices: DataFrame) -> DataFrame:
         F.avg("predicted_price").alias("mean_price"),
         F.max("predicted_price").alias("dearest"),
     )
-
-
-def minmax_scale(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
-    """Add ``<col>_scaled`` = (x - min) / (max - min + 1e-9) within each ``by`` group."""
-    w = Window.partitionBy(*by)
-    lo, hi = F.min(col).over(w), F.max(col).over(w)
-    return df.withColumn(f"{col}_scaled", (F.col(col) - lo) / (hi - lo + F.lit(1e-9)))

@@ -30,11 +30,6 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     w.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table; a missing path is an error."""
-    return spark.read.parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (a metadata call on the driver)."""
     jvm = spark.sparkContext._jvm

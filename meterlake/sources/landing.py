@@ -52,6 +52,18 @@ def source_year_month(source_file: F.Column) -> tuple[F.Column, F.Column]:
     return year, month
 
 
+def delivered_months(raw_by_fleet: dict[str, DataFrame]) -> dict[str, list[tuple[int, int]]]:
+    """Every year and month that each fleet's files name; rows of a file that names none are an error."""
+    found = {}
+    for fleet, raw in raw_by_fleet.items():
+        year, month = source_year_month(F.col("source_file"))
+        named = raw.select(year.alias("year"), month.alias("month")).distinct().collect()
+        if any(r["year"] is None or r["month"] is None for r in named):
+            raise MissingSourceError(f"{fleet}: some rows come from a file whose name has no year and month")
+        found[fleet] = sorted((r["year"], r["month"]) for r in named)
+    return found
+
+
 def landed_columns(fleet: str) -> list[F.Column]:
     return [F.col(f.name).cast(f.dataType).alias(f.name) for f in landed_trip_schema(fleet).fields]
 

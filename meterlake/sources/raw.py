@@ -8,6 +8,7 @@ A raw folder holds one Parquet dataset per input, named after the input:
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterlake.schemas import FLEETS, landed_trip_schema
 
+INPUTS = ("yellow_trips", "green_trips", "taxi_zones", "zone_vertices", "weather_payloads", "holiday_payloads")
 TRIP_TABLE = {"yellow": "yellow_trips", "green": "green_trips"}
 
 
@@ -33,6 +35,37 @@ class RawSource:
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
 
+    def fingerprint(self, spark: SparkSession) -> tuple:
+        """Path, size and modification time of every input file; changes when an input does."""
+        return tuple(sorted(f for name in INPUTS for f in _files(spark, self.path(name))))
+
+
+def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The data files at or below ``path`` with size and modification time; none if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    # A folder's listing may not follow links, so each entry is resolved on its own.
+    found, open_ = [], [fs.getFileStatus(p)]
+    while open_:
+        status = open_.pop()
+        if status.isDirectory():
+            open_.extend(s if s.isDirectory() else fs.getFileStatus(s.getPath()) for s in fs.listStatus(status.getPath()))
+        elif not status.getPath().getName().startswith(("_", ".")):
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return found
+
+
+def files_by_schema(spark: SparkSession, path: str) -> list[list[str]]:
+    """The Parquet files at or below ``path``, those of equal column types together."""
+    files = sorted(f for f, _, _ in _files(spark, path))
+    groups = defaultdict(list)
+    for f in files:
+        groups[spark.read.parquet(f).schema.simpleString() if len(files) > 1 else ""].append(f)
+    return list(groups.values())
+
 
 def _cast_trip_columns(df: DataFrame, fleet: str, with_source: bool) -> DataFrame:
     """Select the ten trip columns of ``fleet`` in declared types; optionally keep the file name."""
@@ -45,16 +78,16 @@ def _cast_trip_columns(df: DataFrame, fleet: str, with_source: bool) -> DataFram
 
 
 def scan_trips(
-    spark: SparkSession, paths: list[str], fleet: str, with_source: bool = False
+    spark: SparkSession, paths: list[str | list[str]], fleet: str, with_source: bool = False
 ) -> DataFrame | None:
     """Read delivered trip files of one fleet as one table of the ten trip columns.
 
-    Each path is read with the schema in its own footer and cast to the declared
+    Each path, or group of files of one schema, is read with the schema in its own footer and cast to the declared
     types before the union, so files whose column types drifted (int versus
     double, say) still combine. No paths gives ``None``, not an error. With
     ``with_source`` the monthly file a row came in is kept as ``source_file``.
     """
-    parts = [_cast_trip_columns(spark.read.parquet(p), fleet, with_source) for p in paths]
+    parts = [_cast_trip_columns(spark.read.parquet(*([p] if isinstance(p, str) else p)), fleet, with_source) for p in paths]
     if not parts:
         return None
     out = parts[0]
@@ -66,10 +99,14 @@ def scan_trips(
 def raw_trips(
     spark: SparkSession, src: RawSource, fleets=FLEETS, with_source: bool = False
 ) -> dict[str, DataFrame]:
-    """The raw trips of each fleet in ``src`` (ten columns, declared types)."""
+    """The raw trips of each fleet in ``src`` (ten columns, declared types).
+
+    A fleet's input is a file or a folder of monthly files, whose column types
+    may differ. A fleet without input is left out.
+    """
     out = {}
     for fleet in fleets:
-        df = scan_trips(spark, [src.trips_path(fleet)], fleet, with_source)
+        df = scan_trips(spark, files_by_schema(spark, src.trips_path(fleet)), fleet, with_source)
         if df is not None:
             out[fleet] = df
     return out
