@@ -227,7 +227,7 @@ def build_warehouse_job(
     needed = {"clean weather": ws.clean_weather, "clean holidays": ws.clean_holidays}
     missing = [f"{k}: {p}" for k, p in needed.items() if not path_exists(spark, p)]
     if not any(path_exists(spark, ws.clean_trips(f)) for f in fleets):
-        missing.append(f"clean trips of any fleet: {ws.clean_trips('<fleet>')}")
+        missing += [f"clean trips ({f}): {ws.clean_trips(f)}" for f in fleets]
     if missing:
         raise MissingInputError("missing clean inputs: " + "; ".join(missing))
     clean = read_clean_trips(spark, ws, fleets)
