@@ -36,9 +36,11 @@ from meterlake.llm.tables import stored, table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Most words handed to every task: about 200 bytes of memory each in a Python worker.
-FREQUENT_WORDS = 700_000
+FREQUENT_WORDS = 600_000
 # Distinct words that a task collects before it passes them on.
-COLLECTED = 400_000
+COLLECTED = 300_000
+# Documents put together before a task passes them on.
+ASSEMBLED = 1_000
 # Parts of the vocabulary; each is merged by one task.
 PARCELS = 1_024
 
@@ -186,7 +188,7 @@ def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataF
 
     def assembled(batches):
         large, shared = zstandard.ZstdDecompressor(), ids_of.value
-        for b in batches:
+        for b in (b.slice(at, ASSEMBLED) for b in batches for at in range(0, b.num_rows, ASSEMBLED)):
             out = []
             for data, at, ids in zip(b.column("data"), b.column("at"), b.column("ids")):
                 planes = np.frombuffer(large.decompress(data.as_py()), np.uint8).reshape(4, -1)

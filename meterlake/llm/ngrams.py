@@ -1,7 +1,7 @@
 """Hashed character n-gram and word features of many texts at once, in numpy.
 
 Texts are handled as one array of code points, so each step is a vector
-operation over about a million characters rather than a Python loop over words.
+operation over a few hundred thousand characters rather than a Python loop over words.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # Characters handled together. A longer text is read in several pieces.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
