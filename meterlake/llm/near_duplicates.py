@@ -7,11 +7,13 @@ documents agree on a register with a probability equal to their probability
 Jaccard similarity. A shingle stops as soon as its next arrival is later than
 all registers, so most shingles cost one step.
 
-Groups of registers (bands) bring likely pairs together, every such pair is
-verified on the full texts, and linked texts form a class. Equal texts are one
-node from the start, and the members of a band's bucket are compared with at
-most three leaders of the bucket, so the work grows with the number of
-documents and not with the square of a group's size.
+Groups of registers (bands) bring likely pairs together, pairs are verified on
+the full texts, and linked texts form a class. Equal texts are one node from the
+start. The members of a band's bucket are compared with the one that meets most
+texts in all its buckets, which in a group of altered copies is the original.
+Where a bucket still holds several classes, members are then compared with other
+leaders of other classes. So the work grows with the number of documents and not
+with the square of a group's size.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from meterlake.operators.joins import small_side
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
+# Rounds of comparing bucket members with leaders; they end early when one finds no link.
+ROUNDS = 3
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _OWNER = np.uint64(0xD6E8FEB86659FD93)
@@ -148,17 +152,19 @@ def connected(edges: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of texts to verify: every member of a bucket with up to three leaders of it."""
-    members = nodes.select("text_key", F.explode("bands").alias("bucket"))
-    turn = lambda salt: F.struct(F.xxhash64(F.lit(salt), "text_key"), "text_key")
-    leaders = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.array(F.min(turn(1)), F.max(turn(1)), F.min(turn(2))).alias("leaders"))
-        .where("n > 1")
-        .select("bucket", F.array_distinct(F.col("leaders.text_key")).alias("leaders"))
-    )
-    pairs = members.join(leaders, "bucket").select("text_key", F.explode("leaders").alias("leader")).where("text_key <> leader")
+def candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``a, b`` of texts to verify: members of a bucket with leaders of it that are of another class.
+
+    ``members`` has ``text_key, bucket, met, root``: ``met`` counts the texts met in
+    all buckets, the root is the class so far. The first turn takes the member
+    that meets most texts, every later one draws three others.
+    """
+    drawn = lambda by: F.struct(by, "text_key", "root")
+    hashed = lambda salt: drawn(F.xxhash64(F.lit(salt), "text_key"))
+    draws = [F.min(hashed(turn)), F.max(hashed(turn)), F.min(hashed(-turn))] if turn else [F.max(drawn(F.col("met")))]
+    leaders = members.groupBy("bucket").agg(F.array(*draws).alias("leaders"), F.min("root").alias("low"), F.max("root").alias("high"))
+    leaders = leaders.where("low <> high").select("bucket", F.explode("leaders").alias("leader"))
+    pairs = members.join(leaders, "bucket").where(F.col("root") != F.col("leader.root")).select("text_key", F.col("leader.text_key").alias("leader"))
     return pairs.select(F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b")).distinct()
 
 
@@ -173,6 +179,25 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return full.select("a", "b", alike("text_a", "text_b").alias("similarity")).where(F.col("similarity") >= threshold)
 
 
+def _linked(members: DataFrame, texts: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` between texts that share a bucket, and the ``root`` of each linked ``node``."""
+    tested = links = roots = None
+    for turn in range(ROUNDS):
+        if roots is None:
+            rooted = members.withColumn("root", F.col("text_key"))
+        else:
+            rooted = members.join(roots, F.col("text_key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "text_key"))
+        pairs = candidates(rooted, turn)
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "near_duplicates")
+        found = stored(_verified(pairs, texts, threshold).select("a", "b"), "near_duplicates")
+        if turn and found.isEmpty():
+            break
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        links = found if links is None else links.unionByName(found)
+        roots = connected(links)
+    return links, roots
+
+
 def text_key(text: str | Column = "text") -> Column:
     """Key of a distinct text; null and empty texts have none."""
     return F.when(F.length(text) > 0, F.unhex(F.md5(text)))
@@ -193,14 +218,16 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     keyed = docs.where(F.length("text") > 0).select("doc_id", text_key().alias("text_key"), band_keys("text").alias("bands"))
     keyed = stored(keyed.where("bands is not null"), "near_duplicates")
     firsts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
-    pairs = stored(candidates(firsts), "near_duplicates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
+    members = firsts.select("text_key", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "bucket"), "near_duplicates")
+    wanted = members.groupBy("text_key").agg(F.sum("n").alias("met"))
+    members = stored(members.drop("n").join(wanted, "text_key"), "near_duplicates")
     needed = stored(firsts.join(wanted, "text_key", "left_semi").select("text_key", "first_id"), "near_duplicates")
     source = docs.select(F.col("doc_id").alias("first_id"), "text")
     texts = source.join(small_side(needed), source["first_id"].eqNullSafe(needed["first_id"])).where(text_key() == F.col("text_key"))
     texts = stored(texts.select("text_key", "text").dropDuplicates(["text_key"]), "near_duplicates")
-    links = stored(_verified(pairs, texts, threshold), "near_duplicates")
-    roots = connected(links.select("a", "b"))
+    links, roots = _linked(members, texts, threshold)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     joined = (
         firsts.drop("bands")

@@ -121,3 +121,15 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
         n.append(docs.count())
     assert n[0] > n[1] >= n[2] > n[3] > 0
     assert corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).count() == docs.count()
+
+
+def test_altered_copies_share_the_class_of_their_original(spark):
+    words = [f"word{i}" for i in range(200)]
+    texts = [list(words) for _ in range(41)]
+    for k, text in enumerate(texts[1:]):
+        for at in (5 + k, 55 + k, 105 + k):
+            text[at] = f"other{k}x{at}"
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    assert near_duplicates.similarity(rows[0][1], rows[1][1]) >= 0.8 > near_duplicates.similarity(rows[1][1], rows[30][1])
+    found = near_duplicates.classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["class_id"] for r in found.collect()} == {0}
