@@ -21,6 +21,8 @@ import os
 import pickle
 import re
 import zlib
+from collections import Counter
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,9 @@ ASSEMBLED = 1_000
 # Parts of the vocabulary; each is merged by one task.
 PARCELS = 1_024
 
-_AWKWARD = re.compile(r"\s\s|[\W_][.,]|\x01")
+# Each begins with a small set of characters, which the scanner skips to.
+_BLANKS = re.compile(r"\s(?=\s)")
+_BARE_STOP = re.compile(r"[.,](?<=[\W_].)")
 _PATTERN = regex.compile(SPLIT)
 
 
@@ -52,7 +56,7 @@ def words(text: str) -> list[str]:
     """Stretches of ``text`` that can be encoded one by one; together they are the text."""
     if not text:
         return []
-    if _AWKWARD.search(text):
+    if "\x01" in text or _BLANKS.search(text) or _BARE_STOP.search(text):
         return _PATTERN.findall(text)
     marked = text.replace(" ", "\x01 ").replace("\n", "\x01\n\x01").replace(",", "\x01,").replace(".", "\x01.")
     return [w for w in marked.split("\x01") if w]
@@ -83,7 +87,7 @@ def distinct_words(docs: DataFrame) -> DataFrame:
     """
 
     def collect(batches):
-        found: dict[str, int] = {}
+        found: Counter[str] = Counter()
         small = zstandard.ZstdCompressor(level=1)
 
         def give() -> pa.RecordBatch:
@@ -96,8 +100,7 @@ def distinct_words(docs: DataFrame) -> DataFrame:
 
         for b in batches:
             for text in b.column("text"):
-                for w in words(text.as_py() or ""):
-                    found[w] = found.get(w, 0) + 1
+                found.update(words(text.as_py() or ""))
                 if len(found) >= COLLECTED:
                     yield give()
         yield give()
@@ -144,14 +147,19 @@ def frequent(coded: DataFrame, most: int = FREQUENT_WORDS) -> tuple[int, list[st
     return least, got.column("word").to_pylist(), got.column("ids").to_pylist()
 
 
-def _numbers(text: str | None, rank: dict[str, int]) -> tuple[np.ndarray, dict[str, int]]:
-    """A text as numbers: the ranks of shared words, and higher ones for the others in order of first use."""
-    own: dict[str, int] = {}
+def _own(found: list[str], rank: dict[str, int]) -> dict[str, int]:
+    """Numbers of a text's words that are not shared: above all ranks, in order of first use."""
+    return {w: i for i, w in enumerate(dict.fromkeys(filterfalse(rank.__contains__, found)), len(rank))}
+
+
+def _numbers(text: str | None, rank: dict[str, int]) -> np.ndarray:
+    """A text as numbers: the ranks of shared words and the numbers of its own."""
     found = words(text or "")
     numbers = list(map(rank.get, found))
     if None in numbers:
-        numbers = [own.setdefault(w, len(rank) + len(own)) if i is None else i for w, i in zip(found, numbers)]
-    return np.array(numbers, np.uint32), own
+        own = _own(found, rank)
+        numbers = [own[w] if i is None else i for w, i in zip(found, numbers)]
+    return np.fromiter(numbers, np.uint32, len(numbers))
 
 
 def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataFrame:
@@ -173,7 +181,7 @@ def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataF
         for b in batches:
             rows, at, found = [], [], []
             for row, text in zip(b.column("row").to_pylist(), b.column("text")):
-                own = _numbers(text.as_py(), rank.value)[1]
+                own = _own(words(text.as_py() or ""), rank.value)
                 rows += [row] * len(own)
                 at += own.values()
                 found += own
@@ -183,7 +191,7 @@ def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataF
         """Texts as numbers, each of their four bytes compressed with its like."""
         small = zstandard.ZstdCompressor(level=1)
         for b in batches:
-            data = [small.compress(_numbers(t.as_py(), rank.value)[0].view(np.uint8).reshape(-1, 4).T.tobytes()) for t in b.column("text")]
+            data = [small.compress(_numbers(t.as_py(), rank.value).view(np.uint8).reshape(-1, 4).T.tobytes()) for t in b.column("text")]
             yield pa.record_batch({"doc_id": b.column("doc_id"), "row": b.column("row"), "data": pa.array(data, pa.binary())})
 
     def assembled(batches):
