@@ -133,3 +133,10 @@ def test_altered_copies_share_the_class_of_their_original(spark):
     assert near_duplicates.similarity(rows[0][1], rows[1][1]) >= 0.8 > near_duplicates.similarity(rows[1][1], rows[30][1])
     found = near_duplicates.classes(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r["class_id"] for r in found.collect()} == {0}
+
+
+def test_no_texts_have_no_classes(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, " ")], "doc_id long, text string")
+    assert near_duplicates.classes(docs).count() == 0
+    assert near_duplicates.classes(docs.limit(0)).count() == 0
+    assert near_duplicates.one_of_each(docs).count() == 3
