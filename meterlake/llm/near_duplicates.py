@@ -11,13 +11,20 @@ Groups of registers (bands) bring likely pairs together, pairs are verified on
 the full texts, and linked texts form a class. Equal texts are one node from the
 start. The members of a band's bucket are compared with the one that meets most
 texts in all its buckets, which in a group of altered copies is the original.
-Where a bucket still holds several classes, members are then compared with other
-leaders of other classes. So the work grows with the number of documents and not
-with the square of a group's size.
+Where a bucket still holds several classes, its members take turns as leaders, a
+fixed number at a time, until a turn finds no new link. A small bucket is through
+after one turn, with all its pairs compared. So the work grows with the number of
+documents and not with the square of a group's size.
+
+A pair's registers estimate its similarity; texts are only fetched and compared
+where the estimate leaves a link possible.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +37,10 @@ from meterlake.operators.joins import small_side
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
-# Rounds of comparing bucket members with leaders; they end early when one finds no link.
-ROUNDS = 3
+# Members of a bucket that lead it in one turn; a bucket of no more has all its pairs compared at once.
+LEADERS = 16
+# Standard deviations by which a pair's estimate may fall short of the threshold; about one weakest link in 10,000 falls shorter.
+SLACK = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _OWNER = np.uint64(0xD6E8FEB86659FD93)
@@ -81,49 +90,57 @@ def signatures(texts: list[str], registers: int = BANDS * ROWS) -> np.ndarray:
     return holder.reshape(-1, registers)
 
 
-def bands(texts: list[str | None]) -> list[np.ndarray | None]:
-    """Band keys per text; None for a text without words."""
-    out: list[np.ndarray | None] = []
-    group: list[str] = []
-    size = 0
-
-    def flush() -> None:
-        sig = signatures(group).reshape(len(group), BANDS, ROWS)
-        key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(group), BANDS))
+def blocks(sizes: list[int]) -> Iterator[slice]:
+    """Ranges of texts with these lengths, of about ``ngrams.BLOCK`` characters each."""
+    start = size = 0
+    for i, n in enumerate(sizes, 1):
+        size += n
+        if size >= ngrams.BLOCK or i == len(sizes):
+            yield slice(start, i)
+            start, size = i, 0
+
+
+def bands(texts: list[str | None]) -> tuple[list[np.ndarray | None], list[bytes | None]]:
+    """Band keys and sketch (one byte of each register) per text; None for a text without words."""
+    texts = [t or "" for t in texts]
+    keys: list[np.ndarray | None] = []
+    sketches: list[bytes | None] = []
+    for part in blocks(list(map(len, texts))):
+        flat = signatures(texts[part])
+        sig = flat.reshape(-1, BANDS, ROWS)
+        key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), sig.shape[:2])
         for k in range(ROWS):
             key = ngrams.mixed(key * _OWNER + sig[:, :, k])
-        out.extend(k.view(np.int64) if s.any() else None for k, s in zip(key, sig))
-
-    for text in texts:
-        group.append(text or "")
-        size += len(group[-1])
-        if size >= ngrams.BLOCK:
-            flush()
-            group, size = [], 0
-    if group:
-        flush()
-    return out
-
-
-def similarity(a: str, b: str) -> float:
-    """Probability Jaccard similarity of two texts' shingle distributions, exactly."""
-    h, of, times = shingles([a, b])
-    if not (of == 0).any() or not (of == 1).any():
-        return 0.0
-    names, at = np.unique(h, return_inverse=True)
+        filled = flat.any(1)
+        keys += [k.view(np.int64) if any_ else None for k, any_ in zip(key, filled)]
+        sketches += [x.tobytes() if any_ else None for x, any_ in zip(flat.astype(np.uint8), filled)]
+    return keys, sketches
+
+
+def similarities(a: list[str], b: list[str]) -> np.ndarray:
+    """Probability Jaccard similarity of the shingle distributions of each pair of texts, exactly."""
+    n = len(a)
+    h, of, times = shingles([*a, *b])
+    share = times / np.bincount(of, times, 2 * n)[of]
+    names, at = np.unique(ngrams.mixed(h ^ ((of % n).astype(np.uint64) * _OWNER)), return_inverse=True)
     p = np.zeros((2, len(names)))
-    p[of, at] = times
-    p /= p.sum(1, keepdims=True)
+    p[of // n, at] = share
+    pair = np.zeros(len(names), np.int64)
+    pair[at] = of % n
     # For a common shingle x, the sum over all y of max(pa(y)/pa(x), pb(y)/pb(x)):
     # the first term is larger where pa/pb is larger at y than at x.
     with np.errstate(divide="ignore"):
-        ratio = p[0] / p[1]
-    order = np.argsort(ratio, kind="stable")
-    pa_, pb_ = p[:, order]
-    above = pa_[::-1].cumsum()[::-1]
-    below = pb_.cumsum() - pb_
-    both = (pa_ > 0) & (pb_ > 0)
-    return float((1 / (above[both] / pa_[both] + below[both] / pb_[both])).sum())
+        order = np.lexsort((p[0] / p[1], pair))
+    pair, before = pair[order], p[:, order].cumsum(1) - p[:, order]
+    before -= before[:, np.searchsorted(pair, pair)]
+    both = (p[:, order] > 0).all(0)
+    pa_, pb_ = p[:, order][:, both]
+    return np.bincount(pair[both], 1 / ((1 - before[0, both]) / pa_ + before[1, both] / pb_), n).round(9)
+
+
+def similarity(a: str, b: str) -> float:
+    """Probability Jaccard similarity of two texts; 0 if one has no words."""
+    return float(similarities([a], [b])[0])
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -153,25 +170,47 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a, b`` of texts to verify: members of a bucket with leaders of it that are of another class.
+    """Pairs ``a, b`` of texts to compare: members of a bucket with leaders of it that are of another class.
 
-    ``members`` has ``text_key, bucket, met, root``: ``met`` counts the texts met in
-    all buckets, the root is the class so far. The first turn takes the member
-    that meets most texts, every later one draws three others.
+    ``members`` has ``text_key, bucket, n, met, root``: a bucket has ``n`` members,
+    ``met`` counts the texts met in all buckets, the root is the class so far.
+    The first turn takes the member that meets most texts, each later one the
+    next ``LEADERS`` or so, until all have led.
     """
-    drawn = lambda by: F.struct(by, "text_key", "root")
-    hashed = lambda salt: drawn(F.xxhash64(F.lit(salt), "text_key"))
-    draws = [F.min(hashed(turn)), F.max(hashed(turn)), F.min(hashed(-turn))] if turn else [F.max(drawn(F.col("met")))]
-    leaders = members.groupBy("bucket").agg(F.array(*draws).alias("leaders"), F.min("root").alias("low"), F.max("root").alias("high"))
-    leaders = leaders.where("low <> high").select("bucket", F.explode("leaders").alias("leader"))
-    pairs = members.join(leaders, "bucket").where(F.col("root") != F.col("leader.root")).select("text_key", F.col("leader.text_key").alias("leader"))
+    best = F.max(F.struct("met", "text_key", "root")).alias("best")
+    mixed = members.groupBy("bucket").agg(best, F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    if turn:
+        turns = F.ceil(F.col("n") / LEADERS)
+        leading = F.pmod(F.xxhash64("text_key", "bucket"), turns) == turn - 1
+        leaders = members.where(leading).join(mixed.select("bucket"), "bucket", "left_semi")
+        leaders = leaders.select("bucket", F.col("text_key").alias("leader"), F.col("root").alias("leader_root"))
+    else:
+        leaders = mixed.select("bucket", F.col("best.text_key").alias("leader"), F.col("best.root").alias("leader_root"))
+    pairs = members.join(leaders, "bucket").where("root <> leader_root")
     return pairs.select(F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b")).distinct()
 
 
+def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose sketches agree often enough for a similarity of ``threshold``."""
+    registers = BANDS * ROWS
+    least = registers * threshold - SLACK * (registers * threshold * (1 - threshold)) ** 0.5
+
+    @F.arrow_udf("boolean")
+    def agree(a: pa.Array, b: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint8).reshape(-1, registers) for v in (a, b))
+        return pa.array((x == y).sum(1) >= least)
+
+    first = sketches.select(F.col("text_key").alias("a"), F.col("sketch").alias("sketch_a"))
+    second = sketches.select(F.col("text_key").alias("b"), F.col("sketch").alias("sketch_b"))
+    return pairs.join(first, "a").join(second, "b").where(agree("sketch_a", "sketch_b")).select("a", "b")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     @F.arrow_udf("double")
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([similarity(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
+        x, y = a.to_pylist(), b.to_pylist()
+        found = [similarities(x[part], y[part]) for part in blocks([len(s) + len(t) for s, t in zip(x, y)])]
+        return pa.array(np.concatenate(found) if found else np.zeros(0))
 
     first = texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("text_key").alias("b"), F.col("text").alias("text_b"))
@@ -179,23 +218,23 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return full.select("a", "b", alike("text_a", "text_b").alias("similarity")).where(F.col("similarity") >= threshold)
 
 
-def _linked(members: DataFrame, texts: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def _linked(members: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Links ``a, b`` between texts that share a bucket, and the ``root`` of each linked ``node``."""
     tested = links = roots = None
-    for turn in range(ROUNDS):
+    for turn in itertools.count():
         if roots is None:
             rooted = members.withColumn("root", F.col("text_key"))
         else:
             rooted = members.join(roots, F.col("text_key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "text_key"))
         pairs = candidates(rooted, turn)
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "near_duplicates")
+        pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = stored(_likely(pairs, sketches, threshold), "near_duplicates")
         found = stored(_verified(pairs, texts, threshold).select("a", "b"), "near_duplicates")
         if turn and found.isEmpty():
-            break
+            return links, roots
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
-        roots = connected(links)
-    return links, roots
+        roots = connected(found if roots is None else found.unionByName(roots.toDF("a", "b")))
 
 
 def text_key(text: str | Column = "text") -> Column:
@@ -211,26 +250,28 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     the other texts it was found similar to. Texts without words are absent.
     """
 
-    @F.arrow_udf("array<long>")
-    def band_keys(texts: pa.Array) -> pa.Array:
-        return pa.array(bands(texts.to_pylist()), pa.list_(pa.int64()))
+    @F.arrow_udf("struct<bands: array<long>, sketch: binary>")
+    def signed(texts: pa.Array) -> pa.Array:
+        keys, sketches = bands(texts.to_pylist())
+        return pa.StructArray.from_arrays([pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], ["bands", "sketch"])
 
-    keyed = docs.where(F.length("text") > 0).select("doc_id", text_key().alias("text_key"), band_keys("text").alias("bands"))
-    keyed = stored(keyed.where("bands is not null"), "near_duplicates")
-    firsts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
+    keyed = docs.where(F.length("text") > 0).select("doc_id", text_key().alias("text_key"), signed("text").alias("signed"))
+    keyed = stored(keyed.select("doc_id", "text_key", "signed.*").where("bands is not null"), "near_duplicates")
+    firsts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
     members = firsts.select("text_key", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "near_duplicates")
     wanted = members.groupBy("text_key").agg(F.sum("n").alias("met"))
-    members = stored(members.drop("n").join(wanted, "text_key"), "near_duplicates")
-    needed = stored(firsts.join(wanted, "text_key", "left_semi").select("text_key", "first_id"), "near_duplicates")
+    members = stored(members.join(wanted, "text_key"), "near_duplicates")
+    sketches = stored(firsts.join(wanted, "text_key", "left_semi").select("text_key", "first_id", "sketch"), "near_duplicates")
+    needed = sketches.select("text_key", "first_id")
     source = docs.select(F.col("doc_id").alias("first_id"), "text")
     texts = source.join(small_side(needed), source["first_id"].eqNullSafe(needed["first_id"])).where(text_key() == F.col("text_key"))
     texts = stored(texts.select("text_key", "text").dropDuplicates(["text_key"]), "near_duplicates")
-    links, roots = _linked(members, texts, threshold)
+    links, roots = _linked(members, sketches, texts, threshold)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     joined = (
-        firsts.drop("bands")
+        firsts.drop("bands", "sketch")
         .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
         .join(degree.withColumnRenamed("node", "text_key"), "text_key", "left")
         .withColumn("root", F.coalesce("root", "text_key"))
