@@ -8,21 +8,31 @@ read in its checkpoint) and write with exactly-once sinks:
 - cleaning writes each micro-batch to its own batch folder with overwrite, so
   a batch replayed after a restart replaces its earlier attempt;
 - the daily roll-up keeps one state row per (date, fleet), a bounded state
-  however late or out of order rows arrive, and rewrites the small complete
-  result on each batch.
+  however late or out of order rows arrive, and writes the small complete
+  result as a new version on each batch; readers take the last whole one.
 
 Each job runs with ``availableNow`` by default: it processes what has arrived
 and stops, and a later run continues from the checkpoint. Pass another trigger
-to keep it running.
+to keep it running. The fleets' streams run side by side.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterlake.operators.cleaning import FAIL_COL, KEPT_STEP, clean_columns, normalize_trips, tag_failures
+from meterlake.operators.cleaning import (
+    FAIL_COL,
+    KEPT_STEP,
+    MEDIAN_COL,
+    clean_columns,
+    normalize_trips,
+    passenger_medians,
+    tag_failures,
+)
+from meterlake.plans.inputs import normalized_from
 from meterlake.plans.pipeline import Workspace, clean_trips_job, land_trips
 from meterlake.rules import DEFAULT_RULES, Rules
 from meterlake.schemas import CLEAN_TRIPS, FLEETS
@@ -49,18 +59,23 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     return r.option("pathGlobFilter", name).parquet(folder)
 
 
-def _run(writer, trigger: dict | None) -> None:
-    q = writer.trigger(**(trigger or {"availableNow": True})).start()
-    q.awaitTermination()
+def _start(writer, trigger: dict | None) -> StreamingQuery:
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _finish(queries: list[StreamingQuery]) -> None:
+    """Wait for streams that are all running already."""
+    for q in queries:
+        q.awaitTermination()
 
 
 # ---------------------------------------------------------------- landing
 
 
-def land_stream(
+def start_landing(
     spark: SparkSession, path: str, fleet: str, dest: str, checkpoint: str, trigger: dict | None = None, max_files=None
-) -> None:
-    """Append a fleet's arriving rows to ``<dest>/<fleet>/year=Y/month=M`` (month of the source file)."""
+) -> StreamingQuery:
+    """Start to append a fleet's arriving rows to ``<dest>/<fleet>/year=Y/month=M`` (month of the source file)."""
     schema = spark.read.parquet(path).schema
     s = read_stream(spark, path, schema, max_files)
     year, month = source_year_month(F.col("source_file"))
@@ -72,7 +87,12 @@ def land_stream(
         .partitionBy("year", "month")
         .outputMode("append")
     )
-    _run(w, trigger)
+    return _start(w, trigger)
+
+
+def land_stream(spark: SparkSession, path: str, fleet: str, dest: str, checkpoint: str, **options) -> None:
+    """Land a fleet's rows as ``start_landing`` does and wait for the end."""
+    _finish([start_landing(spark, path, fleet, dest, checkpoint, **options)])
 
 
 def landed_counts(spark: SparkSession, dest: str, fleets=FLEETS) -> DataFrame:
@@ -100,34 +120,46 @@ def stream_land_trips(spark: SparkSession, source_dir: str, dest: str | None = N
     dest = dest or f"{root}/landed"
     checkpoint = checkpoint or f"{root}/checkpoint"
     src = RawSource(source_dir)
-    for fleet in FLEETS:
-        land_stream(spark, src.trips_path(fleet), fleet, dest, checkpoint)
+    _finish([start_landing(spark, src.trips_path(fleet), fleet, dest, checkpoint) for fleet in FLEETS])
     return landed_counts(spark, dest)
 
 
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_batch(batch: DataFrame, fleet: str, dest: str, batch_id: int, rules: Rules = DEFAULT_RULES) -> None:
+def clean_batch(
+    batch: DataFrame, fleet: str, dest: str, batch_id: int, rules: Rules = DEFAULT_RULES, passengers: int | None = None
+) -> None:
     """Clean one micro-batch of a fleet's raw rows into its own folder, replacing an earlier attempt.
 
-    NULL passengers take the median of the batch's own rows that pass the first
-    eight rules, the streaming counterpart of the fleet-wide median.
+    NULL passengers become ``passengers``, the fleet's known median. Without one
+    they take the median of the batch's own rows that pass the first eight rules.
     """
-    tagged = tag_failures(normalize_trips(batch, fleet), rules)
+    known = None
+    if passengers is not None:
+        known = batch.sparkSession.createDataFrame([(fleet, passengers)], f"taxi_type string, {MEDIAN_COL} int")
+    tagged = tag_failures(normalize_trips(batch, fleet), rules, known)
     clean = tagged.filter(F.col(FAIL_COL) == KEPT_STEP).select(*clean_columns())
     clean.write.mode("overwrite").parquet(f"{dest.rstrip('/')}/{fleet}/batch={batch_id}")
 
 
-def clean_stream(
-    spark: SparkSession, path: str, fleet: str, dest: str, checkpoint: str, trigger: dict | None = None, max_files=None
-) -> None:
+def start_cleaning(
+    spark: SparkSession,
+    path: str,
+    fleet: str,
+    dest: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files=None,
+    passengers: int | None = None,
+) -> StreamingQuery:
+    """Start to clean a fleet's arriving rows, batch by batch (see ``clean_batch``)."""
     schema = spark.read.parquet(path).schema
     s = read_stream(spark, path, schema, max_files)
-    w = s.writeStream.foreachBatch(lambda df, bid: clean_batch(df, fleet, dest, bid)).option(
+    w = s.writeStream.foreachBatch(lambda df, bid: clean_batch(df, fleet, dest, bid, passengers=passengers)).option(
         "checkpointLocation", f"{checkpoint.rstrip('/')}/{fleet}"
     )
-    _run(w, trigger)
+    return _start(w, trigger)
 
 
 def read_stream_clean(spark: SparkSession, dest: str, fleets=FLEETS) -> DataFrame:
@@ -143,13 +175,17 @@ def read_stream_clean(spark: SparkSession, dest: str, fleets=FLEETS) -> DataFram
 
 
 def stream_clean_trips(spark: SparkSession, source_dir: str, dest: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Clean both fleets' arriving rows into per-batch folders; returns every clean row so far."""
+    """Clean both fleets' arriving rows into per-batch folders; returns every clean row so far.
+
+    Missing passenger counts take the fleet's median over all rows delivered when
+    the job starts, so the result does not depend on how rows fall into batches.
+    """
     root = new_run_dir(spark, "stream_clean_trips")
     dest = dest or f"{root}/clean"
     checkpoint = checkpoint or f"{root}/checkpoint"
     src = RawSource(source_dir)
-    for fleet in FLEETS:
-        clean_stream(spark, src.trips_path(fleet), fleet, dest, checkpoint)
+    medians = {r["taxi_type"]: r[MEDIAN_COL] for r in passenger_medians(normalized_from(spark, src)).collect()}
+    _finish([start_cleaning(spark, src.trips_path(f), f, dest, checkpoint, passengers=medians.get(f)) for f in FLEETS])
     return read_stream_clean(spark, dest)
 
 
@@ -164,15 +200,30 @@ def daily_revenue_stream(clean: DataFrame) -> DataFrame:
     )
 
 
-def _write_complete(df: DataFrame, dest: str) -> None:
+def _write_version(df: DataFrame, dest: str, batch_id: int) -> None:
     out = df.select("trip_date", "taxi_type", "trips", (F.col("_rev_c").cast("double") / F.lit(100.0)).alias("revenue"))
-    out.write.mode("overwrite").parquet(dest)
+    out.write.mode("overwrite").parquet(f"{dest.rstrip('/')}/version={batch_id}")
+
+
+def read_daily_revenue(spark: SparkSession, dest: str) -> DataFrame:
+    """The last version of the roll-up at ``dest`` that was written to its end."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{dest.rstrip('/')}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    versions = [int(f.getPath().getParent().getName().partition("=")[2]) for f in found]
+    if not versions:
+        raise FileNotFoundError(f"no complete daily revenue under {dest}")
+    return spark.read.parquet(f"{dest.rstrip('/')}/version={max(versions)}")
 
 
 def run_daily_revenue(
     spark: SparkSession, clean_paths: list[str], dest: str, checkpoint: str, trigger: dict | None = None, max_files=None
 ) -> None:
-    """Maintain the per-day, per-fleet roll-up of the clean tables at ``clean_paths`` into ``dest``."""
+    """Maintain the per-day, per-fleet roll-up of the clean tables at ``clean_paths`` into ``dest``.
+
+    Each batch adds a version (see ``read_daily_revenue``), numbered by the
+    checkpoint; so a new checkpoint needs a new ``dest``.
+    """
     streams = [read_stream(spark, p, CLEAN_TRIPS, max_files) for p in clean_paths]
     s = streams[0]
     for other in streams[1:]:
@@ -180,10 +231,10 @@ def run_daily_revenue(
     agg = daily_revenue_stream(s)
     w = (
         agg.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, bid: _write_complete(df, dest))
+        .foreachBatch(lambda df, bid: _write_version(df, dest, bid))
         .option("checkpointLocation", checkpoint)
     )
-    _run(w, trigger)
+    _finish([_start(w, trigger)])
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -194,4 +245,4 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     clean_trips_job(spark, ws)
     paths = [ws.clean_trips(f) for f in FLEETS if _is_dir(spark, ws.clean_trips(f))]
     run_daily_revenue(spark, paths, f"{root}/daily_revenue", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/daily_revenue").orderBy("trip_date", "taxi_type")
+    return read_daily_revenue(spark, f"{root}/daily_revenue").orderBy("trip_date", "taxi_type")

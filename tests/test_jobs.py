@@ -6,6 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.operators.cleaning import clean_trips, normalize_trips, passenger_medians
 from meterlake.operators.quality import cleaning_funnel
 from meterlake.operators.warehouse import assign_trip_id
 from meterlake.plans import jobs
@@ -13,7 +14,15 @@ from meterlake.plans.inputs import normalized_from
 from meterlake.plans.pipeline import MissingInputError, Workspace, build_warehouse_job
 from meterlake.sources.landing import MissingSourceError, file_inventory, land_trip_months
 from meterlake.sources.raw import RawSource, raw_trips
-from meterlake.streaming.trips import land_stream, landed_counts, run_daily_revenue
+from meterlake.streaming.trips import (
+    land_stream,
+    landed_counts,
+    read_daily_revenue,
+    read_stream_clean,
+    run_daily_revenue,
+    start_cleaning,
+    start_landing,
+)
 
 
 def test_second_landing_writes_nothing(spark, small_dir, scratch):
@@ -95,6 +104,32 @@ def test_stream_landing_survives_restart(spark, small_dir, scratch):
     assert counts.count() == 12
 
 
+def test_fleets_land_side_by_side_without_an_end(spark, small_dir, scratch):
+    src = RawSource(small_dir)
+    every = {"processingTime": "1 second"}
+    running = [start_landing(spark, src.trips_path(f), f, f"{scratch}/landed", f"{scratch}/ck", every) for f in ("yellow", "green")]
+    try:
+        assert all(q.isActive for q in running)
+        for q in running:
+            q.processAllAvailable()
+    finally:
+        for q in running:
+            q.stop()
+    landed = {r["taxi_type"]: r["n"] for r in landed_counts(spark, f"{scratch}/landed").groupBy("taxi_type").agg(F.sum("rows").alias("n")).collect()}
+    assert landed == {f: spark.read.parquet(src.trips_path(f)).count() for f in ("yellow", "green")}
+
+
+def test_cleaning_does_not_depend_on_batches(spark, small_dir, scratch):
+    raw = spark.read.parquet(f"{small_dir}/green_trips.parquet")
+    raw.repartitionByRange(4, "passenger_count").write.parquet(f"{scratch}/in")
+    median = passenger_medians(normalize_trips(raw, "green")).first()["passenger_median"]
+    start_cleaning(spark, f"{scratch}/in", "green", f"{scratch}/out", f"{scratch}/ck", max_files=1, passengers=median).awaitTermination()
+    assert len(os.listdir(f"{scratch}/out/green")) > 1
+    got, want = read_stream_clean(spark, f"{scratch}/out", ["green"]), clean_trips({"green": raw})
+    want = want.select(*got.columns)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
 def test_stream_daily_revenue_matches_batch(spark, small_dir, scratch):
     clean = jobs.clean_trips(spark, small_dir)
     paths = os.path.join(scratch, "clean")
@@ -109,7 +144,7 @@ def test_stream_daily_revenue_matches_batch(spark, small_dir, scratch):
     for f in files[half:]:
         shutil.copy(os.path.join(paths, f), inbox)
     run_daily_revenue(spark, [inbox], f"{scratch}/daily", f"{scratch}/ck")
-    got = spark.read.parquet(f"{scratch}/daily")
+    got = read_daily_revenue(spark, f"{scratch}/daily")
     want = clean.groupBy("trip_date", "taxi_type").agg(
         F.count(F.lit(1)).alias("trips"), (F.sum(F.round(F.col("total_amount") * 100).cast("long")) / 100).alias("revenue")
     )
