@@ -11,18 +11,15 @@ Groups of registers (bands) bring likely pairs together, pairs are verified on
 the full texts, and linked texts form a class. Equal texts are one node from the
 start. The members of a band's bucket are compared with the one that meets most
 texts in all its buckets, which in a group of altered copies is the original.
-Where a bucket still holds several classes, its members take turns as leaders, a
-fixed number at a time, until a turn finds no new link. A small bucket is through
-after one turn, with all its pairs compared. So the work grows with the number of
-documents and not with the square of a group's size.
-
-A pair's registers estimate its similarity; texts are only fetched and compared
-where the estimate leaves a link possible.
+Where a bucket still holds several classes, all pairs of different classes are
+compared. In a small bucket the registers estimate a pair's similarity first, and
+texts are only fetched where the estimate leaves a link possible. A large bucket
+is dealt out in groups so that every two members meet in one; a group reads each
+text once, and two texts already linked through others are not compared.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,8 +34,10 @@ from meterlake.operators.joins import small_side
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
-# Members of a bucket that lead it in one turn; a bucket of no more has all its pairs compared at once.
-LEADERS = 16
+# Largest bucket whose pairs are listed one by one.
+SMALL = 16
+# Members and characters of a part of a larger bucket; two parts meet in a group.
+PART_TEXTS, PART_CHARS = 256, 1 << 21
 # Standard deviations by which a pair's estimate may fall short of the threshold; about one weakest link in 10,000 falls shorter.
 SLACK = 4
 
@@ -119,9 +118,12 @@ def bands(texts: list[str | None]) -> tuple[list[np.ndarray | None], list[bytes
 
 def similarities(a: list[str], b: list[str]) -> np.ndarray:
     """Probability Jaccard similarity of the shingle distributions of each pair of texts, exactly."""
-    n = len(a)
     h, of, times = shingles([*a, *b])
-    share = times / np.bincount(of, times, 2 * n)[of]
+    return _compared(h, of, times / np.bincount(of, times, 2 * len(a))[of], len(a))
+
+
+def _compared(h: np.ndarray, of: np.ndarray, share: np.ndarray, n: int) -> np.ndarray:
+    """``similarities`` of ``n`` pairs by their shingles: pair ``i`` is made of texts ``i`` and ``n + i``."""
     names, at = np.unique(ngrams.mixed(h ^ ((of % n).astype(np.uint64) * _OWNER)), return_inverse=True)
     p = np.zeros((2, len(names)))
     p[of // n, at] = share
@@ -169,27 +171,102 @@ def connected(edges: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a, b`` of texts to compare: members of a bucket with leaders of it that are of another class.
+def joining(texts: list[str], classes: np.ndarray, parts: np.ndarray, earlier: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links (pairs of positions) that connect all texts which pairs of ``threshold`` or more connect.
 
-    ``members`` has ``text_key, bucket, n, met, root``: a bucket has ``n`` members,
-    ``met`` counts the texts met in all buckets, the root is the class so far.
-    The first turn takes the member that meets most texts, each later one the
-    next ``LEADERS`` or so, until all have led.
+    Texts of the same class count as connected. Those of one part are compared
+    with each other; if there are two parts, only those of the first with those of
+    the second. Pairs that agree in a column of ``earlier`` are left out.
     """
+    n, classes = len(texts), classes.copy()
+    read = [(part.start, shingles(texts[part])) for part in blocks(list(map(len, texts)))]
+    h, of, times = (np.concatenate(x) for x in zip(*[(h, of + start, times) for start, (h, of, times) in read]))
+    order = np.argsort(of, kind="stable")
+    h, of, times = h[order], of[order], times[order]
+    share = times / np.bincount(of, times, n)[of]
+    names, ids = np.unique(h, return_inverse=True)
+    start = np.searchsorted(of, np.arange(n + 1))
+    own = np.zeros(len(names))
+    place = parts if parts.min() < parts.max() else np.arange(n)
+
+    def rows(of_texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the shingles of these texts are, and whose they are."""
+        size = start[of_texts + 1] - start[of_texts]
+        whose = np.repeat(np.arange(len(of_texts)), size)
+        return np.arange(len(whose)) + (start[of_texts] - np.cumsum(size) + size)[whose], whose
+
+    links = []
+    for i in range(n):
+        others = np.flatnonzero((place > place[i]) & (classes != classes[i]))
+        others = others[~(earlier[others] == earlier[i]).any(1)]
+        if not len(others):
+            continue
+        mine = slice(start[i], start[i + 1])
+        at, whose = rows(others)
+        own[ids[mine]] = share[mine]
+        a, b = own[ids[at]], share[at]
+        own[ids[mine]] = 0
+        # No pair is more similar than its common share, nor than the larger
+        # shares of its common shingles divided by those of all shingles.
+        common = np.bincount(whose, np.minimum(a, b), len(others))
+        larger = np.bincount(whose, np.where(a > 0, np.maximum(a, b), 0), len(others))
+        bound = np.minimum(common, larger / (2 - common))
+        others = others[np.argsort(-bound, kind="stable")][: int((bound >= threshold - 1e-9).sum())]
+        # One link to a class is enough, so its likeliest member comes first.
+        for one_each in (True, False):
+            chosen = np.unique(classes[others], return_index=True)[1] if one_each else np.arange(len(others))
+            tried = others[chosen]
+            if len(tried):
+                (at, whose), (at_i, whose_i) = rows(tried), rows(np.full(len(tried), i))
+                both = np.concatenate([at_i, at])
+                alike = _compared(h[both], np.concatenate([whose_i, whose + len(tried)]), share[both], len(tried)) >= threshold
+                for j in tried[alike]:
+                    if classes[j] != classes[i]:
+                        links.append((i, int(j)))
+                        classes[classes == classes[j]] = classes[i]
+            others = np.delete(others, chosen)
+            others = others[classes[others] != classes[i]]
+    return links
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Buckets with texts of several classes, and the member of each that meets most texts."""
     best = F.max(F.struct("met", "text_key", "root")).alias("best")
-    mixed = members.groupBy("bucket").agg(best, F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    if turn:
-        turns = F.ceil(F.col("n") / LEADERS)
-        leading = F.pmod(F.xxhash64("text_key", "bucket"), turns) == turn - 1
-        leaders = members.where(leading).join(mixed.select("bucket"), "bucket", "left_semi")
-        leaders = leaders.select("bucket", F.col("text_key").alias("leader"), F.col("root").alias("leader_root"))
-    else:
-        leaders = mixed.select("bucket", F.col("best.text_key").alias("leader"), F.col("best.root").alias("leader_root"))
+    return members.groupBy("bucket").agg(best, F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+
+
+def _pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of members and leaders (``bucket, leader, leader_root``) of a bucket that are of different classes."""
     pairs = members.join(leaders, "bucket").where("root <> leader_root")
     return pairs.select(F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b")).distinct()
 
 
+def _joined(members: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` that connect what is similar in each of these buckets.
+
+    Every two members of different classes are compared in the first bucket they
+    share: both are in one part of it, or their two parts meet in a group.
+    """
+
+    def link(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        keys = group.column("text_key").to_pylist()
+        classes = group.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+        earlier = np.array(group.column("earlier").to_pylist(), np.int64).reshape(len(keys), -1)
+        found = joining(group.column("text").to_pylist(), classes, group.column("part").to_numpy(), earlier, threshold)
+        a, b = ([pick(keys[i], keys[j]) for i, j in found] for pick in (min, max))
+        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+    parts = F.least("n", F.ceil(F.greatest(F.col("n") / PART_TEXTS, F.col("chars") / PART_CHARS))).cast("int")
+    dealt = members.join(_mixed(members).select("bucket"), "bucket", "left_semi").withColumn("parts", parts)
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("text_key"), "parts").cast("int"))
+    dealt = dealt.join(sketches.select("text_key", "bands"), "text_key").join(texts, "text_key")
+    earlier = F.slice("bands", F.lit(1), F.array_position("bands", F.col("bucket")).cast("int") - 1).alias("earlier")
+    dealt = dealt.select("bucket", "text_key", "root", "text", "part", earlier, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    dealt = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(link, "a binary, b binary")
+
+
 def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose sketches agree often enough for a similarity of ``threshold``."""
     registers = BANDS * ROWS
@@ -219,22 +296,27 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
 
 
 def _linked(members: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Links ``a, b`` between texts that share a bucket, and the ``root`` of each linked ``node``."""
-    tested = links = roots = None
-    for turn in itertools.count():
-        if roots is None:
-            rooted = members.withColumn("root", F.col("text_key"))
-        else:
-            rooted = members.join(roots, F.col("text_key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "text_key"))
-        pairs = candidates(rooted, turn)
-        pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(_likely(pairs, sketches, threshold), "near_duplicates")
-        found = stored(_verified(pairs, texts, threshold).select("a", "b"), "near_duplicates")
-        if turn and found.isEmpty():
-            return links, roots
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        roots = connected(found if roots is None else found.unionByName(roots.toDF("a", "b")))
+    """Links ``a, b`` between texts that share a bucket, and the ``root`` of each linked ``node``.
+
+    ``members`` has ``text_key, bucket, n, chars, met``: a bucket has ``n`` members
+    with ``chars`` characters, ``met`` counts the texts met in all buckets.
+    """
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        likely = stored(_likely(pairs, sketches, threshold), "near_duplicates")
+        return stored(_verified(likely, texts, threshold).select("a", "b"), "near_duplicates")
+
+    alone = members.withColumn("root", F.col("text_key"))
+    best = _mixed(alone).select("bucket", F.col("best.text_key").alias("leader"), F.col("best.root").alias("leader_root"))
+    first = verified(_pairs(alone, best))
+    roots = connected(first)
+    rooted = members.join(roots, F.col("text_key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "text_key")).drop("node")
+    rooted = stored(rooted, "near_duplicates")
+    small = rooted.where(F.col("n") <= SMALL)
+    every = small.select("bucket", F.col("text_key").alias("leader"), F.col("root").alias("leader_root"))
+    large = _joined(rooted.where(F.col("n") > SMALL), sketches, texts, threshold)
+    more = stored(verified(_pairs(small, every)).unionByName(large).distinct(), "near_duplicates")
+    return first.unionByName(more), connected(more.unionByName(roots.toDF("a", "b")))
 
 
 def text_key(text: str | Column = "text") -> Column:
@@ -255,15 +337,15 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         keys, sketches = bands(texts.to_pylist())
         return pa.StructArray.from_arrays([pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], ["bands", "sketch"])
 
-    keyed = docs.where(F.length("text") > 0).select("doc_id", text_key().alias("text_key"), signed("text").alias("signed"))
-    keyed = stored(keyed.select("doc_id", "text_key", "signed.*").where("bands is not null"), "near_duplicates")
-    firsts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
-    members = firsts.select("text_key", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared, "bucket"), "near_duplicates")
+    keyed = docs.where(F.length("text") > 0).select("doc_id", text_key().alias("text_key"), F.length("text").alias("size"), signed("text").alias("signed"))
+    keyed = stored(keyed.select("doc_id", "text_key", "size", "signed.*").where("bands is not null"), "near_duplicates")
+    firsts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), *[F.any_value(c).alias(c) for c in ("size", "bands", "sketch")])
+    members = firsts.select("text_key", "size", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("chars")).where("n > 1")
+    members = stored(members.drop("size").join(shared, "bucket"), "near_duplicates")
     wanted = members.groupBy("text_key").agg(F.sum("n").alias("met"))
     members = stored(members.join(wanted, "text_key"), "near_duplicates")
-    sketches = stored(firsts.join(wanted, "text_key", "left_semi").select("text_key", "first_id", "sketch"), "near_duplicates")
+    sketches = stored(firsts.join(wanted, "text_key", "left_semi").select("text_key", "first_id", "sketch", "bands"), "near_duplicates")
     needed = sketches.select("text_key", "first_id")
     source = docs.select(F.col("doc_id").alias("first_id"), "text")
     texts = source.join(small_side(needed), source["first_id"].eqNullSafe(needed["first_id"])).where(text_key() == F.col("text_key"))
@@ -271,7 +353,7 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     links, roots = _linked(members, sketches, texts, threshold)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     joined = (
-        firsts.drop("bands", "sketch")
+        firsts.drop("size", "bands", "sketch")
         .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
         .join(degree.withColumnRenamed("node", "text_key"), "text_key", "left")
         .withColumn("root", F.coalesce("root", "text_key"))

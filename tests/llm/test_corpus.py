@@ -135,6 +135,43 @@ def test_altered_copies_share_the_class_of_their_original(spark):
     assert {r["class_id"] for r in found.collect()} == {0}
 
 
+def test_a_lone_link_in_a_large_group_is_found(spark):
+    # Made up for the test: altered copies without their original. Only the last two are similar enough.
+    words = [f"word{i}" for i in range(600)]
+
+    def altered(text, times, name, rng):
+        text = list(text)
+        for at in rng.choice(np.arange(5, 595, 5), times, replace=False):
+            text[at] = f"other{name}x{at}"
+        return text
+
+    rng, own = np.random.default_rng(5), np.random.default_rng(108)
+    texts = [altered(words, 10, k, rng) for k in range(1000)]
+    texts.append(altered(words, 10, "a", own))
+    texts.append(altered(texts[-1], 12, "b", own))
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    assert near_duplicates.similarity(rows[-2][1], rows[-1][1]) >= 0.8
+    found = near_duplicates.classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["first_id"] for r in found if r["class_id"] == 1000} == {1000, 1001}
+
+
+def test_links_connect_what_all_pairs_connect():
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{i if rng.random() > 0.02 else rng.integers(1000, 9999)}" for i in range(60 + k % 7)) for k in range(80)]
+    pairs = list(itertools.combinations(range(80), 2))
+    alike = near_duplicates.similarities([texts[a] for a, _ in pairs], [texts[b] for _, b in pairs]) >= 0.8
+
+    def groups(links):
+        of = list(range(80))
+        for a, b in links:
+            of = [of[a] if x == of[b] else x for x in of]
+        return {frozenset(i for i in range(80) if of[i] == x) for x in of}
+
+    want = groups([p for p, yes in zip(pairs, alike) if yes])
+    found = near_duplicates.joining(texts, np.arange(80), np.zeros(80), np.zeros((80, 0)), 0.8)
+    assert 1 < len(want) < 80 and groups(found) == want and len(found) == 80 - len(want)
+
+
 def test_no_texts_have_no_classes(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, " ")], "doc_id long, text string")
     assert near_duplicates.classes(docs).count() == 0
