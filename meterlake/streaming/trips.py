@@ -33,7 +33,7 @@ from meterlake.operators.cleaning import (
     tag_failures,
 )
 from meterlake.plans.inputs import normalized_from
-from meterlake.plans.pipeline import Workspace, clean_trips_job, land_trips
+from meterlake.plans.pipeline import Workspace, clean_trips_job, land_delivered
 from meterlake.rules import DEFAULT_RULES, Rules
 from meterlake.schemas import CLEAN_TRIPS, FLEETS
 from meterlake.session import new_run_dir
@@ -238,10 +238,10 @@ def run_daily_revenue(
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean the trips in batch, then roll the clean tables up per day and fleet as a stream."""
+    """Clean the trips of every delivered month in batch, then roll the clean tables up per day and fleet as a stream."""
     root = new_run_dir(spark, "stream_daily_revenue")
     ws = Workspace(f"{root}/workspace")
-    land_trips(spark, raw_trips(spark, RawSource(source_dir), FLEETS, with_source=True), ws)
+    land_delivered(spark, raw_trips(spark, RawSource(source_dir), FLEETS, with_source=True), ws)
     clean_trips_job(spark, ws)
     paths = [ws.clean_trips(f) for f in FLEETS if _is_dir(spark, ws.clean_trips(f))]
     run_daily_revenue(spark, paths, f"{root}/daily_revenue", f"{root}/checkpoint")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.sampling import sample_n
 from meterlake.plans import jobs
 from meterlake.sources.landing import MissingSourceError
+from meterlake.streaming import trips as streams
 
 INPUTS = ("yellow_trips", "green_trips", "taxi_zones", "zone_vertices", "weather_payloads", "holiday_payloads")
 
@@ -38,6 +39,14 @@ def test_rows_of_every_delivered_month_are_cleaned(spark, folder):
     assert clean == funnel
 
 
+def test_daily_stream_has_the_rows_of_every_delivered_month(spark, folder):
+    late = F.when(F.dayofmonth("tpep_pickup_datetime") == 31, "yellow_tripdata_2026-01.parquet").otherwise(F.col("source_file"))
+    replace(spark, folder, "yellow_trips", lambda df: df.withColumn("source_file", late))
+    daily = streams.stream_daily_revenue(spark, str(folder)).groupBy("trip_date").agg(F.sum("trips").alias("total_trips"))
+    view = jobs.agg_revenue_daily(spark, str(folder)).select("trip_date", "total_trips").where("total_trips > 0")
+    assert sorted(daily.collect()) == sorted(view.collect())
+
+
 def test_a_file_that_names_no_month_is_an_error(spark, folder):
     replace(spark, folder, "green_trips", lambda df: df.withColumn("source_file", F.lit("trips.parquet")))
     with pytest.raises(MissingSourceError):
