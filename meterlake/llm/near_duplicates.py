@@ -325,10 +325,11 @@ def text_key(text: str | Column = "text") -> Column:
 
 
 def classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """Classes of near-duplicate texts: ``text_key, class_id, first_id, n_links``.
+    """Classes of near-duplicate texts: ``text_key, root, class_id, first_id, n_links``.
 
-    One row per distinct text. ``class_id`` is the smallest ``doc_id`` of the
-    class and ``first_id`` the smallest with this very text; ``n_links`` counts
+    One row per distinct text. ``root``, one of its text keys, identifies a class.
+    ``class_id`` is the smallest ``doc_id`` of the class, which other classes share
+    where ids are missing or repeated, and ``first_id`` the smallest with this very text; ``n_links`` counts
     the other texts it was found similar to. Texts without words are absent.
     """
 
@@ -360,7 +361,7 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     )
     smallest = joined.where("n_links is not null").groupBy("root").agg(F.min("first_id").alias("class_id"))
     joined = joined.join(smallest, "root", "left").withColumn("class_id", F.coalesce("class_id", "first_id"))
-    return joined.select("text_key", "class_id", "first_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return joined.select("text_key", "root", "class_id", "first_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
@@ -370,13 +371,14 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     another in id and text stay once.
     """
     found = classes(docs.select("doc_id", "text"))
-    winner = found.where(F.col("first_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_key").alias("_winner"))
-    winner = winner.withColumnRenamed("class_id", "_class")
-    found = found.select(F.col("text_key").alias("_key"), F.col("class_id").alias("_id"))
-    found = stored(found.join(winner, F.col("_id").eqNullSafe(F.col("_class"))).select("_key", "_id", "_winner"), "near_duplicates")
+    first = F.min(F.struct(F.isnull("first_id").alias("no_id"), "first_id", "text_key")).alias("_first")
+    winner = found.groupBy("root").agg(first).select(F.col("root").alias("_root"), "_first")
+    found = found.join(winner, F.col("root") == F.col("_root"))
+    found = found.select(F.col("text_key").alias("_key"), F.col("first_id").alias("_id"), (F.col("text_key") == F.col("_first.text_key")).alias("_wins"))
+    found = stored(found, "near_duplicates")
     keyed = docs.withColumn("_text_key", text_key())
     joined = keyed.join(found, F.col("_text_key") == F.col("_key"), "left")
-    stays = F.col("_key").isNull() | ((F.col("_key") == F.col("_winner")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    stays = F.col("_key").isNull() | (F.col("_wins") & F.col("doc_id").eqNullSafe(F.col("_id")))
     kept = joined.where(stays).withColumn("_text_key", F.coalesce("_text_key", F.encode(F.concat(F.lit("id "), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))  , "utf-8")))
     return kept.dropDuplicates(["_text_key", "doc_id"]).select(*docs.columns)
 

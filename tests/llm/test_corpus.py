@@ -54,6 +54,12 @@ def test_one_document_of_each_class_stays(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [2, 4, 5, 6, 7]
 
 
+def test_unrelated_texts_without_an_id_or_with_the_same_stay(spark):
+    rows = [(None, "one text"), (None, "another text"), (None, "a third"), (5, "red"), (5, "blue"), (6, "blue")]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r["text"] for r in kept.collect()) == sorted({text for _, text in rows})
+
+
 def test_probability_jaccard_of_plain_sets_is_jaccard():
     a, b = " ".join(map(str, range(104))), " ".join(map(str, range(20, 124)))
     assert near_duplicates.similarity(a, b) == pytest.approx(80 / 120)
