@@ -29,6 +29,8 @@ BLOCKS = frozenset(
 )
 # Elements whose content is never text of the page.
 SILENT = frozenset("script style noscript template head title svg math iframe object select textarea button audio video canvas".split())
+# Elements that leave an open head open; any other begins the body.
+HEAD = frozenset("head title base link meta style script noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An open element of the second kind ends where one of the first begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -69,15 +71,17 @@ class _Blocks(HTMLParser):
             self.blocks.append(("/".join(style for _, style in self.open), text))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.silent and self.silent[-1] == "head" and tag not in HEAD:
+            self.silent.clear()
         if self.silent:
-            if tag == self.silent[-1]:
+            # A title or script within the head ends before the head does.
+            if tag == self.silent[-1] or (self.silent[-1] == "head" and tag in SILENT):
                 self.silent.append(tag)
         elif tag in SILENT:
             self.silent.append(tag)
         elif tag == "br":
             self.text.append(" ")
         elif tag == "body":
-            # A page whose head was never closed still has its text here.
             self.flush()
         elif tag in BLOCKS:
             self.flush()
@@ -104,6 +108,8 @@ class _Blocks(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.silent and self.silent[-1] == "head" and data.strip():
+            self.silent.clear()
         if not self.silent:
             self.text.append(data)
 

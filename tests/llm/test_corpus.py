@@ -99,6 +99,12 @@ def test_page_text_drops_what_repeats_or_is_marked(spark):
     assert text[7] == "Title 7\n\nOne & two 7 three\n\nNext" and text[90] == "" and text[91] == "a\n\nb"
 
 
+@pytest.mark.parametrize("begin", ["<body><p>", "<p>", "<body>", ""])
+def test_a_head_without_an_end_tag_ends_where_the_body_begins(begin):
+    page = f"<html><head><meta charset=utf-8><title>No</title><style>p {{}}</style><script>x</script>\n{begin}All of it<p>and more"
+    assert [text for _, text in page_text.blocks(page)] == ["All of it", "and more"]
+
+
 def test_search_finds_the_nearest(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(900, 24)).astype(np.float32)
