@@ -45,13 +45,17 @@ ASIDE_WORDS = frozenset(
 MAIN = frozenset("article main".split())
 
 # Weights of content variety for nodes that look like the main text, like anything
-# else and like an aside; nodes below the threshold are cut.
-WEIGHTS = {"main": 3.0, "": 1.0, "aside": 0.3}
+# else, like an aside by a name only and by an element; nodes below the threshold are cut.
+WEIGHTS = {"main": 3.0, "": 1.0, "named": 0.3, "aside": 0.3}
+# Blocks of at least so many characters on average are text whatever their name
+# says, so only their variety counts.
+LONG = 200
 THRESHOLD = 0.5
 # With fewer blocks than this, variety says nothing and the role decides.
 FEWEST = 20
 
 _WORDS = re.compile(r"[a-z]+")
+_NO_NAME = re.compile(r"[^a-z_-]+")
 
 
 class _Blocks(HTMLParser):
@@ -88,8 +92,8 @@ class _Blocks(HTMLParser):
             if self.open and (self.open[-1][0] == "p" or self.open[-1][0] in ENDS.get(tag, ())):
                 self.open.pop()
             if tag not in VOID:
-                names = sorted({w for k, v in attrs if k in ("class", "id", "role") for w in _WORDS.findall((v or "").lower())})
-                self.open.append((tag, ".".join([tag, *names])))
+                names = {_NO_NAME.sub("", w).strip("_-") for k, v in attrs if k in ("class", "id", "role") for w in (v or "").lower().split()}
+                self.open.append((tag, ".".join([tag, *sorted(names - {""})])))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -124,18 +128,21 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
 
 
 def role(path: str) -> str:
-    """``aside``, ``main`` or neither, by the elements and classes along a path.
+    """``aside``, ``named``, ``main`` or neither, by the elements and names along a path.
 
-    A header within the main text holds its title, so there it is no aside.
+    A header within the main text holds its title, so there it is no aside. A name
+    speaks for an aside (``named``) if all its words do, but not on what encloses
+    the main text.
     """
-    kind = ""
-    for style in path.split("/"):
-        tag, *names = style.split(".")
-        if tag in ASIDE or ASIDE_WORDS.intersection(names) or (tag == "header" and kind != "main"):
-            return "aside"
-        if tag in MAIN:
-            kind = "main"
-    return kind
+    styles = [style.split(".") for style in path.split("/")]
+    main = next((i for i, (tag, *_) in enumerate(styles) if tag in MAIN), len(styles))
+    if any(tag in ASIDE or (tag == "header" and i < main) for i, (tag, *_) in enumerate(styles)):
+        return "aside"
+    inner = styles[main:] or styles
+    words = ASIDE_WORDS - {"header"} if main < len(styles) else ASIDE_WORDS
+    if any(words.issuperset(_WORDS.findall(name)) for _, *names in inner for name in names):
+        return "named"
+    return "main" if main < len(styles) else ""
 
 
 def host(url: str | Column = "url") -> Column:
@@ -144,7 +151,7 @@ def host(url: str | Column = "url") -> Column:
 
 
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """``host, path, n, variety``: blocks per style node and how much their texts vary.
+    """``host, path, n, length, variety``: blocks per style node, their mean length and how much their texts vary.
 
     Variety is the entropy of a node's distinct texts divided by its largest
     possible value, 1 where every text differs. Equal pages of a host count once.
@@ -154,31 +161,36 @@ def style_nodes(pages: DataFrame) -> DataFrame:
         for b in batches:
             found: Counter = Counter()
             for name, html in zip(b.column("host").to_pylist(), b.column("html")):
-                found.update((name, path, zlib.crc32(text.encode("utf-8", "surrogatepass"))) for path, text in blocks(html.as_py()))
-            hosts, paths, texts = zip(*found) if found else ((), (), ())
+                found.update((name, path, zlib.crc32(text.encode("utf-8", "surrogatepass")), len(text)) for path, text in blocks(html.as_py()))
+            hosts, paths, texts, sizes = zip(*found) if found else ((), (), (), ())
             yield pa.record_batch(
-                [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(texts, pa.int64()), pa.array(list(found.values()), pa.int64())],
-                ["host", "path", "content", "n"],
+                [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(texts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(list(found.values()), pa.int64())],
+                ["host", "path", "content", "size", "n"],
             )
 
     once = pages.select(host().alias("host"), "page_id", "url", F.md5("html").alias("key")).groupBy("host", "key").agg(F.min(F.struct("page_id", "url")).alias("first"))
     once = once.select(F.col("first.page_id").alias("_page"), F.col("first.url").alias("_url"))
     chosen = pages.join(once, F.col("page_id").eqNullSafe(F.col("_page")) & F.col("url").eqNullSafe(F.col("_url")), "left_semi")
-    found = chosen.select(host().alias("host"), "html").mapInArrow(count, "host string, path string, content long, n long")
-    texts = found.groupBy("host", "path", "content").agg(F.sum("n").alias("n"))
-    nodes = texts.groupBy("host", "path").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
-    return nodes.select("host", "path", "n", F.when(F.col("n") > 1, 1 - F.col("repeats") / (F.col("n") * F.log("n"))).otherwise(1.0).alias("variety"))
+    found = chosen.select(host().alias("host"), "html").mapInArrow(count, "host string, path string, content long, size long, n long")
+    texts = found.groupBy("host", "path", "content", "size").agg(F.sum("n").alias("n"))
+    nodes = texts.groupBy("host", "path").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("size")).alias("chars"), F.sum(F.col("n") * F.log("n")).alias("repeats")
+    )
+    variety = F.when(F.col("n") > 1, 1 - F.col("repeats") / (F.col("n") * F.log("n"))).otherwise(1.0)
+    return nodes.select("host", "path", "n", (F.col("chars") / F.col("n")).alias("length"), variety.alias("variety"))
 
 
 def unimportant(nodes: DataFrame) -> DataFrame:
     """``host, cut``: the style paths to remove from each host's pages."""
 
     @F.arrow_udf("double")
-    def weight(paths: pa.Array) -> pa.Array:
-        return pa.array([WEIGHTS[role(p)] for p in paths.to_pylist()], pa.float64())
+    def weight(paths: pa.Array, long: pa.Array) -> pa.Array:
+        roles = [(role(p), text) for p, text in zip(paths.to_pylist(), long.to_pylist())]
+        return pa.array([WEIGHTS["" if text and r == "named" else r] for r, text in roles], pa.float64())
 
     variety = F.when(F.col("n") >= FEWEST, F.col("variety")).otherwise(1.0)
-    low = nodes.where(weight("path") * variety < THRESHOLD)
+    long = (F.col("n") >= FEWEST) & (F.col("length") >= LONG)
+    low = nodes.where(weight("path", long) * variety < THRESHOLD)
     return low.groupBy("host").agg(F.collect_set("path").alias("cut"))
 
 

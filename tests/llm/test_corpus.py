@@ -105,6 +105,17 @@ def test_a_head_without_an_end_tag_ends_where_the_body_begins(begin):
     assert [text for _, text in page_text.blocks(page)] == ["All of it", "and more"]
 
 
+def test_names_alone_do_not_cut_the_main_text(spark):
+    # Made up for the test.
+    page = lambda i: (
+        f"<div class='content with-sidebar'><p>One {i}</p></div><div id='search-results'><p>Two {i}</p></div><div class='sidebar'><article>"
+        f"<div class='article-header'><h1>Three {i}</h1></div><div class='header'>By {i}</div></article></div><div class='widget'><p>{f'Four {i} ' * 40}</p></div><div class='ad-banner'>Buy {i}</div>"
+    )
+    pages = spark.createDataFrame([(i, "http://h/", page(i), "") for i in range(30)], PAGES)
+    text = {r["page_id"]: r["text"] for r in page_text.extract(pages).collect()}
+    assert text[7].split("\n\n") == ["One 7", "Two 7", "Three 7", "By 7", ("Four 7 " * 40).strip()]
+
+
 def test_search_finds_the_nearest(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(900, 24)).astype(np.float32)
