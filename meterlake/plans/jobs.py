@@ -23,7 +23,7 @@ from meterlake.operators.warehouse import clean_weather as _clean_weather
 from meterlake.operators.warehouse import dim_location as _dim_location
 from meterlake.operators.warehouse import dim_weather as _dim_weather
 from meterlake.plans import features as _features
-from meterlake.plans import reports, views
+from meterlake.plans import releases, reports, views
 from meterlake.plans.catalog import register_views, warn_empty
 from meterlake.plans.inputs import normalized_from, raw_weather
 from meterlake.plans.pipeline import (
@@ -61,6 +61,7 @@ from meterlake.rules import DEFAULT_RULES
 from meterlake.schemas import FLEETS, NORMALIZED_TRIPS
 from meterlake.session import new_run_dir
 from meterlake.sources.files import write_table
+from meterlake.sources.landing import delivered_months
 from meterlake.sources.landing import file_inventory as _file_inventory
 from meterlake.sources.raw import RawSource, raw_trips
 
@@ -252,6 +253,25 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, destination: str | N
     return spark.createDataFrame(rows, out.schema)
 
 
+def extend_warehouse(spark: SparkSession, source_dir: str, months=None, destination: str | None = None) -> DataFrame:
+    """Add newly delivered file months to a published warehouse; rows before and after per fleet and pickup month.
+
+    ``months`` holds (year, month) pairs named by the monthly files, by default
+    the latest. ``destination`` is the folder of the releases; where it has none,
+    the other delivered months are published first. Without it a new folder is
+    used. ``releases.open_warehouse`` reads the result.
+    """
+    root, src = destination or _workspace(spark, "extend_warehouse").root, RawSource(source_dir)
+    raw = raw_trips(spark, src, FLEETS, with_source=True)
+    delivered = sorted({month for months in delivered_months(raw).values() for month in months})
+    wanted = [tuple(m) for m in months] if months else delivered[-1:]
+    others = [src.table(spark, name) for name in ("taxi_zones", "weather_payloads", "holiday_payloads")]
+    earlier = [m for m in delivered if m not in wanted]
+    if earlier and not releases.current_release(spark, root)["number"]:
+        releases.extend(spark, root, raw, earlier, *others)
+    return releases.extend(spark, root, raw, wanted, *others)
+
+
 def build_zone_coords(spark: SparkSession, source_dir: str) -> DataFrame:
     """Zone centroids from the vertex table, published as a CSV and read back."""
     ws = _workspace(spark, "build_zone_coords")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.schemas import ZONE_COORDS, ZONE_LOOKUP
@@ -36,3 +38,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder``; none if it doesn't exist."""
+    fs, p = _file_system(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all; an existing file is an error."""
+    fs, target = _file_system(spark, path)
+    _, draft = _file_system(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(f"{path} was published by another job")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return spark.read.text(path, wholetext=True).first()[0]
