@@ -231,3 +231,11 @@ class Warehouse:
     @property
     def fact(self) -> DataFrame:
         return self.fact_trips
+
+
+def latest_weather(clean: DataFrame, payloads: DataFrame) -> DataFrame:
+    """One clean weather row per date: that of the payload fetched last, of equal ones that with the highest id."""
+    fetched = payloads.select(F.col("payload_id").cast("long").alias("payload_id"), "fetched_at")
+    newest = Window.partitionBy("date").orderBy(F.desc("fetched_at"), F.desc("payload_id"))
+    ranked = clean.join(small_side(fetched), "payload_id").withColumn("_rank", F.row_number().over(newest))
+    return ranked.where("_rank = 1").drop("_rank", "fetched_at")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from meterlake.functions import day_of_week_sunday0
 from meterlake.operators.sampling import sample_n
 from meterlake.operators.joins import small_side
 from meterlake.operators.warehouse import Warehouse
@@ -110,3 +111,41 @@ def fare_candidates(wh: Warehouse, fleets=None, years=None, max_minutes: int = 1
 def fare_features(wh: Warehouse, fleets=None, years=None, n: int = 100_000, seed: int = 42) -> DataFrame:
     """A uniform sample of ``min(n, qualifying)`` ordinary trips with seven features and the price."""
     return sample_n(fare_candidates(wh, fleets, years), n, seed, copy="_copy")
+
+
+def coming_days(weather: DataFrame, holidays: DataFrame, after: Column) -> DataFrame:
+    """The ten daily features of every weather date later than ``after``, taken from the date and its weather.
+
+    ``weather`` has one row per date. Such a day has no trips, so its calendar
+    attributes come from the date itself.
+    """
+    off = holidays.select(F.col("date").alias("_off")).distinct()
+    days = weather.where(F.col("date") > after).join(small_side(off), F.col("date") == F.col("_off"), "left")
+    weekday = day_of_week_sunday0(F.col("date"))
+    ms, mc = cyclical(F.month("date"), 12)
+    ds, dc = cyclical(weekday, 7)
+    return days.select(
+        "date",
+        ms.alias("month_sin"),
+        mc.alias("month_cos"),
+        ds.alias("day_of_week_sin"),
+        dc.alias("day_of_week_cos"),
+        weekday.isin(0, 6).cast("int").alias("is_weekend"),
+        F.col("_off").isNotNull().cast("int").alias("is_holiday"),
+        "temp_mean_c",
+        F.col("precipitation_mm").alias("precipitation"),
+        "is_rainy",
+        "is_snowy",
+    )
+
+
+def trip_price_features(wh: Warehouse, weather: DataFrame) -> DataFrame:
+    """Every trip of the fact with the seven price features; on dates without weather these are 0.
+
+    ``weather`` has one row per date, so trips are neither lost nor repeated.
+    """
+    wx = small_side(weather.select(F.col("date").alias("_w"), "temp_mean_c", "is_rainy", "is_snowy"))
+    cal = small_side(wh.dim_time.select(F.col("date").alias("_d"), F.col("is_holiday").cast("int"), F.col("is_weekend").cast("int")))
+    trips = wh.fact_trips.join(cal, F.col("trip_date") == F.col("_d"), "left").join(wx, F.col("trip_date") == F.col("_w"), "left")
+    keep = ["trip_id", "taxi_type", "trip_date", "PULocationID", "DOLocationID", "trip_distance", "duration_minutes", "total_amount"]
+    return trips.select(*keep, "temp_mean_c", "is_rainy", "is_snowy", "is_holiday", "is_weekend").fillna(0, subset=FARE_FEATURES)

@@ -10,20 +10,24 @@ they published, read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators import quality
 from meterlake.operators.geo import zone_centroids
+from meterlake.operators.joins import small_side
 from meterlake.operators.joins import star_trips as _star
 from meterlake.operators.warehouse import Warehouse
 from meterlake.operators.warehouse import clean_weather as _clean_weather
 from meterlake.operators.warehouse import dim_location as _dim_location
 from meterlake.operators.warehouse import dim_weather as _dim_weather
+from meterlake.operators.warehouse import latest_weather
 from meterlake.plans import features as _features
-from meterlake.plans import releases, reports, views
+from meterlake.plans import demand, releases, reports, views
 from meterlake.plans.catalog import register_views, warn_empty
 from meterlake.plans.inputs import normalized_from, raw_weather
 from meterlake.plans.pipeline import (
@@ -44,12 +48,17 @@ from meterlake.plans.features import DAILY_FEATURES, DAILY_LABEL, FARE_FEATURES,
 from meterlake.plans.models import (
     CANDIDATES,
     Task,
+    EmptySideError,
     TrainResult,
+    checked,
+    compared,
+    fit_candidates,
     holdout_table,
     importance_table,
+    sized,
     split,
-    train_and_compare,
 )
+from meterlake.plans.model_store import ModelStore
 from meterlake.plans.models import regression_metrics as _regression_metrics
 from meterlake.plans.models import select_best as _select_best
 from meterlake.plans.scoring import price_summary as _summary
@@ -59,9 +68,10 @@ from meterlake.plans.scoring import score_scenarios as _score_scenarios
 from meterlake.plans.scoring import zone_prices as _price_zones
 from meterlake.rules import DEFAULT_RULES
 from meterlake.schemas import FLEETS, NORMALIZED_TRIPS
-from meterlake.session import new_run_dir
+from meterlake.session import new_run_dir, shared_dir
 from meterlake.sources.files import write_table
 from meterlake.sources.landing import delivered_months
+from meterlake.sources.payloads import clean_holidays, parse_holidays
 from meterlake.sources.landing import file_inventory as _file_inventory
 from meterlake.sources.raw import RawSource, raw_trips
 
@@ -102,7 +112,7 @@ def published_workspace(spark: SparkSession, source_dir: str, refresh: bool = Fa
 
 def _version(spark: SparkSession, source_dir: str) -> tuple:
     """The session, the raw folder and the present state of its files."""
-    return spark.sparkContext.applicationId, source_dir, hash(RawSource(source_dir).fingerprint(spark))
+    return spark.sparkContext.applicationId, source_dir, RawSource(source_dir).version(spark)
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -469,27 +479,25 @@ def holdout_split(spark: SparkSession, source_dir: str, task: str = "daily", tes
     return holdout_table(split(df, t, test, seed), t)
 
 
-# Fitted candidates per session, raw folder, task and slice. Every query that needs
-# the winning model, the leaderboard or the held-out predictions of the same
-# training reuses one fit instead of repeating it.
-_TRAINED: dict[tuple, TrainResult] = {}
+def _store(spark: SparkSession, source_dir: str, task: str, fleets=(), years=None, folder: str | None = None) -> tuple[ModelStore, Callable[[], DataFrame]]:
+    """The saved candidates of a task and slice, and the features to train missing ones on."""
+    chosen = "-".join(sorted(set(fleets or FLEETS))) + "".join(f"-{y}" for y in sorted(set(years or ())))
+    folder = folder or f"{shared_dir(spark)}/meterlake/models"
+    version = RawSource(source_dir).version(spark)
+    if task == "daily":
+        return ModelStore(spark, folder, DAILY_TASK, chosen, version), lambda: daily_features(spark, source_dir)
+    return ModelStore(spark, folder, FARE_TASK, chosen, version), lambda: fare_features(spark, source_dir, fleets, years)
 
 
-def _train(spark: SparkSession, source_dir: str, task: str, fleets=(), years=None) -> TrainResult:
-    key = (_version(spark, source_dir), task, tuple(fleets or ()), tuple(years or ()))
-    if key not in _TRAINED:
-        if task == "daily":
-            res = train_and_compare(spark, daily_features(spark, source_dir), DAILY_TASK)
-        else:
-            res = train_and_compare(spark, fare_features(spark, source_dir, fleets, years), FARE_TASK)
-        _TRAINED[key] = res
-    return _TRAINED[key]
+def _train(spark: SparkSession, source_dir: str, task: str, fleets=(), years=None, folder: str | None = None) -> TrainResult:
+    """The candidates of a task compared; only those not saved yet are trained."""
+    store, features = _store(spark, source_dir, task, fleets, years, folder)
+    return store.result(features)
 
 
 def _fit(spark: SparkSession, source_dir: str, task: str, position: int) -> DataFrame:
-    name = CANDIDATES[task][position][0]
-    preds = _train(spark, source_dir, task).predictions
-    return preds.filter(F.col("model") == name).select("task", "row_key", "label", "prediction")
+    store, features = _store(spark, source_dir, task)
+    return store.predictions(features, CANDIDATES[task][position][0])
 
 
 def fit_random_forest(spark: SparkSession, source_dir: str, task: str = "daily") -> DataFrame:
@@ -520,6 +528,95 @@ def train_fare_model(spark: SparkSession, source_dir: str, fleets=(), years=None
     return _train(spark, source_dir, "fare", fleets, years).leaderboard
 
 
+def publish_models(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Train and save the daily revenue model and a fare model per fleet choice; one row per saved winner.
+
+    Models lie in ``folder``, by default below the shared checkpoint folder, where
+    every later session finds them. Unchanged input trains nothing. A model
+    without rows to train on or to test is left out.
+    """
+    rows = []
+    for task, fleets in (("daily", ()), ("fare", ("yellow",)), ("fare", ("green",)), ("fare", ())):
+        name = fleets[0] if fleets else "both"
+        try:
+            res = _train(spark, source_dir, task, fleets, folder=folder)
+        except EmptySideError as empty:
+            log.warning("no %s model for %s: %s", task, name, empty)
+            continue
+        best = res.leaderboard.where("is_best").first()
+        rows.append((task, name, res.best, res.rows, best["r2"], best["mae"]))
+    return spark.createDataFrame(rows, "task string, fleets string, model string, feature_rows bigint, r2 double, mae double")
+
+
+def daily_revenue_backtest(spark: SparkSession, source_dir: str, first_test_date: dt.date = dt.date(2025, 11, 1), candidates=None) -> DataFrame:
+    """Score the daily revenue candidates as forecasts: trained before ``first_test_date``, tested from it on.
+
+    ``baseline_mae`` is the error of predicting the mean revenue of the training days.
+    """
+    marks = {"is_test": F.col("trip_date") >= F.lit(first_test_date), "row_key": F.col("trip_date").cast("string")}
+    data = sized(daily_features(spark, source_dir).withColumns(marks)).persist()
+    try:
+        rows = checked(data, DAILY_TASK)
+        fitted = fit_candidates(data, DAILY_TASK, candidates or CANDIDATES["daily"])
+        mean = data.where("NOT is_test").agg(F.avg(DAILY_LABEL)).first()[0]
+        test = data.where("is_test").agg(F.count("*").alias("n"), F.avg(F.abs(F.col(DAILY_LABEL) - F.lit(mean))).alias("mae")).first()
+        scores = _regression_metrics(compared({name: scored for name, (_, scored) in fitted.items()})).collect()
+    finally:
+        data.unpersist()
+    out = [(s["model"], s["position"], rows - test["n"], test["n"], s["r2"], s["mae"], test["mae"]) for s in scores]
+    return spark.createDataFrame(out, "model string, position int, train_rows bigint, test_rows bigint, r2 double, mae double, baseline_mae double")
+
+
+def _latest_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latest_weather(_clean_weather(raw_weather(spark, RawSource(source_dir))), RawSource(source_dir).table(spark, "weather_payloads"))
+
+
+def _holidays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean_holidays(parse_holidays(RawSource(source_dir).table(spark, "holiday_payloads")))
+
+
+def forecast_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each coming day with known weather, predicted by the winning daily revenue model."""
+    last = _wh(spark, source_dir).dim_time.agg(F.max("date")).first()[0]
+    days = _features.coming_days(_latest_weather(spark, source_dir), _holidays(spark, source_dir), F.lit(last))
+    model = _train(spark, source_dir, "daily").best_model
+    return model.transform(days).select("date", *DAILY_FEATURES, F.col("prediction").alias("predicted_revenue"))
+
+
+def forecast_zone_demand(spark: SparkSession, source_dir: str, fleets=()) -> DataFrame:
+    """Trips per pickup zone and hour on each coming day with known weather, beside the usual number.
+
+    The forecast is written as a table. How well the latest month would have been
+    forecast is written beside it and printed.
+    """
+    root = _workspace(spark, "forecast_zone_demand").root
+    clean = read_clean_trips(spark, published_workspace(spark, source_dir), fleets or FLEETS)
+    write_table(demand.hourly_counts(clean), f"{root}/hourly_counts")
+    counts = spark.read.parquet(f"{root}/hourly_counts")
+    weather, holidays = _latest_weather(spark, source_dir), _holidays(spark, source_dir)
+    error = demand.latest_month_error(counts, weather, holidays)
+    if error is not None:
+        write_table(error, f"{root}/latest_month_error")
+        for r in spark.read.parquet(f"{root}/latest_month_error").collect():
+            print(f"{r['month']:%Y-%m}: mean error {r['forecast_error']:.4f} trips an hour, of usual trips {r['usual_error']:.4f}")
+    last = counts.agg(F.max("date")).first()[0]
+    found = demand.forecast(counts, weather, holidays, weather.where(F.col("date") > F.lit(last)).select("date"))
+    zones = small_side(dim_location(spark, source_dir).select("location_id", "zone_name", "borough"))
+    named = found.join(zones, "location_id", "left").select("location_id", "date", "pickup_hour", "zone_name", "borough", "usual_trips", "predicted_trips")
+    write_table(named, f"{root}/zone_demand")
+    return spark.read.parquet(f"{root}/zone_demand")
+
+
+def score_trip_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every trip with the fare model's price for it and the gap to what was charged; written as a table."""
+    trips = _features.trip_price_features(_wh(spark, source_dir), _latest_weather(spark, source_dir))
+    priced = _train(spark, source_dir, "fare").best_model.transform(trips)
+    gap = (F.col("total_amount") - F.col("prediction")).alias("price_gap")
+    path = f"{_workspace(spark, 'score_trip_prices').root}/trip_prices"
+    write_table(priced.select(*trips.columns, F.col("prediction").alias("predicted_price"), gap), path)
+    return spark.read.parquet(path)
+
+
 def regression_metrics(spark: SparkSession, source_dir: str, task: str = "daily") -> DataFrame:
     """R squared and mean absolute error of the three candidates on the held-out rows."""
     res = _train(spark, source_dir, task)

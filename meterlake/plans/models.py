@@ -12,8 +12,11 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -144,56 +147,59 @@ def sized(df: DataFrame) -> DataFrame:
     return df.repartition(max(1, min(parallel, math.ceil(rows / ROWS_PER_PARTITION))))
 
 
+class EmptySideError(ValueError):
+    """A split leaves no rows to train on, or none to test."""
+
+
+def checked(split_df: DataFrame, task: Task) -> int:
+    """The number of rows of a split; an error if either side is empty."""
+    rows = {r["is_test"]: r["count"] for r in split_df.groupBy("is_test").count().collect()}
+    for side, name in ((False, "train on"), (True, "test")):
+        if not rows.get(side):
+            raise EmptySideError(f"{task.name}: no rows to {name}")
+    return sum(rows.values())
+
+
+def fit_candidates(split_df: DataFrame, task: Task, candidates: Sequence[tuple[str, str, dict]]) -> dict[str, tuple[PipelineModel, DataFrame]]:
+    """Fit candidates side by side; each one's model and predictions for the held-out rows, by name.
+
+    Tree learners run many short jobs, so several learners together use the
+    cluster that one would leave idle.
+    """
+
+    def fit(candidate: tuple[str, str, dict]) -> tuple[PipelineModel, DataFrame]:
+        return fit_predict(split_df, task, *candidate[1:])
+
+    with ThreadPoolExecutor(len(candidates)) as pool:
+        runs = [pool.submit(inheritable_thread_target(split_df.sparkSession)(fit), c) for c in candidates]
+        return {c[0]: run.result() for c, run in zip(candidates, runs)}
+
+
 @dataclass
 class TrainResult:
-    """Leaderboard, fitted candidates and held-out predictions of one training run."""
+    """Leaderboard, held-out predictions and winning model of one training run."""
 
     task: Task
     leaderboard: DataFrame
-    models: dict[str, PipelineModel] = field(default_factory=dict)
-    predictions: DataFrame | None = None
-    best: str = ""
-
-    @property
-    def best_model(self) -> PipelineModel:
-        return self.models[self.best]
-
-
-def train_and_compare(
-    spark: SparkSession,
-    features: DataFrame,
-    task: Task,
-    candidates: Sequence[tuple[str, str, dict]] | None = None,
-    test: float = 0.2,
-    seed: int = 42,
-) -> TrainResult:
-    """Fit every candidate on one split, score the held-out rows, pick the best.
-
-    The split is persisted so that each candidate's iterations read it from
-    memory rather than recomputing the feature plan; it is released at the end.
-    """
-    candidates = list(candidates or CANDIDATES[task.name])
-    data = sized(split(features, task, test, seed)).persist()
-    try:
-        models: dict[str, PipelineModel] = {}
-        preds = None
-        for pos, (name, kind, params) in enumerate(candidates, start=1):
-            model, scored = fit_predict(data, task, kind, params)
-            models[name] = model
-            part = scored.withColumns({"model": F.lit(name), "position": F.lit(pos)})
-            preds = part if preds is None else preds.unionByName(part)
-        preds = preds.cache()
-        metrics = regression_metrics(preds)
-        rows = metrics.collect()
-        rows.sort(key=lambda r: r["position"])
-        # Same rule as select_best, applied to the few collected metric rows.
-        best = min(rows, key=lambda r: (r["r2"] is None, -(r["r2"] or 0.0), r["position"]))["model"]
-        schema = "model string, position int, r2 double, mae double, is_best boolean"
-        board = spark.createDataFrame(
-            [(r["model"], r["position"], r["r2"], r["mae"], r["model"] == best) for r in rows], schema
-        )
-        for r in rows:
-            log.info("%s %s: r2=%s mae=%s", task.name, r["model"], r["r2"], r["mae"])
-        return TrainResult(task=task, leaderboard=board, models=models, predictions=preds, best=best)
-    finally:
-        data.unpersist()
+    predictions: DataFrame
+    best: str
+    best_model: PipelineModel
+    rows: int
+
+
+def leaderboard(predictions: DataFrame) -> tuple[DataFrame, str]:
+    """One row per candidate with its scores and ``is_best``, and the winner's name."""
+    rows = sorted(regression_metrics(predictions).collect(), key=lambda r: r["position"])
+    # Same rule as select_best, applied to the few collected metric rows.
+    best = min(rows, key=lambda r: (r["r2"] is None, -(r["r2"] or 0.0), r["position"]))["model"]
+    for r in rows:
+        log.info("%s: r2=%s mae=%s", r["model"], r["r2"], r["mae"])
+    schema = "model string, position int, r2 double, mae double, is_best boolean"
+    board = [(r["model"], r["position"], r["r2"], r["mae"], r["model"] == best) for r in rows]
+    return predictions.sparkSession.createDataFrame(board, schema), best
+
+
+def compared(predictions: dict[str, DataFrame]) -> DataFrame:
+    """The candidates' predictions as one table, numbered in the order given."""
+    parts = [df.withColumns({"model": F.lit(name), "position": F.lit(i)}) for i, (name, df) in enumerate(predictions.items(), start=1)]
+    return reduce(DataFrame.unionByName, parts)

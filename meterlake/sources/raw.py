@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,10 @@ class RawSource:
         """Path, size and modification time of every input file; changes when an input does."""
         return tuple(sorted(f for name in INPUTS for f in _files(spark, self.path(name))))
 
+    def version(self, spark: SparkSession) -> str:
+        """A short name of the inputs' present state, the same in every session."""
+        return sha256(repr(self.fingerprint(spark)).encode()).hexdigest()[:16]
+
 
 def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """The data files at or below ``path`` with size and modification time; none if it doesn't exist."""

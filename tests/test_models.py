@@ -1,10 +1,13 @@
 """Model training mechanics on a planted signal, and metrics against MLlib's evaluator."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from meterlake.plans.models import Task, regression_metrics, select_best, train_and_compare
+from meterlake.plans.model_store import ModelStore
+from meterlake.plans.models import EmptySideError, Task, regression_metrics, select_best
 from meterlake.plans.scoring import price_summary, scaled_zone_prices
 
 # Small ensembles keep the test fast; the production settings live in CANDIDATES.
@@ -25,9 +28,11 @@ def planted(spark):
     return df.withColumn("total_amount", 3.0 + 2.5 * F.col("trip_distance") + 0.4 * F.col("duration_minutes"))
 
 
-def test_candidates_beat_the_mean(spark, planted):
-    task = Task("fare", ["trip_distance", "duration_minutes"], "total_amount", "trip_id")
-    res = train_and_compare(spark, planted, task, SMALL)
+TASK = Task("fare", ["trip_distance", "duration_minutes"], "total_amount", "trip_id")
+
+
+def test_candidates_beat_the_mean(spark, planted, scratch):
+    res = ModelStore(spark, scratch, TASK, "all", "v1", SMALL).result(lambda: planted)
     board = res.leaderboard.collect()
     assert [r["position"] for r in board] == [1, 2, 3]
     assert sum(r["is_best"] for r in board) == 1
@@ -36,6 +41,28 @@ def test_candidates_beat_the_mean(spark, planted):
     assert abs(sum(imp) - 1.0) < 1e-9
 
 
+def test_saved_models_score_without_training(spark, planted, scratch):
+    def no_features():
+        raise AssertionError("trained again")
+
+    first = ModelStore(spark, scratch, TASK, "all", "v1", SMALL)
+    alone = first.predictions(lambda: planted, "gbt")
+    assert [p.name for p in Path(scratch, "fare/all/v1").iterdir()][0].startswith("gbt-") and alone.count() > 0
+    trained = first.result(lambda: planted)
+    found = ModelStore(spark, scratch, TASK, "all", "v1", SMALL).result(no_features)
+    assert found.leaderboard.collect() == trained.leaderboard.collect() and found.rows == 3000
+    scores = [r.best_model.transform(planted).select("prediction").collect() for r in (trained, found)]
+    assert scores[0] == scores[1]
+    for changed in (ModelStore(spark, scratch, TASK, "all", "v2", SMALL), ModelStore(spark, scratch, TASK, "all", "v1", [("gbt", "gbt", {"maxIter": 2})])):
+        with pytest.raises(AssertionError):
+            changed.result(no_features)
+
+
+def test_a_side_without_rows_is_an_error(spark, planted, scratch):
+    with pytest.raises(EmptySideError):
+        ModelStore(spark, scratch, TASK, "all", "v1", SMALL).result(lambda: planted.limit(1))
+
+
 def test_metrics_agree_with_evaluator(spark):
     rows = [("m", 1, float(i), float(i) + (i % 3 - 1) * 0.5) for i in range(50)]
     scored = spark.createDataFrame(rows, "model string, position int, label double, prediction double")
