@@ -228,13 +228,15 @@ COVERAGE_KEYS = (
 def join_coverage(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Per dimension: fact rows, rows of the inner join with it, and fact rows with a match.
 
-    The fact is reduced in one scan to row counts per date, zone and fleet, a
+    ``fact`` holds trips or the rows of a trip cube, which count ``n`` trips each.
+    It is reduced in one scan to row counts per date, zone and fleet, a
     small table that all checks share, and each dimension to row counts per key. The join of two
     count tables then gives the inner-join size as sum(fact_n * dim_n) without
     materialising the join, so a dimension with repeated keys costs nothing.
     """
     fact_keys = sorted({fk for _, fk, _ in COVERAGE_KEYS})
-    counts = fact.groupBy(*fact_keys).agg(F.count(F.lit(1)).alias("fact_n"))
+    rows = F.sum("n") if "n" in fact.columns else F.count(F.lit(1))
+    counts = fact.groupBy(*fact_keys).agg(rows.alias("fact_n"))
     parts = []
     for dim_name, fk, dk in COVERAGE_KEYS:
         dim = dims[dim_name]

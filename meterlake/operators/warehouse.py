@@ -204,7 +204,8 @@ class Warehouse:
 
     ``fact_layout`` is the fact as stored, with its ``trip_year`` partition
     column; slices filter it so that fleet and year predicates prune
-    partitions. ``fact_trips`` is the fact with its 14 columns.
+    partitions. ``fact_trips`` is the fact with its 14 columns. ``cube``, if
+    published, holds the fact's sums per fleet, date, hour and pickup zone.
     """
 
     fact_trips: DataFrame
@@ -213,12 +214,17 @@ class Warehouse:
     dim_weather: DataFrame
     dim_taxi_type: DataFrame
     fact_layout: DataFrame | None = None
+    cube: DataFrame | None = None
 
     def slice(self, fleets=None, years=None) -> DataFrame:
         """The fact rows of the chosen fleets and pickup years (see ``slice_trips``)."""
         base = self.fact_layout if self.fact_layout is not None else self.fact_trips
         return slice_trips(base, fleets, years)
 
+    def sums(self, fleets=None, years=None) -> DataFrame:
+        """The slice for reports that only add up trips: rows of the cube, or the trips where there is none."""
+        return self.slice(fleets, years) if self.cube is None else slice_trips(self.cube, fleets, years)
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "fact_trips": self.fact_trips,

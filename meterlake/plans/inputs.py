@@ -11,6 +11,9 @@ from meterlake.schemas import FLEETS
 from meterlake.sources.payloads import parse_weather
 from meterlake.sources.raw import RawSource, raw_trips
 
+# Folder of the trip cube beside the warehouse tables.
+CUBE = "trip_cube"
+
 
 def normalized_from(spark: SparkSession, src: RawSource, keep=()) -> DataFrame:
     """Both fleets' raw trips, normalised and unioned."""
@@ -41,4 +44,5 @@ def load_warehouse(spark: SparkSession, root: str) -> Warehouse:
         dim_time=spark.read.parquet(f"{root}/dim_time"),
         dim_weather=spark.read.parquet(f"{root}/dim_weather"),
         dim_taxi_type=spark.read.parquet(f"{root}/dim_taxi_type"),
+        cube=spark.read.parquet(f"{root}/{CUBE}"),
     )

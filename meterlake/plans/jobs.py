@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators import quality
+from meterlake.operators.deliveries import delivered_trips, parted_trips, tagged_deliveries
+from meterlake.operators.deliveries import repeated_trips as _repeated_trips
 from meterlake.operators.geo import zone_centroids
 from meterlake.operators.joins import small_side
 from meterlake.operators.joins import star_trips as _star
@@ -30,6 +32,7 @@ from meterlake.plans import features as _features
 from meterlake.plans import demand, releases, reports, views
 from meterlake.plans.catalog import register_views, warn_empty
 from meterlake.plans.inputs import normalized_from, raw_weather
+from meterlake.plans.measures import CUBE_KEYS, total
 from meterlake.plans.pipeline import (
     WAREHOUSE_TABLES,
     Workspace,
@@ -69,7 +72,7 @@ from meterlake.plans.scoring import zone_prices as _price_zones
 from meterlake.rules import DEFAULT_RULES
 from meterlake.schemas import FLEETS, NORMALIZED_TRIPS
 from meterlake.session import new_run_dir, shared_dir
-from meterlake.sources.files import write_table
+from meterlake.sources.files import path_exists, write_table
 from meterlake.sources.landing import delivered_months
 from meterlake.sources.payloads import clean_holidays, parse_holidays
 from meterlake.sources.landing import file_inventory as _file_inventory
@@ -158,6 +161,37 @@ def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_clean_trips(spark, ws)
 
 
+def read_trip_folders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both fleets' folders of monthly files, whose column types may differ, as one table of rows as delivered."""
+    trips = delivered_trips(raw_trips(spark, RawSource(source_dir), FLEETS, with_source=True))
+    if trips is None:
+        raise FileNotFoundError(f"no trip input under {source_dir}")
+    return trips
+
+
+def quarantine_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw trip that cleaning drops, as delivered, with the first rule it fails.
+
+    Clean and dropped trips are written side by side in one pass.
+    """
+    tagged = tagged_deliveries(raw_trips(spark, RawSource(source_dir), FLEETS, with_source=True))
+    path = f"{_workspace(spark, 'quarantine_trips').root}/parted_trips"
+    write_table(parted_trips(tagged), path, partition_by=["is_clean"])
+    dropped = spark.read.schema(parted_trips(tagged).schema).parquet(path).where("NOT is_clean")
+    return dropped.select("taxi_type", "source_file", "step", "rule", "delivered.*")
+
+
+def repeated_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip records delivered more than once, and the revenue that the repeats add."""
+    return _repeated_trips(tagged_deliveries(raw_trips(spark, RawSource(source_dir), FLEETS, with_source=True)))
+
+
+def zone_hour_balance(spark: SparkSession, source_dir: str, fleets=()) -> DataFrame:
+    """Taxis arriving in and leaving each zone, hour by hour."""
+    clean = read_clean_trips(spark, published_workspace(spark, source_dir), fleets or FLEETS)
+    return reports.zone_hour_balance(clean, dim_location(spark, source_dir))
+
+
 def validate_clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eight invariants of the clean trips; raises when any is broken."""
     checks = quality.validate_trips(_clean(spark, source_dir))
@@ -289,12 +323,11 @@ def build_zone_coords(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row count, columns and emptiness of the clean and warehouse tables as published."""
+    """Row count, columns and emptiness of the clean and warehouse tables as published; an absent fleet has no table."""
     ws = published_workspace(spark, source_dir)
     wh = _published_tables(spark, ws)
     tables = [
-        ("yellow_clean", spark.read.parquet(ws.clean_trips("yellow"))),
-        ("green_clean", spark.read.parquet(ws.clean_trips("green"))),
+        *[(f"{fleet}_clean", spark.read.parquet(path)) for fleet in FLEETS if path_exists(spark, path := ws.clean_trips(fleet))],
         ("weather_clean", spark.read.parquet(ws.clean_weather)),
         ("holidays_clean", spark.read.parquet(ws.clean_holidays)),
         *wh.tables().items(),
@@ -313,7 +346,7 @@ def publish_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows matched by each dimension; the counts are also printed."""
     wh = _wh(spark, source_dir)
-    coverage = quality.join_coverage(wh.fact_trips, wh.tables())
+    coverage = quality.join_coverage(wh.sums(), wh.tables())
     rows = coverage.collect()
     for r in rows:
         print(f"{r['dimension']}: {r['matched_fact_rows']} of {r['fact_rows']} trips matched, {r['joined_rows']} joined rows")
@@ -343,6 +376,18 @@ def star_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return _star(wh.fact_trips, wh.dim_time, wh.dim_location, wh.dim_weather)
 
 
+def trip_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and sums per fleet, date, hour and pickup zone, as published with the warehouse."""
+    sums = {"total_revenue": "revenue", "total_fare": "fare", "total_tip": "tip", "total_distance": "distance"}
+    whole = {"total_minutes": "duration", "total_passengers": "passengers"}
+    return _wh(spark, source_dir).cube.select(
+        *CUBE_KEYS,
+        F.col("n").alias("total_trips"),
+        *[total(m).alias(name) for name, m in sums.items()],
+        *[F.col(f"s_{m}").alias(name) for name, m in whole.items()],
+    )
+
+
 def slice_trips(spark: SparkSession, source_dir: str, fleets=(), years=None) -> DataFrame:
     """The fact restricted to a slice (default: all fleets, all years)."""
     return _wh(spark, source_dir).slice(fleets, years)

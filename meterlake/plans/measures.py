@@ -36,9 +36,26 @@ def _units(col: str, units: int) -> Column:
     return F.round(c * F.lit(float(units))).cast("long")
 
 
+# The finest keys that reports group trips by.
+CUBE_KEYS = ["taxi_type", "trip_date", "pickup_hour", "PULocationID"]
+
+
+def trip_cube(trips: DataFrame) -> DataFrame:
+    """Partials per fleet, date, hour and pickup zone, from which ``partials`` makes those of any coarser keys."""
+    return partials(trips, CUBE_KEYS, fleets=())
+
+
 def partials(fact: DataFrame, keys: Sequence[str], measures: Iterable[str] = MEASURES, fleets=FLEETS) -> DataFrame:
-    """Per key: trip count, per-measure unit sums and counts, per-fleet trips and revenue."""
+    """Per key: trip count, per-measure unit sums and counts, per-fleet trips and revenue.
+
+    ``fact`` holds trips, or the rows of a trip cube, whose sums are added up.
+    """
     measures = list(measures)
+    if "n" in fact.columns:
+        sums = [F.sum(c).alias(c) for c in ["n", *[f"{kind}_{m}" for m in measures for kind in "sn"]]]
+        for fl in fleets:
+            sums += [F.sum(F.when(F.col("taxi_type") == fl, F.col(c))).alias(f"{c}_{fl}") for c in ("n", "s_revenue")]
+        return fact.groupBy(*keys).agg(*sums)
     aggs = [F.count(F.lit(1)).alias("n")]
     for m in measures:
         col, units = MEASURES[m]

@@ -7,7 +7,7 @@ Folder layout under a workspace root::
     clean/trips/<fleet>                clean trips, one table per fleet
     clean/weather, clean/holidays
     warehouse/<table>                  the star schema; the fact partitioned
-                                       by taxi_type and trip_year
+                                       by taxi_type and trip_year; trip_cube
     zone_coords                        centroid CSV
 
 Each job reads its inputs from storage and replaces its outputs, so jobs can
@@ -41,7 +41,8 @@ from meterlake.operators.warehouse import (
     fact_trips,
     trip_dates,
 )
-from meterlake.plans.inputs import load_warehouse
+from meterlake.plans.inputs import CUBE, load_warehouse
+from meterlake.plans.measures import trip_cube
 from meterlake.rules import DEFAULT_RULES, STEP_NAMES, Rules
 from meterlake.schemas import FLEETS
 from meterlake.sources.files import path_exists, read_zone_coords, write_table, write_zone_coords
@@ -222,7 +223,9 @@ def build_warehouse_job(
     All missing clean inputs are reported together before anything is
     written; a fleet without clean trips is left out. Trip ids are assigned over the clean tables as read from storage,
     so numbering is repeatable if a task is retried. The fact is written
-    partitioned by fleet and pickup year, which slices prune.
+    partitioned by fleet and pickup year, which slices prune. The trip cube is
+    written first; the calendar, the coverage counts and most reports read it
+    instead of the trips.
     """
     needed = {"clean weather": ws.clean_weather, "clean holidays": ws.clean_holidays}
     missing = [f"{k}: {p}" for k, p in needed.items() if not path_exists(spark, p)]
@@ -234,13 +237,15 @@ def build_warehouse_job(
     weather = spark.read.parquet(ws.clean_weather)
     holidays = spark.read.parquet(ws.clean_holidays)
     write_table(dim_location(spark, zones), ws.warehouse("dim_location"))
-    write_table(dim_time(trip_dates(clean), holidays), ws.warehouse("dim_time"))
+    write_table(trip_cube(clean), ws.warehouse(CUBE))
+    cube = spark.read.parquet(ws.warehouse(CUBE))
+    write_table(dim_time(trip_dates(cube), holidays), ws.warehouse("dim_time"))
     write_table(dim_weather(weather), ws.warehouse("dim_weather"))
     write_table(dim_taxi_type(spark), ws.warehouse("dim_taxi_type"))
     fact = fact_trips(clean).withColumn("trip_year", F.year("trip_date"))
     write_table(fact, ws.warehouse("fact_trips"), partition_by=["taxi_type", "trip_year"])
     wh = published_warehouse(spark, ws)
-    for r in join_coverage(wh.fact_trips, wh.tables()).collect():
+    for r in join_coverage(wh.sums(), wh.tables()).collect():
         log.info(
             "coverage %s: fact %d, joined %d, matched %d",
             r["dimension"], r["fact_rows"], r["joined_rows"], r["matched_fact_rows"],

@@ -19,7 +19,8 @@ _TRIP_COLUMNS = """
     CASE WHEN total_amount::VARCHAR IN ('nan', '-nan') THEN NULL ELSE total_amount END AS total_amount,
     payment_type::BIGINT AS payment_type,
     CAST(round_even(CASE WHEN passenger_count::VARCHAR IN ('nan', '-nan') THEN NULL ELSE passenger_count END, 0) AS INTEGER) AS passenger_count,
-    source_file"""
+    source_file, struct_pack(PULocationID, DOLocationID, trip_distance, fare_amount, tip_amount, total_amount,
+                             payment_type, passenger_count) AS delivered"""
 
 BASE_CTES = f"""
 raw_trips AS (
@@ -444,6 +445,57 @@ SELECT count(*) AS n FROM fact f JOIN dim_time t ON f.trip_date = t.date
 JOIN dim_location l ON f.PULocationID = l.location_id JOIN dim_weather w ON f.trip_date = w.date
 """)
 
+TRIP_CUBE_SQL = _q("""
+SELECT taxi_type, trip_date, pickup_hour, PULocationID, count(*) AS total_trips, sum(rev_c) / 100.0::DOUBLE AS total_revenue,
+       sum(fare_c) / 100.0::DOUBLE AS total_fare, sum(tip_c) / 100.0::DOUBLE AS total_tip,
+       sum(dist_u) / 10000.0::DOUBLE AS total_distance, sum(duration_minutes)::BIGINT AS total_minutes,
+       sum(passenger_count)::BIGINT AS total_passengers
+FROM fact GROUP BY ALL
+""")
+
+QUARANTINE_TRIPS_SQL = _q("""
+SELECT taxi_type, source_file, ff AS step,
+       ['dropoff_after_pickup', 'pickup_in_period', 'fare_min', 'fare_max', 'total_positive', 'distance_positive',
+        'distance_max', 'zones_in_range', 'passengers_in_range', 'duration_in_range'][ff] AS rule,
+       pickup_datetime, dropoff_datetime, unnest(delivered)
+FROM tagged WHERE ff < 11
+""")
+
+REPEATED_TRIPS_SQL = _q("""
+SELECT taxi_type, pickup_datetime, dropoff_datetime, unnest(delivered), count(*) AS copies,
+       count(DISTINCT source_file) AS files, any_value(ff = 11) AS is_kept,
+       CASE WHEN any_value(ff = 11) THEN (count(*) - 1) * delivered.total_amount ELSE 0 END AS extra_revenue
+FROM tagged GROUP BY taxi_type, pickup_datetime, dropoff_datetime, delivered HAVING count(*) > 1
+""")
+
+ZONE_HOUR_BALANCE_SQL = _q("""
+, ends AS (
+    SELECT PULocationID AS location_id, pickup_datetime AS moment, 1 AS pickup FROM clean
+    UNION ALL SELECT DOLocationID, dropoff_datetime, 0 FROM clean
+), hours AS (
+    SELECT location_id, CAST(moment AS DATE) AS date, hour(moment)::INTEGER AS hour, sum(pickup)::BIGINT AS pickups,
+           sum(1 - pickup)::BIGINT AS dropoffs FROM ends GROUP BY ALL
+)
+SELECT location_id, date, hour, zone_name, borough, pickups, dropoffs, dropoffs - pickups AS net,
+       sum(dropoffs - pickups) OVER (PARTITION BY location_id, date ORDER BY hour)::BIGINT AS day_balance
+FROM hours LEFT JOIN dim_location USING (location_id)
+""")
+
+EXTEND_WAREHOUSE_SQL = _q(r"""
+, filed AS (SELECT *, regexp_extract(source_file, '\d{4}-\d{2}') AS file_month FROM tagged),
+newest AS (SELECT max(file_month) AS newest FROM filed),
+earlier AS (
+    SELECT taxi_type, coalesce(floor(median(passenger_count) FILTER (WHERE pre_fail = 9)), 1) AS earlier_median
+    FROM filed, newest WHERE file_month <> newest GROUP BY taxi_type
+)
+SELECT taxi_type, year(trip_date)::INTEGER AS year, month(trip_date)::INTEGER AS month,
+       count(*) FILTER (WHERE file_month <> newest AND pre_fail = 9 AND duration_minutes BETWEEN 1 AND 480
+                        AND coalesce(passenger_count, earlier_median) BETWEEN 1 AND 6) AS rows_before,
+       count(*) FILTER (WHERE ff = 11) AS rows_after
+FROM filed LEFT JOIN earlier USING (taxi_type), newest
+GROUP BY ALL HAVING rows_before + rows_after > 0
+""")
+
 # The reference SQL of each query, by query name.
 REFERENCE_SQL = {
     "normalized_trips": NORMALIZED_TRIPS_SQL,
@@ -481,4 +533,9 @@ REFERENCE_SQL = {
     "top_zones_by_revenue": TOP_ZONES_BY_REVENUE_SQL,
     "top_zones_by_demand": TOP_ZONES_BY_DEMAND_SQL,
     "join_coverage": JOIN_COVERAGE_SQL,
+    "trip_cube": TRIP_CUBE_SQL,
+    "quarantine_trips": QUARANTINE_TRIPS_SQL,
+    "repeated_trips": REPEATED_TRIPS_SQL,
+    "zone_hour_balance": ZONE_HOUR_BALANCE_SQL,
+    "extend_warehouse": EXTEND_WAREHOUSE_SQL,
 }

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from meterlake.functions import CENT, DISTANCE_UNITS, day_name, round_ratio, year_month_label
+from meterlake.functions import CENT, DISTANCE_UNITS, day_name, day_of_week_sunday0, year_month_label
 from meterlake.operators.joins import with_coords
 from meterlake.operators.joins import small_side
 from meterlake.operators.warehouse import Warehouse
-from meterlake.plans.measures import fleet_trips, partials
+from meterlake.plans.measures import fleet_trips, mean, partials
 from meterlake.schemas import FLEET_DISPLAY_NAME, FLEETS
 from meterlake.sources.landing import source_year_month
 
@@ -39,10 +39,6 @@ def display_name(col: str = "taxi_type") -> Column:
     return expr
 
 
-def _cents(col: str) -> Column:
-    return F.round(F.col(col) * F.lit(float(CENT))).cast("long")
-
-
 def _dollars(c: Column) -> Column:
     return c.cast("double") / F.lit(float(CENT))
 
@@ -51,9 +47,9 @@ def _calendar(wh: Warehouse) -> DataFrame:
     return small_side(wh.dim_time.select(F.col("date").alias("_d"), "year", "month", "is_holiday"))
 
 
-def _daily(fact: DataFrame, aggs: Sequence[Column], wh: Warehouse, keys: Sequence[str] = ()) -> DataFrame:
-    """Aggregates per trip date (and ``keys``) joined inner with the calendar."""
-    p = fact.groupBy("trip_date", *keys).agg(*aggs)
+def _daily(trips: DataFrame, wh: Warehouse, measures: Sequence[str] = (), keys: Sequence[str] = (), fleets=()) -> DataFrame:
+    """Partials per trip date (and ``keys``) joined inner with the calendar."""
+    p = partials(trips, ["trip_date", *keys], measures, fleets)
     cal = _calendar(wh)
     return p.join(cal, p["trip_date"] == cal["_d"], "inner").drop("_d")
 
@@ -67,12 +63,11 @@ def kpi_summary(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     Revenue and tips are sums of each day's exact per-fleet sums, a fleet
     missing on a day counting 0.
     """
-    s = wh.slice(fleets, years)
-    d = _daily(s, [F.count(F.lit(1)).alias("n"), F.sum(_cents("total_amount")).alias("rev"), F.sum(_cents("tip_amount")).alias("tip")], wh)
+    d = _daily(wh.sums(fleets, years), wh, ["revenue", "tip"])
     g = d.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_trips"),
-        _dollars(F.coalesce(F.sum("rev"), F.lit(0))).alias("total_revenue"),
-        _dollars(F.coalesce(F.sum("tip"), F.lit(0))).alias("total_tips"),
+        _dollars(F.coalesce(F.sum("s_revenue"), F.lit(0))).alias("total_revenue"),
+        _dollars(F.coalesce(F.sum("s_tip"), F.lit(0))).alias("total_tips"),
     )
     rpt = F.when(F.col("total_trips") > 0, F.col("total_revenue") / F.col("total_trips")).otherwise(F.lit(0.0))
     return g.select("total_trips", "total_revenue", "total_tips", rpt.alias("revenue_per_trip"))
@@ -86,9 +81,8 @@ def fleet_table(spark: SparkSession, fleets=None) -> DataFrame:
 
 def market_share(spark: SparkSession, wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Trips, revenue and revenue share of each chosen fleet; a fleet without trips has 0 and NULL."""
-    s = wh.slice(fleets, years)
-    d = _daily(s, [F.count(F.lit(1)).alias("n"), F.sum(_cents("total_amount")).alias("rev")], wh, ["taxi_type"])
-    per_fleet = d.groupBy("taxi_type").agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
+    d = _daily(wh.sums(fleets, years), wh, ["revenue"], ["taxi_type"])
+    per_fleet = d.groupBy("taxi_type").agg(F.sum("n").alias("n"), F.sum("s_revenue").alias("rev"))
     ft = fleet_table(spark, fleets)
     j = ft.join(per_fleet, "taxi_type", "left")
     revenue = _dollars(F.col("rev"))
@@ -108,10 +102,9 @@ def market_share(spark: SparkSession, wh: Warehouse, fleets=None, years=None) ->
 def monthly_revenue(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Revenue of the chosen fleets per year and month that has any trip day; missing fleets add 0."""
     fl = chosen_fleets(fleets)
-    days = wh.slice(None, years)
-    chosen = F.when(F.col("taxi_type").isin(fl), _cents("total_amount"))
-    d = _daily(days, [F.sum(chosen).alias("rev")], wh)
-    g = d.groupBy("year", "month").agg(F.coalesce(F.sum("rev"), F.lit(0)).alias("rev"))
+    d = _daily(wh.sums(None, years), wh, ["revenue"], ["taxi_type"])
+    chosen = F.when(F.col("taxi_type").isin(fl), F.col("s_revenue"))
+    g = d.groupBy("year", "month").agg(F.coalesce(F.sum(chosen), F.lit(0)).alias("rev"))
     return g.select(
         "year", "month", year_month_label(F.col("year"), F.col("month")).alias("period"), _dollars(F.col("rev")).alias("revenue")
     ).orderBy("year", "month")
@@ -119,9 +112,7 @@ def monthly_revenue(wh: Warehouse, fleets=None, years=None) -> DataFrame:
 
 def monthly_trips(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Trips per year and month of the slice, in total and per fleet."""
-    s = wh.slice(fleets, years)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.count_if(F.col("taxi_type") == fl).alias(f"n_{fl}") for fl in FLEETS]
-    d = _daily(s, aggs, wh)
+    d = _daily(wh.sums(fleets, years), wh, ["revenue"], fleets=FLEETS)
     g = d.groupBy("year", "month").agg(*[F.sum(c).alias(c) for c in ["n"] + [f"n_{fl}" for fl in FLEETS]])
     return g.select(
         "year",
@@ -135,24 +126,23 @@ def monthly_trips(wh: Warehouse, fleets=None, years=None) -> DataFrame:
 # ---------------------------------------------------------------- regions
 
 
-def _zone_partials(s: DataFrame, wh: Warehouse, zone_cols: Sequence[str]) -> DataFrame:
-    p = s.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n"), F.sum(_cents("total_amount")).alias("rev"))
+def _zone_partials(trips: DataFrame, wh: Warehouse, zone_cols: Sequence[str]) -> DataFrame:
+    p = partials(trips, ["PULocationID"], ["revenue"], fleets=())
     z = small_side(wh.dim_location.select(F.col("location_id").alias("_loc"), *zone_cols))
     return p.join(z, p["PULocationID"] == z["_loc"], "inner").drop("_loc")
 
 
 def borough_revenue(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Unrounded revenue per pickup borough, highest first; a NULL borough is its own row."""
-    s = wh.slice(fleets, years)
-    j = _zone_partials(s, wh, ["borough"])
-    g = j.groupBy("borough").agg(_dollars(F.sum("rev")).alias("total_revenue"))
+    j = _zone_partials(wh.sums(fleets, years), wh, ["borough"])
+    g = j.groupBy("borough").agg(_dollars(F.sum("s_revenue")).alias("total_revenue"))
     return g.orderBy(F.desc("total_revenue"), F.asc_nulls_first("borough"))
 
 
 def pickup_density(wh: Warehouse, coords: DataFrame, fleets=None, years=None) -> DataFrame:
     """Trips per pickup zone placed at its centroid; names from the zone dimension when known."""
-    s = wh.slice(fleets, years)
-    counts = s.groupBy(F.col("PULocationID").alias("location_id")).agg(F.count(F.lit(1)).cast("long").alias("total_trips"))
+    zones = partials(wh.sums(fleets, years), ["PULocationID"], (), fleets=())
+    counts = zones.select(F.col("PULocationID").alias("location_id"), F.col("n").cast("long").alias("total_trips"))
     placed = with_coords(counts, coords)
     names = small_side(wh.dim_location.select(F.col("location_id").alias("_loc"), "zone_name", "borough"))
     j = placed.join(names, placed["location_id"] == names["_loc"], "left").drop("_loc")
@@ -161,27 +151,20 @@ def pickup_density(wh: Warehouse, coords: DataFrame, fleets=None, years=None) ->
 
 def fleet_comparison(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Exact average revenue and distance per trip for each fleet with trips, rounded to cents."""
-    s = wh.slice(fleets, years)
-    g = s.groupBy("taxi_type").agg(
-        F.count("total_amount").alias("n_rev"),
-        F.sum(_cents("total_amount")).alias("s_rev"),
-        F.count("trip_distance").alias("n_dist"),
-        F.sum(F.round(F.col("trip_distance") * F.lit(float(DISTANCE_UNITS))).cast("long")).alias("s_dist"),
-    )
+    g = partials(wh.sums(fleets, years), ["taxi_type"], ["revenue", "distance"], fleets=())
     return g.select(
         "taxi_type",
         display_name().alias("display_name"),
-        round_ratio(F.col("s_rev"), F.col("n_rev") * F.lit(CENT)).alias("avg_revenue_per_trip"),
-        round_ratio(F.col("s_dist"), F.col("n_dist") * F.lit(DISTANCE_UNITS)).alias("avg_distance"),
+        mean("revenue").alias("avg_revenue_per_trip"),
+        mean("distance").alias("avg_distance"),
     ).orderBy("taxi_type")
 
 
 def top_zones_by_revenue(wh: Warehouse, fleets=None, years=None, k: int = 10) -> DataFrame:
     """The ``k`` (zone name, borough) groups with the highest revenue; ids sharing a name merge."""
-    s = wh.slice(fleets, years)
-    j = _zone_partials(s, wh, ["zone_name", "borough"])
+    j = _zone_partials(wh.sums(fleets, years), wh, ["zone_name", "borough"])
     g = j.groupBy("zone_name", "borough").agg(
-        _dollars(F.sum("rev")).alias("total_revenue"), F.sum("n").cast("long").alias("total_trips")
+        _dollars(F.sum("s_revenue")).alias("total_revenue"), F.sum("n").cast("long").alias("total_trips")
     )
     return g.orderBy(F.desc("total_revenue"), F.asc_nulls_first("zone_name"), F.asc_nulls_first("borough")).limit(k)
 
@@ -233,10 +216,10 @@ def zone_trip_profile(wh: Warehouse, coords: DataFrame, fleets=None, years=None,
 
 def hour_day_counts(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Trips per weekday (Sunday 0) and pickup hour; empty combinations are absent."""
-    s = wh.slice(fleets, years)
+    hours = partials(wh.sums(fleets, years), ["trip_date", "pickup_hour"], (), fleets=())
     return (
-        s.groupBy("day_of_week", "pickup_hour")
-        .agg(F.count(F.lit(1)).cast("long").alias("total_trips"))
+        hours.groupBy(day_of_week_sunday0(F.col("trip_date")).alias("day_of_week"), "pickup_hour")
+        .agg(F.sum("n").cast("long").alias("total_trips"))
         .orderBy("day_of_week", "pickup_hour")
     )
 
@@ -262,8 +245,7 @@ def hour_day_pivot(spark: SparkSession, wh: Warehouse, fleets=None, years=None)
 
 def temperature_demand(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Trips per (mean temperature, weather category); a date with two weather rows counts twice."""
-    s = wh.slice(fleets, years)
-    p = s.groupBy("trip_date").agg(F.count(F.lit(1)).alias("n"))
+    p = partials(wh.sums(fleets, years), ["trip_date"], (), fleets=())
     w = small_side(wh.dim_weather.select(F.col("date").alias("_d"), "temp_mean_c", "weather_category"))
     j = p.join(w, p["trip_date"] == w["_d"], "inner")
     return j.groupBy("temp_mean_c", "weather_category").agg(F.sum("n").cast("long").alias("total_trips"))
@@ -271,8 +253,7 @@ def temperature_demand(wh: Warehouse, fleets=None, years=None) -> DataFrame:
 
 def holiday_volume(wh: Warehouse, fleets=None, years=None) -> DataFrame:
     """Total trips on holidays and on all other days (weekends count as ordinary)."""
-    s = wh.slice(fleets, years)
-    d = _daily(s, [F.count(F.lit(1)).alias("n")], wh)
+    d = _daily(wh.sums(fleets, years), wh)
     return d.groupBy("is_holiday").agg(F.sum("n").cast("long").alias("total_trips")).orderBy(F.desc("is_holiday"))
 
 
@@ -352,3 +333,19 @@ def fleet_month_skew(raw_by_fleet: dict[str, DataFrame]) -> DataFrame:
         "partition_rows",
         (F.col("row_count") / F.col("partition_rows")).alias("partition_share"),
     ).orderBy(F.desc("row_count"))
+
+
+def zone_hour_balance(clean: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Pickups and drop-offs per zone, date and hour, their difference, and its running sum over the day."""
+    ends = F.array(
+        F.struct(F.col("PULocationID").alias("location_id"), F.col("pickup_datetime").alias("at"), F.lit(1).alias("pickup")),
+        F.struct(F.col("DOLocationID").alias("location_id"), F.col("dropoff_datetime").alias("at"), F.lit(0).alias("pickup")),
+    )
+    keys = ["location_id", F.to_date("at").alias("date"), F.hour("at").alias("hour")]
+    counts = clean.select(F.inline(ends)).groupBy(*keys).agg(F.sum("pickup").alias("pickups"), F.sum(1 - F.col("pickup")).alias("dropoffs"))
+    net = counts.withColumn("net", F.col("dropoffs") - F.col("pickups"))
+    # A zone's day has at most 24 rows.
+    day = Window.partitionBy("location_id", "date").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    names = small_side(dim_location.select("location_id", "zone_name", "borough"))
+    out = net.withColumn("day_balance", F.sum("net").over(day)).join(names, "location_id", "left")
+    return out.select("location_id", "date", "hour", "zone_name", "borough", "pickups", "dropoffs", "net", "day_balance")

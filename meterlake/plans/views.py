@@ -28,7 +28,7 @@ VIEW_NAMES = (
 def _by_date(wh: Warehouse, extra_keys=(), measures=None) -> DataFrame:
     """Fact partials per date (and ``extra_keys``) joined inner with the calendar."""
     keys = ["trip_date", *extra_keys]
-    p = partials(wh.fact_trips, keys, **({} if measures is None else {"measures": measures}))
+    p = partials(wh.sums(), keys, **({} if measures is None else {"measures": measures}))
     cal = wh.dim_time.select(
         F.col("date").alias("_d"), "year", "month", "day_name", "is_weekend", "is_holiday", F.col("day_of_week").alias("_dow")
     )
@@ -61,7 +61,7 @@ def agg_revenue_daily(wh: Warehouse) -> DataFrame:
 
 def agg_revenue_by_zone(wh: Warehouse) -> DataFrame:
     """Trips, revenue, distance and duration per pickup zone with zone attributes and a fleet split."""
-    p = partials(wh.fact_trips, ["PULocationID"], measures=["revenue", "fare", "tip", "distance", "duration"])
+    p = partials(wh.sums(), ["PULocationID"], measures=["revenue", "fare", "tip", "distance", "duration"])
     z = wh.dim_location
     j = p.join(small_side(z), p["PULocationID"] == z["location_id"], "inner")
     out = j.select(
@@ -114,7 +114,7 @@ def agg_weather_vs_trips(wh: Warehouse) -> DataFrame:
     to those partials; grouping by all seven weather columns then merges two
     identical weather rows (counting each trip twice) and keeps differing ones apart.
     """
-    p = partials(wh.fact_trips, ["trip_date"], measures=["revenue", "distance", "duration", "passengers", "tip"])
+    p = partials(wh.sums(), ["trip_date"], measures=["revenue", "distance", "duration", "passengers", "tip"])
     w = wh.dim_weather
     j = w.join(p, w["date"] == p["trip_date"], "left")
     r = rollup(j.drop("trip_date"), WEATHER_KEYS)

@@ -8,10 +8,14 @@ A raw folder holds one Parquet dataset per input, named after the input:
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from hashlib import sha256
 
+import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +44,13 @@ class RawSource:
         """Path, size and modification time of every input file; changes when an input does."""
         return tuple(sorted(f for name in INPUTS for f in _files(spark, self.path(name))))
 
+    def fleets(self, spark: SparkSession) -> list[str]:
+        """The fleets that have input; none at all is an error."""
+        found = [fleet for fleet in FLEETS if _files(spark, self.trips_path(fleet))]
+        if not found:
+            raise FileNotFoundError(f"no trip input under {self.root}")
+        return found
+
     def version(self, spark: SparkSession) -> str:
         """A short name of the inputs' present state, the same in every session."""
         return sha256(repr(self.fingerprint(spark)).encode()).hexdigest()[:16]
@@ -64,14 +75,47 @@ def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
 
 def files_by_schema(spark: SparkSession, path: str) -> list[list[str]]:
-    """The Parquet files at or below ``path``, those of equal column types together."""
+    """The Parquet files at or below ``path``, those of equal column types together.
+
+    The files' footers are read by the executors in one job. Stores that only
+    Spark can open are asked file by file.
+    """
     files = sorted(f for f, _, _ in _files(spark, path))
+    if len(files) < 2:
+        return [files] if files else []
+
+    def footers(batches):
+        for batch in batches:
+            names = batch.column("file").to_pylist()
+            yield pa.record_batch({"file": names, "types": [footer_types(f) for f in names]})
+
+    try:
+        FileSystem.from_uri(_uri(files[0]))
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+        found = [(f, spark.read.parquet(f).schema.simpleString()) for f in files]
+    else:
+        tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+        listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
+        found = listed.mapInArrow(footers, "file string, types string").collect()
     groups = defaultdict(list)
-    for f in files:
-        groups[spark.read.parquet(f).schema.simpleString() if len(files) > 1 else ""].append(f)
+    for f, types in sorted(found):
+        groups[types].append(f)
     return list(groups.values())
 
 
+def _uri(path: str) -> str:
+    """``path`` with the two slashes that Hadoop leaves out of ``file:/``."""
+    return re.sub(r"^file:/+", "file:///", path)
+
+
+def footer_types(path: str) -> str:
+    """A short name of a Parquet file's columns and their types, from its footer."""
+    store, name = FileSystem.from_uri(_uri(path))
+    with store.open_input_file(name) as file:
+        schema = parquet.read_schema(file)
+    return sha256(repr([(f.name, str(f.type)) for f in schema]).encode()).hexdigest()
+
+
 def _cast_trip_columns(df: DataFrame, fleet: str, with_source: bool) -> DataFrame:
     """Select the ten trip columns of ``fleet`` in declared types; optionally keep the file name."""
     schema = landed_trip_schema(fleet)

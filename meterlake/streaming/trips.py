@@ -120,7 +120,7 @@ def stream_land_trips(spark: SparkSession, source_dir: str, dest: str | None = N
     dest = dest or f"{root}/landed"
     checkpoint = checkpoint or f"{root}/checkpoint"
     src = RawSource(source_dir)
-    _finish([start_landing(spark, src.trips_path(fleet), fleet, dest, checkpoint) for fleet in FLEETS])
+    _finish([start_landing(spark, src.trips_path(fleet), fleet, dest, checkpoint) for fleet in src.fleets(spark)])
     return landed_counts(spark, dest)
 
 
@@ -185,7 +185,7 @@ def stream_clean_trips(spark: SparkSession, source_dir: str, dest: str | None =
     checkpoint = checkpoint or f"{root}/checkpoint"
     src = RawSource(source_dir)
     medians = {r["taxi_type"]: r[MEDIAN_COL] for r in passenger_medians(normalized_from(spark, src)).collect()}
-    _finish([start_cleaning(spark, src.trips_path(f), f, dest, checkpoint, passengers=medians.get(f)) for f in FLEETS])
+    _finish([start_cleaning(spark, src.trips_path(f), f, dest, checkpoint, passengers=medians.get(f)) for f in src.fleets(spark)])
     return read_stream_clean(spark, dest)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.sampling import sample_n
 from meterlake.plans import jobs
 from meterlake.sources.landing import MissingSourceError
+from meterlake.sources.raw import files_by_schema
 from meterlake.streaming import trips as streams
 
 INPUTS = ("yellow_trips", "green_trips", "taxi_zones", "zone_vertices", "weather_payloads", "holiday_payloads")
@@ -104,3 +105,43 @@ def test_flows_and_key_sizes_add_up(spark, small_dir):
     skew = jobs.fleet_month_skew(spark, small_dir)
     raw = sum(spark.read.parquet(f"{small_dir}/{n}.parquet").count() for n in INPUTS[:2])
     assert skew.agg(F.sum("row_count"), F.round(F.sum("share"), 9)).first() == (raw, 1.0)
+
+
+def test_clean_and_dropped_trips_are_all_trips(spark, small_dir):
+    dropped = jobs.quarantine_trips(spark, small_dir)
+    removed = {(r["taxi_type"], r["step"]): r["removed"] for r in jobs.cleaning_funnel(spark, small_dir).collect() if r["removed"]}
+    assert {(r["taxi_type"], r["step"]): r["count"] for r in dropped.groupBy("taxi_type", "step").count().collect()} == removed
+    assert dropped.count() + jobs.clean_trips(spark, small_dir).count() == jobs.read_trip_folders(spark, small_dir).count()
+
+
+def test_a_record_in_two_files_is_repeated_once(spark, folder):
+    # Made up for the test: one clean row comes twice more in another month's file, one row without a distance twice.
+    def change(df):
+        row = df.where("fare_amount BETWEEN 5 AND 50 AND trip_distance BETWEEN 1 AND 9 AND passenger_count = 1 AND total_amount > 5").limit(1)
+        row = row.withColumns({"trip_distance": F.lit(1.25), "lpep_dropoff_datetime": F.col("lpep_pickup_datetime") + F.expr("INTERVAL 9 MINUTES"), "PULocationID": F.lit(7), "DOLocationID": F.lit(8)})
+        late = row.withColumn("source_file", F.lit("green_tripdata_2025-12.parquet"))
+        odd = row.withColumn("trip_distance", F.lit(float("nan")))
+        first = row.withColumn("source_file", F.lit("green_tripdata_2025-01.parquet"))
+        return df.where("false").unionByName(first).unionByName(late).unionByName(late).unionByName(odd).unionByName(odd)
+
+    replace(spark, folder, "green_trips", change)
+    rows = {r["is_kept"]: r for r in jobs.repeated_trips(spark, str(folder)).where("taxi_type = 'green'").collect()}
+    assert (rows[True]["copies"], rows[True]["files"]) == (3, 2) and rows[True]["extra_revenue"] == 2 * rows[True]["total_amount"]
+    assert (rows[False]["copies"], rows[False]["files"], rows[False]["extra_revenue"]) == (2, 1, 0)
+
+
+def test_one_fleet_is_enough_for_streams_and_summaries(spark, folder):
+    (folder / "yellow_trips.parquet").unlink()
+    assert {r["taxi_type"] for r in streams.stream_land_trips(spark, str(folder)).collect()} == {"green"}
+    assert streams.stream_clean_trips(spark, str(folder)).count() == jobs.clean_trips(spark, str(folder)).count() > 0
+    names = [r["table_name"] for r in jobs.table_summary(spark, str(folder)).collect()]
+    assert names[:3] == ["green_clean", "weather_clean", "holidays_clean"] and len(names) == 8
+
+
+def test_files_are_grouped_by_their_column_types(spark, scratch):
+    for i in range(12):
+        spark.range(3).select(F.col("id").cast("int" if i % 3 else "long").alias("a")).coalesce(1).write.parquet(f"{scratch}/{i}")
+    groups = files_by_schema(spark, scratch)
+    assert sorted(map(len, groups)) == [4, 8]
+    assert all(len({spark.read.parquet(f).schema.simpleString() for f in files}) == 1 for files in groups)
+    assert files_by_schema(spark, f"{scratch}/none") == []
