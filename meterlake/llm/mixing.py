@@ -29,6 +29,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 # How often a document may be taken.
 PASSES = 3
+# How often sources are brought nearer to their targets by short documents.
+CORRECTIONS = 2
 # Rows ordered together in one task, on average.
 BUCKET_ROWS = 20_000
 
@@ -78,7 +80,8 @@ def mix(sized: DataFrame, seed: int = 17) -> DataFrame:
     ``sized`` has ``doc_id``, ``source`` and ``size`` (words) and may hold more
     columns, which are kept unless named like an added one. Added are
     ``source_size``, ``target`` and ``taken`` (words, repeats counted). A source
-    misses its target by about half a document at most.
+    misses its target by half a document at most, and by much less if it also has
+    short ones, which then make up for it.
     Null ids and sources are values like any other; documents without words take 0.
     """
     spark = sized.sparkSession
@@ -99,13 +102,32 @@ def mix(sized: DataFrame, seed: int = 17) -> DataFrame:
     position = F.least(position, F.lit(1 - 1e-9))
     queued = running_total(queued, ["_source"], position, ["_turn", "doc_id", "size"], "size", "_served", buckets)
 
-    half_done = lambda turn: ((turn - 1) * F.col("source_size") + F.col("_served") - F.col("size") / 2) / F.col("target")
+    half_done = lambda turn: ((turn - 1) * F.col("source_size") + F.col("_served") - F.col("size") / 2) / F.nullif("target", F.lit(0.0))
     queued = stored(queued, "mixing")
     turns = queued.where("size > 0").select("size", F.explode(F.sequence(F.lit(1), F.lit(PASSES))).alias("_pass"), "source_size", "_served", "target")
     turns = turns.select("size", half_done(F.col("_pass")).alias("time"))
     cut = cut_at(turns, budget, PASSES * buckets * max(len(size_of), 1))
-    times = sum(((half_done(F.lit(p)) <= cut) & (F.col("size") > 0)).cast("long") for p in range(1, PASSES + 1))
-    return queued.withColumn("taken", times * F.col("size")).drop("_source", "_name", "_turn", "_served")
+    times = sum(F.when((half_done(F.lit(p)) <= cut) & (F.col("size") > 0), 1).otherwise(0) for p in range(1, PASSES + 1))
+    even = queued.withColumn("_times", times)
+    for _ in range(CORRECTIONS):
+        even = stored(made_even(even, position, buckets), "mixing")
+    return even.withColumn("taken", F.col("_times") * F.col("size")).drop("_source", "_name", "_turn", "_served", "_times")
+
+
+def made_even(queued: DataFrame, position: Column, buckets: int) -> DataFrame:
+    """Bring sources nearer to their targets: short documents are taken once more, or once less, until the gap is filled.
+
+    A document is short if it fills at most half of its source's gap, so that at
+    least half of the gap goes wherever there are enough of them.
+    """
+    missing = F.first("target") - F.sum(F.col("_times") * F.col("size"))
+    gaps = queued.groupBy("_source").agg(missing.alias("_gap")).withColumnRenamed("_source", "_of")
+    near = queued.join(small_side(gaps), F.col("_source") == F.col("_of")).drop("_of")
+    room = F.when(F.col("_gap") > 0, F.col("_times") < PASSES).otherwise(F.col("_times") > 0)
+    short = room & (F.col("size") * 2 <= F.abs("_gap"))
+    filled = running_total(near.withColumn("_step", F.when(short, F.col("size")).otherwise(0)), ["_source"], position, ["_turn", "doc_id", "size"], "_step", "_filled", buckets)
+    change = F.when((F.col("_step") > 0) & (F.col("_filled") <= F.abs("_gap")), F.signum("_gap").cast("int")).otherwise(0)
+    return filled.withColumn("_times", F.col("_times") + change).drop("_gap", "_step", "_filled")
 
 
 def cut_at(turns: DataFrame, budget: float, buckets: int) -> float:
