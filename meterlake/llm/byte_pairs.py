@@ -8,7 +8,8 @@ the word in its document, and each document is put together in order.
 
 A "word" is a stretch of text that the tokenizer's split pattern never reaches
 across: a blank and what follows it up to the next blank, line end, comma or full
-stop. Texts where these follow one another are split by the full pattern instead.
+stop. Texts where these follow one another, or are rare, are split by the full
+pattern instead.
 
 Documents cross the network once, as the frequency ranks of their words.
 """
@@ -37,8 +38,9 @@ from meterlake.llm.tables import stored, table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# Most words handed to every task: about 200 bytes of memory each in a Python worker.
+# Most words handed to every task, and their most characters: about 200 bytes of memory each while a task runs.
 FREQUENT_WORDS = 600_000
+LONGEST_SHARED = 64
 # Distinct words that a task collects before it passes them on.
 COLLECTED = 300_000
 # Documents put together before a task passes them on.
@@ -56,7 +58,8 @@ def words(text: str) -> list[str]:
     """Stretches of ``text`` that can be encoded one by one; together they are the text."""
     if not text:
         return []
-    if "\x01" in text or _BLANKS.search(text) or _BARE_STOP.search(text):
+    unbroken = len(text) > LONGEST_SHARED * (text.count(" ") + 1)
+    if unbroken or "\x01" in text or _BLANKS.search(text) or _BARE_STOP.search(text):
         return _PATTERN.findall(text)
     marked = text.replace(" ", "\x01 ").replace("\n", "\x01\n\x01").replace(",", "\x01,").replace(".", "\x01.")
     return [w for w in marked.split("\x01") if w]
@@ -131,11 +134,22 @@ def encoded_words(docs: DataFrame, content: bytes) -> DataFrame:
     return distinct_words(docs).withColumn("ids", encode("word"))
 
 
+def packed(values: list) -> bytes:
+    """A list for a broadcast that Python workers keep: small until a task unpacks it, for as long as the task runs."""
+    return zstandard.ZstdCompressor(level=3).compress(pickle.dumps(values))
+
+
+def unpacked(data: bytes) -> list:
+    return pickle.loads(zstandard.ZstdDecompressor().decompress(data))
+
+
 def frequent(coded: DataFrame, most: int = FREQUENT_WORDS) -> tuple[int, list[str], list[bytes]]:
     """The most frequent words, at most ``most``, and their ids, most frequent first.
 
-    Also returned is the count from which on all words are included.
+    Also returned is the count from which on all words of at most
+    ``LONGEST_SHARED`` characters are included.
     """
+    coded = coded.where(F.length("word") <= LONGEST_SHARED)
     steps = F.floor(4 * F.log2("n")).cast("int")
     total, least = 0, 1 << 62
     for r in coded.groupBy(steps.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("step")).collect():
@@ -171,17 +185,21 @@ def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataF
     coded = stored(encoded_words(docs, content), "byte_pairs")
     least, shared_words, shared_ids = frequent(coded, most)
     context = docs.sparkSession.sparkContext
-    rank: Broadcast = context.broadcast({w: i for i, w in enumerate(shared_words)})
-    ids_of: Broadcast = context.broadcast(shared_ids)
+    word_list: Broadcast = context.broadcast(packed(shared_words))
+    id_list: Broadcast = context.broadcast(packed(shared_ids))
     del shared_words, shared_ids
-    rest = coded.where(F.col("n") < least).select("word", "ids")
+    rest = coded.where((F.col("n") < least) | (F.length("word") > LONGEST_SHARED)).select("word", "ids")
+
+    def ranked() -> dict[str, int]:
+        return {w: i for i, w in enumerate(unpacked(word_list.value))}
 
     def others(batches):
         """Words that are not shared, by document and number."""
+        rank = ranked()
         for b in batches:
             rows, at, found = [], [], []
             for row, text in zip(b.column("row").to_pylist(), b.column("text")):
-                own = _own(words(text.as_py() or ""), rank.value)
+                own = _own(words(text.as_py() or ""), rank)
                 rows += [row] * len(own)
                 at += own.values()
                 found += own
@@ -189,13 +207,13 @@ def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataF
 
     def numbered(batches):
         """Texts as numbers, each of their four bytes compressed with its like."""
-        small = zstandard.ZstdCompressor(level=1)
+        small, rank = zstandard.ZstdCompressor(level=1), ranked()
         for b in batches:
-            data = [small.compress(_numbers(t.as_py(), rank.value).view(np.uint8).reshape(-1, 4).T.tobytes()) for t in b.column("text")]
+            data = [small.compress(_numbers(t.as_py(), rank).view(np.uint8).reshape(-1, 4).T.tobytes()) for t in b.column("text")]
             yield pa.record_batch({"doc_id": b.column("doc_id"), "row": b.column("row"), "data": pa.array(data, pa.binary())})
 
     def assembled(batches):
-        large, shared = zstandard.ZstdDecompressor(), ids_of.value
+        large, shared = zstandard.ZstdDecompressor(), unpacked(id_list.value)
         for b in (b.slice(at, ASSEMBLED) for b in batches for at in range(0, b.num_rows, ASSEMBLED)):
             out = []
             for data, at, ids in zip(b.column("data"), b.column("at"), b.column("ids")):

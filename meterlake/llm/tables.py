@@ -9,6 +9,8 @@ from meterlake.session import new_run_dir
 
 # One in so many documents is held out from every fit, chosen by a checksum of its id.
 HOLDOUT_FOLDS = 5
+# Spark's setting to delete a query's shuffle files when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -26,11 +28,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder and read back.
 
     Later steps then start from files that every executor reaches, whatever
-    executors were lost in between, and see one fixed version of the rows.
+    executors were lost in between, and see one fixed version of the rows. The
+    shuffle files of the write are of no more use and are deleted with its end.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:

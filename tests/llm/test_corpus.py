@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from meterlake.llm import byte_pairs, near_duplicates, page_text, vector_search, web_archive
+from meterlake.llm import byte_pairs, mixing, near_duplicates, page_text, vector_search, web_archive
 
 # Made up for the tests.
 TEXTS = [None, "", " ", "a", "It's  two   blanks", "one, two. three...", "x\n\n y\t z", "漢字 and é ß", "5 cats <|endoftext|>", "word " * 50_000, "same", "same"]
@@ -200,3 +200,32 @@ def test_no_texts_have_no_classes(spark):
     assert near_duplicates.classes(docs).count() == 0
     assert near_duplicates.classes(docs.limit(0)).count() == 0
     assert near_duplicates.one_of_each(docs).count() == 3
+
+
+def test_a_source_without_words_takes_nothing(spark):
+    rows = [(1, None, "a"), (2, "", "a"), (3, "one two", "b"), (4, "three", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sized = lambda df: df.withColumn("size", mixing.words_in("text"))
+    found = {r["doc_id"]: r for r in mixing.mix(sized(docs)).collect()}
+    assert len(found) == 4 and found[1]["taken"] == found[2]["taken"] == 0 and found[1]["target"] == 0 and found[3]["taken"] > 0
+    assert {r["taken"] for r in mixing.mix(sized(docs.where("source = 'a'"))).collect()} == {0}
+    assert mixing.mix(sized(docs.limit(0))).count() == 0
+
+
+def test_sources_come_near_their_targets(spark, medium_dir):
+    docs = mixing.mix_documents(spark, medium_dir).collect()
+    taken, target = {}, {r["source"]: r["target"] for r in docs}
+    for r in docs:
+        taken[r["source"]] = taken.get(r["source"], 0) + r["taken"]
+        assert r["taken"] in {r["size"] * k for k in range(mixing.PASSES + 1)}
+    assert all(abs(taken[s] / target[s] - 1) < 0.05 for s in target)
+    assert abs(sum(taken.values()) / sum(r["size"] for r in docs) - 1) < 0.02
+
+
+def test_texts_without_blanks_are_not_shared_whole(spark):
+    texts = ["".join(chr(0x4E00 + (i * 37 + k * k) % 5000) for k in range(3000)) for i in range(20)] + ["x" * 5000, "a b " * 50]
+    content = byte_pairs.rank_file()
+    _, shared, _ = byte_pairs.frequent(byte_pairs.encoded_words(documents(spark, texts), content))
+    assert max(map(len, shared)) <= byte_pairs.LONGEST_SHARED
+    whole = byte_pairs.tokenizer(content)
+    assert {tuple(r["ids"]) for r in byte_pairs.encode(documents(spark, texts), content).collect()} == {tuple(whole.encode_ordinary(t)) for t in texts}
