@@ -42,7 +42,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 FREQUENT_WORDS = 600_000
 LONGEST_SHARED = 64
 # Distinct words that a task collects before it passes them on.
-COLLECTED = 300_000
+COLLECTED = 150_000
 # Documents put together before a task passes them on.
 ASSEMBLED = 1_000
 # Parts of the vocabulary; each is merged by one task.
@@ -228,7 +228,8 @@ def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataF
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     parts = keyed.select("row", "text").mapInArrow(others, "row long, at int, word string").join(rest, "word")
-    parts = parts.groupBy("row").agg(F.collect_list(F.struct("at", "ids")).alias("parts"))
+    # Written first, so that the words' shuffle files are gone before the texts are shuffled.
+    parts = stored(parts.select("row", "at", "ids"), "byte_pairs").groupBy("row").agg(F.collect_list(F.struct("at", "ids")).alias("parts"))
     texts = keyed.mapInArrow(numbered, f"doc_id {kind}, row long, data binary")
     whole = texts.join(parts, "row", "left").select("doc_id", "data", F.col("parts.at").alias("at"), F.col("parts.ids").alias("ids"))
     return whole.mapInArrow(assembled, f"doc_id {kind}, ids array<int>")

@@ -1,7 +1,6 @@
 """Tokenising, near duplicates, archives, page text, vector search and the pipeline."""
 
 import gzip
-import hashlib
 import itertools
 
 import numpy as np
