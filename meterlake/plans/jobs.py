@@ -13,7 +13,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +71,6 @@ from meterlake.plans.scoring import scaled_zone_prices as _scaled
 from meterlake.plans.scoring import full_scenario_grid, scenario_grid, standard_scenarios, with_scaled_price
 from meterlake.plans.scoring import score_scenarios as _score_scenarios
 from meterlake.plans.scoring import zone_prices as _price_zones
-from meterlake.rules import DEFAULT_RULES
 from meterlake.schemas import FLEETS, NORMALIZED_TRIPS
 from meterlake.session import new_run_dir, shared_dir
 from meterlake.sources.files import path_exists, write_table
@@ -578,18 +579,26 @@ def publish_models(spark: SparkSession, source_dir: str, folder: str | None = No
 
     Models lie in ``folder``, by default below the shared checkpoint folder, where
     every later session finds them. Unchanged input trains nothing. A model
-    without rows to train on or to test is left out.
+    without rows to train on or to test is left out. The models are trained side
+    by side, since each one's many short jobs leave most of the cluster idle.
     """
-    rows = []
-    for task, fleets in (("daily", ()), ("fare", ("yellow",)), ("fare", ("green",)), ("fare", ())):
+    published_warehouse(spark, source_dir)
+
+    def publish(choice: tuple[str, tuple[str, ...]]) -> tuple | None:
+        task, fleets = choice
         name = fleets[0] if fleets else "both"
         try:
             res = _train(spark, source_dir, task, fleets, folder=folder)
         except EmptySideError as empty:
             log.warning("no %s model for %s: %s", task, name, empty)
-            continue
+            return None
         best = res.leaderboard.where("is_best").first()
-        rows.append((task, name, res.best, res.rows, best["r2"], best["mae"]))
+        return task, name, res.best, res.rows, best["r2"], best["mae"]
+
+    choices = [("daily", ()), ("fare", ("yellow",)), ("fare", ("green",)), ("fare", ())]
+    with ThreadPoolExecutor(len(choices)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(publish), choice) for choice in choices]
+        rows = [row for run in runs if (row := run.result())]
     return spark.createDataFrame(rows, "task string, fleets string, model string, feature_rows bigint, r2 double, mae double")
 
 

@@ -32,8 +32,7 @@ def test_a_delivery_gives_what_a_full_build_gives(spark, small_dir, scratch):
     assert_same(warehouse, full)
     after = full.fact_trips.groupBy("taxi_type", F.year("trip_date"), F.month("trip_date")).count()
     assert {tuple(r)[:3] + (r["rows_after"],) for r in report} == set(map(tuple, after.collect()))
-    last = max(r["source_file"][-15:-8] for r in spark.read.parquet(f"{small_dir}/yellow_trips.parquet").select("source_file").distinct().collect())
-    assert all(r["rows_before"] == r["rows_after"] for r in report if f"{r['year']}-{r['month']:02d}" < "2025-10") and last
+    assert all(r["rows_before"] == r["rows_after"] for r in report if r["month"] < 10)
     # Only the parts that the last month's file touches were written by the second run.
     runs = Counter(p["path"].split("/")[1] for p in current_release(spark, scratch)["fact"])
     assert len(runs) == 2 and min(runs.values()) <= 4
