@@ -39,10 +39,10 @@ from meterlake.llm.tables import stored, table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Most words handed to every task, and their most characters: about 200 bytes of memory each while a task runs.
-FREQUENT_WORDS = 600_000
+FREQUENT_WORDS = 300_000
 LONGEST_SHARED = 64
 # Distinct words that a task collects before it passes them on.
-COLLECTED = 150_000
+COLLECTED = 100_000
 # Documents put together before a task passes them on.
 ASSEMBLED = 1_000
 # Parts of the vocabulary; each is merged by one task.
