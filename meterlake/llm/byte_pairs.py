@@ -23,6 +23,7 @@ import pickle
 import re
 import zlib
 from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import filterfalse
 
 import numpy as np
@@ -36,6 +37,8 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.tables import stored, table
 
+Batches = Iterator[pa.RecordBatch]
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Most words handed to every task, and their most characters: about 200 bytes of memory each while a task runs.
@@ -43,9 +46,11 @@ FREQUENT_WORDS = 300_000
 LONGEST_SHARED = 64
 # Distinct words that a task collects before it passes them on.
 COLLECTED = 100_000
+# Distinct words encoded before a task passes them on.
+ENCODED = 10_000
 # Documents put together before a task passes them on.
 ASSEMBLED = 1_000
-# Parts of the vocabulary; each is merged by one task.
+# Parts of the vocabulary; a task holds one at a time.
 PARCELS = 1_024
 
 # Each begins with a small set of characters, which the scanner skips to.
@@ -82,11 +87,12 @@ def rank_file(folder: str | None = None) -> bytes:
         return f.read()
 
 
-def distinct_words(docs: DataFrame) -> DataFrame:
-    """``word, n``: every distinct word of the texts and how often it occurs.
+def encoded_words(docs: DataFrame, content: bytes) -> DataFrame:
+    """``word, n, ids``: every distinct word, how often it occurs, and its token ids packed as four bytes each.
 
     Tasks count their words and pass them on in compressed parcels, one per
     ``PARCELS``-th of all words, so a word costs about its length in the shuffle.
+    Parcels are merged one after the other, and each word is encoded once.
     """
 
     def collect(batches):
@@ -108,30 +114,30 @@ def distinct_words(docs: DataFrame) -> DataFrame:
                     yield give()
         yield give()
 
-    def merge(batches):
+    def merged(batches):
+        """The words of each parcel and their counts; equal parcels follow one another."""
         total: dict[str, int] = {}
-        large = zstandard.ZstdDecompressor()
+        last, large = None, zstandard.ZstdDecompressor()
         for b in batches:
-            for data in b.column("data"):
+            for parcel, data in zip(b.column("parcel").to_pylist(), b.column("data")):
+                if parcel != last:
+                    yield total
+                    last, total = parcel, {}
                 for w, n in zip(*pickle.loads(large.decompress(data.as_py()))):
                     total[w] = total.get(w, 0) + n
-        found, n = list(total), list(total.values())
-        for at in range(0, len(found), 10_000):
-            yield pa.record_batch({"word": pa.array(found[at : at + 10_000], pa.string()), "n": pa.array(n[at : at + 10_000], pa.int64())})
-
-    parcels = docs.select("text").mapInArrow(collect, "parcel int, data binary")
-    return parcels.repartition("parcel").mapInArrow(merge, "word string, n long")
-
-
-def encoded_words(docs: DataFrame, content: bytes) -> DataFrame:
-    """``word, n, ids``: each distinct word encoded once; ids are packed as four bytes each."""
+        yield total
 
-    @F.arrow_udf("binary")
-    def encode(batch: pa.Array) -> pa.Array:
+    def encode(batches):
         bpe = tokenizer(content)
-        return pa.array([np.array(bpe.encode_ordinary(w), np.int32).tobytes() for w in batch.to_pylist()], pa.binary())
+        for total in merged(batches):
+            found, n = list(total), list(total.values())
+            for at in range(0, len(found), ENCODED):
+                part = found[at : at + ENCODED]
+                ids = [np.array(bpe.encode_ordinary(w), np.int32).tobytes() for w in part]
+                yield pa.record_batch({"word": pa.array(part, pa.string()), "n": pa.array(n[at : at + ENCODED], pa.int64()), "ids": pa.array(ids, pa.binary())})
 
-    return distinct_words(docs).withColumn("ids", encode("word"))
+    parcels = docs.select("text").mapInArrow(collect, "parcel int, data binary")
+    return parcels.repartition("parcel").sortWithinPartitions("parcel").mapInArrow(encode, "word string, n long, ids binary")
 
 
 def packed(values: list) -> bytes:
@@ -176,11 +182,11 @@ def _numbers(text: str | None, rank: dict[str, int]) -> np.ndarray:
     return np.fromiter(numbers, np.uint32, len(numbers))
 
 
-def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataFrame:
-    """``doc_id, ids``: the token ids of every text, as the tokenizer gives for the whole text.
+def _assembly(docs: DataFrame, content: bytes, most: int) -> tuple[DataFrame, Callable[[Batches], Batches]]:
+    """Documents as numbers with the ids of their rarer words, and the function that makes ``doc_id, ids`` of them.
 
-    One row per row of ``docs``, repeated rows included. Null and empty texts
-    have no tokens. Special tokens are ordinary text.
+    Callers that need more than the ids add it within the same Python step:
+    every step of a stage keeps a worker of its own with its own tables.
     """
     coded = stored(encoded_words(docs, content), "byte_pairs")
     least, shared_words, shared_ids = frequent(coded, most)
@@ -225,14 +231,28 @@ def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataF
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, out)]), pa.int32()), pa.array(flat))
             yield pa.record_batch({"doc_id": b.column("doc_id"), "ids": lists})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     parts = keyed.select("row", "text").mapInArrow(others, "row long, at int, word string").join(rest, "word")
     # Written first, so that the words' shuffle files are gone before the texts are shuffled.
     parts = stored(parts.select("row", "at", "ids"), "byte_pairs").groupBy("row").agg(F.collect_list(F.struct("at", "ids")).alias("parts"))
-    texts = keyed.mapInArrow(numbered, f"doc_id {kind}, row long, data binary")
-    whole = texts.join(parts, "row", "left").select("doc_id", "data", F.col("parts.at").alias("at"), F.col("parts.ids").alias("ids"))
-    return whole.mapInArrow(assembled, f"doc_id {kind}, ids array<int>")
+    texts = keyed.mapInArrow(numbered, f"doc_id {_kind(docs)}, row long, data binary")
+    # Joined by a shuffle in any case, so that no task numbers and assembles at once.
+    whole = texts.join(parts.hint("merge"), "row", "left").select("doc_id", "data", F.col("parts.at").alias("at"), F.col("parts.ids").alias("ids"))
+    return whole, assembled
+
+
+def _kind(docs: DataFrame) -> str:
+    return docs.schema["doc_id"].dataType.simpleString()
+
+
+def encode(docs: DataFrame, content: bytes, most: int = FREQUENT_WORDS) -> DataFrame:
+    """``doc_id, ids``: the token ids of every text, as the tokenizer gives for the whole text.
+
+    One row per row of ``docs``, repeated rows included. Null and empty texts
+    have no tokens. Special tokens are ordinary text.
+    """
+    whole, assembled = _assembly(docs, content, most)
+    return whole.mapInArrow(assembled, f"doc_id {_kind(docs)}, ids array<int>")
 
 
 @functools.lru_cache(2)
@@ -240,14 +260,19 @@ def token_table(content: bytes) -> dict[int, bytes]:
     return {i: b for b, i in ranks(content).items()}
 
 
+def decoded(lists: pa.Array, content: bytes) -> pa.Array:
+    """The bytes that lists of token ids stand for, joined from the token table; null for null."""
+    token = token_table(content).__getitem__
+    out = [None if not x.is_valid else b"".join(map(token, x.values.to_numpy(zero_copy_only=False).tolist())) for x in lists]
+    return pa.array(out, pa.binary())
+
+
 def decode(content: bytes, ids: str | Column = "ids") -> Column:
-    """The bytes that a column of token ids stands for, joined from the token table."""
+    """``decoded`` for a column of token ids."""
 
     @F.arrow_udf("binary")
     def join(batch: pa.Array) -> pa.Array:
-        token = token_table(content).__getitem__
-        out = [None if x is None else b"".join(map(token, x.values.to_numpy(zero_copy_only=False).tolist())) for x in batch]
-        return pa.array(out, pa.binary())
+        return decoded(batch, content)
 
     return join(ids)
 
@@ -259,7 +284,13 @@ def digest_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 
 def digests(docs: DataFrame, content: bytes) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every text, encoded and decoded again."""
-    coded = encode(docs, content).withColumn("decoded", decode(content))
+    whole, assembled = _assembly(docs, content, FREQUENT_WORDS)
+
+    def both(batches):
+        for b in assembled(batches):
+            yield b.append_column("decoded", decoded(b.column("ids"), content))
+
+    coded = whole.mapInArrow(both, f"doc_id {_kind(docs)}, ids array<int>, decoded binary")
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
