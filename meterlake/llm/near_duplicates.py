@@ -339,7 +339,8 @@ def classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], ["bands", "sketch"])
 
     keyed = docs.where(F.length("text") > 0).select("doc_id", text_key().alias("text_key"), F.length("text").alias("size"), signed("text").alias("signed"))
-    keyed = stored(keyed.select("doc_id", "text_key", "size", "signed.*").where("bands is not null"), "near_duplicates")
+    # Filtered once written: a filter on signatures that are still to be computed would compute them again.
+    keyed = stored(keyed.select("doc_id", "text_key", "size", "signed.*"), "near_duplicates").where("bands is not null")
     firsts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), *[F.any_value(c).alias(c) for c in ("size", "bands", "sketch")])
     members = firsts.select("text_key", "size", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("chars")).where("n > 1")
