@@ -8,7 +8,6 @@ only them.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -37,7 +36,6 @@ FAMILIES = {
     "semitic": ["ar", "he", "mt"],
 }
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Trigram shares are small; this brings them to the size a margin of 1 asks for.
 _SCALE = 50.0
 
@@ -70,7 +68,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and confidence (0 to 1) per text; ``und`` with 0 for a text without letters."""
-        known = np.array([bool(t and _LETTER.search(t)) for t in texts], bool)
+        known = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         margins = _SCALE * ngrams.mean_weights([t.lower() if t else t for t in texts], self.weights, words=False) + self.bias
@@ -95,7 +93,8 @@ class LanguageModel:
             names, score = self.predict(texts.to_pylist())
             return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang_pred", "score"])
 
-        return identify(text)
+        # Otherwise Spark may repeat the work for each expression that uses the result.
+        return identify.asNondeterministic()(text)
 
 
 def train_pair(rows: list[tuple[np.ndarray, np.ndarray]], sign: np.ndarray, epochs: int = 8, penalty: float = 1.0, seed: int = 7) -> tuple[np.ndarray, float]:

@@ -31,7 +31,7 @@ SPREAD = {"symbol_share": 0.01, "dup_line_share": 0.1, "repeat_share": 0.05, "wo
 GROUP_ROWS = 100
 SKETCH_SIZE = 800
 
-_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 _SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -62,6 +62,7 @@ def measure(text: str | None) -> tuple[int, ...]:
         sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(words),
+        len(lines),
     )
 
 
@@ -82,11 +83,11 @@ def base_failed() -> Column:
 
 
 def shares() -> dict[str, Column]:
-    """The measures that limits are set for, per word or per character."""
+    """The measures that limits are set for, per word, character or line with a word."""
     per = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
     return {
         "symbol_share": per("n_symbols", "word_chars"),
-        "dup_line_share": per("n_dup_lines", "n_words"),
+        "dup_line_share": per("n_dup_lines", "n_lines"),
         "repeat_share": per("n_repeat_words", "n_words"),
         "word_length": per("word_chars", "n_words"),
     }
@@ -131,4 +132,4 @@ def judge(docs: DataFrame) -> DataFrame:
 def filter_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
     judged = judge(table(spark, source_dir, "documents"))
-    return judged.select("doc_id", *_COUNTS, "base_failed", "kept")
+    return judged.select("doc_id", *_COUNTS[:-1], "base_failed", "kept", "n_lines")

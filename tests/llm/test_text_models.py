@@ -3,6 +3,7 @@
 import collections
 import re
 
+import numpy as np
 import pytest
 
 from meterlake.llm import language_id, mixing, quality_model, quality_rules, toxicity
@@ -64,17 +65,23 @@ def test_language_accuracy_and_texts_without_letters(spark, medium_dir, folder):
     assert [odd[i] for i in (1, 2, 3, 4)] == ["und"] * 4
 
 
+def test_digits_and_number_forms_are_no_letters():
+    model = language_id.LanguageModel(["en"], [], np.zeros((1 << language_id.BITS, 0)), np.zeros(0))
+    assert model.predict(["½ ² ③ Ⅷ 7_", "ß", None, ""])[0] == ["und", "en", "und", "und"]
+
+
 def brute(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = collections.Counter(zip(words, words[1:], words[2:]))
     repeated = {i + k for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1 for k in range(3)}
-    seen, dup = set(), 0
+    seen, dup, lines = set(), 0, 0
     for line in text.split("\n"):
         if re.search(r"[^\x20\x09-\x0D]", line):
+            lines += 1
             dup += line in seen
             seen.add(line)
-    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), dup, len(repeated)
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), dup, len(repeated), lines
 
 
 def test_counts_match_brute_force():
@@ -82,6 +89,15 @@ def test_counts_match_brute_force():
         assert quality_rules.measure(text) == brute(text), text
 
 
+def test_a_text_of_repeated_lines_is_dropped(spark):
+    plain = [" ".join(f"w{i}x{k}" + ("\n" if k % 6 == 5 else "") for k in range(60)) for i in range(200)]
+    # Nine in ten lines repeat, but less than half of the words lie in them.
+    looped = " ".join(f"v{k}" for k in range(60)) + "\na b" * 10
+    rows = [(i, t, "en", "web") for i, t in enumerate([*plain, looped])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert [r["doc_id"] for r in quality_rules.judge(docs).where("not kept and not base_failed").collect()] == [200]
+
+
 def test_targets_share_everything_and_respect_the_cap():
     sizes = {"a": 1000, "b": 10, "c": 1000, None: 500}
     wanted = mixing.targets(sizes)
