@@ -27,9 +27,9 @@ from meterlake.llm.tables import stored, table
 NEIGHBOURS = 20
 # Vectors the list centres are fitted on.
 TRAINING_VECTORS = 20_000
-# Share of the lists searched per query. Vectors without clusters need about half
-# for a recall above 0.9; clustered ones need far fewer.
-PROBED = 0.55
+# Share of the lists searched per query. Vectors without clusters need about three
+# quarters for a recall above 0.95; clustered ones need far fewer.
+PROBED = 0.75
 COLUMNS = 32
 # Standard deviations by which the columns seen may overstate a distance before a
 # candidate is abandoned.
@@ -63,6 +63,15 @@ def nearest(vectors: np.ndarray, found: np.ndarray, n: int) -> np.ndarray:
     return np.argpartition(far, n - 1, axis=1)[:, :n] if n < len(found) else np.tile(np.arange(n), (len(vectors), 1))
 
 
+def to_probe(queries: np.ndarray, found: np.ndarray, sizes: np.ndarray, least: int, k: int) -> np.ndarray:
+    """Which lists each query visits: the ``least`` nearest, and further ones until they hold more than ``k`` vectors."""
+    order = np.argsort((found**2).sum(1) - 2 * queries @ found.T, axis=1, kind="stable")
+    nearer = np.cumsum(sizes[order], axis=1) - sizes[order]
+    visited = np.zeros(order.shape, bool)
+    np.put_along_axis(visited, order, (np.arange(len(found)) < least) | (nearer <= k), 1)
+    return visited
+
+
 def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     """Candidates with one more component, which brings all of them to the length ``longest``."""
     return np.hstack([vectors, np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))[:, None]])
@@ -153,12 +162,17 @@ def search(vectors: DataFrame, every: int = 20, k: int = NEIGHBOURS, probed: flo
                 lists = nearest(lifted(v, longest), found, 1)[:, 0]
                 yield pa.record_batch({"vec_id": b.column("vec_id"), "v": b.column("v"), "list": pa.array(lists, pa.int32())})
 
+    good = stored(good.mapInArrow(listed, "vec_id long, v array<double>, list int"), "vector_search")
+    sizes = np.zeros(len(found), np.int64)
+    for r in good.groupBy("list").count().collect():
+        sizes[r["list"]] = r["count"]
+
     is_query = F.pmod("vec_id", F.lit(every)) == 0
     parts = lambda rows, size: F.lit(max(1, math.ceil(rows / size)))
     of_c, of_q = parts(n, GROUP_CANDIDATES), parts(good.where(is_query).count(), GROUP_QUERIES)
     own = lambda of: F.pmod(F.xxhash64("vec_id"), of).cast("int")
     every_part = lambda of: F.explode(F.sequence(F.lit(0), of - 1))
-    left = good.mapInArrow(listed, "vec_id long, v array<double>, list int").select(own(of_c).alias("c"), "*").select("*", every_part(of_q).alias("q"))
+    left = good.select(own(of_c).alias("c"), "*").select("*", every_part(of_q).alias("q"))
     right = good.where(is_query).select(own(of_q).alias("q"), "*").select("*", every_part(of_c).alias("c"))
 
     def compare(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
@@ -168,9 +182,7 @@ def search(vectors: DataFrame, every: int = 20, k: int = NEIGHBOURS, probed: flo
             for at in range(0, len(queries), 256):
                 part = queries.iloc[at : at + 256]
                 query_ids, q = part["vec_id"].to_numpy(), np.stack(part["v"])
-                open_ = np.zeros((len(q), len(found)), bool)
-                np.put_along_axis(open_, nearest(level(q), found, probes), True, 1)
-                barred = ~open_[:, lists] | (query_ids[:, None] == ids[None, :])
+                barred = ~to_probe(level(q), found, sizes, probes, k)[:, lists] | (query_ids[:, None] == ids[None, :])
                 i, j, score = scan(q, c, ids, barred, turn, longest, k)
                 out.append(pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[j], "score": score}))
         return pd.concat(out)

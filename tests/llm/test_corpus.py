@@ -133,6 +133,14 @@ def test_search_finds_the_nearest(spark):
     assert np.mean(hits) >= 0.9 and found[100] == list(range(101, 121))
 
 
+@pytest.mark.parametrize("n", [10, 21, 45])
+def test_few_vectors_still_give_full_lists(spark, n):
+    values = np.random.default_rng(n).normal(size=(n, 8)).tolist()
+    found = vector_search.search(spark.createDataFrame(list(enumerate(values)), "vec_id long, embedding array<double>")).collect()
+    queries = range(0, n, 20)
+    assert sorted((r["query_id"], r["rank"]) for r in found) == [(q, i) for q in queries for i in range(1, min(n - 1, 20) + 1)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     n = [docs.count()]
