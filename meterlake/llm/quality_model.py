@@ -23,6 +23,8 @@ from meterlake.llm.tables import held_out, labelled_sample, table
 BITS = 17
 # Labelled documents used for training; the driver holds their feature counts only.
 TRAINING_DOCUMENTS = 4000
+# Longest gradient that a training step follows in full.
+LONGEST_STEP = 10.0
 # Documents scoring below this are rejected.
 KEEP_SCORE = 0.3
 
@@ -67,6 +69,8 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, dim: int
             error /= error.sum()
             error[good[i]] -= 1
             back = output @ error
+            # Steps of bounded length: copies with opposite labels would otherwise drive the weights to infinity.
+            hidden, back = (g / max(1.0, float(np.linalg.norm(g)) / LONGEST_STEP) for g in (hidden, back))
             output -= (lr * np.outer(hidden, error)).astype(np.float32)
             vectors[ids] -= np.outer(share * np.sqrt(len(ids)), lr * back).astype(np.float32)
     return QualityModel((vectors @ (output[:, 1] - output[:, 0])).astype(np.float32), float(bias[1] - bias[0]))

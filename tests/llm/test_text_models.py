@@ -98,6 +98,12 @@ def test_a_text_of_repeated_lines_is_dropped(spark):
     assert [r["doc_id"] for r in quality_rules.judge(docs).where("not kept and not base_failed").collect()] == [200]
 
 
+def test_training_survives_copies_with_opposite_labels():
+    rows = [(np.array([5]), np.array([1.0], np.float32))] * 400
+    model = quality_model.train(rows, np.arange(400) % 2)
+    assert np.isfinite(model.scores(["a b", None, ""])).all() and np.isfinite(model.weights).all()
+
+
 def test_targets_share_everything_and_respect_the_cap():
     sizes = {"a": 1000, "b": 10, "c": 1000, None: 500}
     wanted = mixing.targets(sizes)
