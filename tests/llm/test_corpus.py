@@ -2,6 +2,7 @@
 
 import gzip
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -115,6 +116,44 @@ def test_names_alone_do_not_cut_the_main_text(spark):
     assert text[7].split("\n\n") == ["One 7", "Two 7", "Three 7", "By 7", ("Four 7 " * 40).strip()]
 
 
+def test_unmarked_branches_are_told_by_what_repeats(spark):
+    # Made up for the test: no element or class speaks for a role, and the menu's items differ in order only.
+    page = lambda i: f"<div class='x'>{''.join(f'<div>Item {(i + k) % 4}</div>' for k in range(4))}</div><div class='y'>{''.join(f'<p>Text {i} {k}</p>' for k in range(1 + i % 5))}</div>"
+    pages = spark.createDataFrame([(i, "http://h/", page(i), "") for i in range(60)], PAGES)
+    text = {r["page_id"]: r["text"] for r in page_text.extract(pages).collect()}
+    assert text[7].split("\n\n") == ["Text 7 0", "Text 7 1", "Text 7 2"] and text[5] == "Text 5 0"
+
+
+def test_long_varied_text_outweighs_a_name_and_repeated_text_an_article(spark):
+    # Made up for the test.
+    page = lambda i: f"<div class='sidebar'><p>{f'Story {i} ' * 100}</p></div><article><p>News {i}</p><section>All rights reserved</section></article><div class='comments'><article>I like {i}</article></div>"
+    pages = spark.createDataFrame([(i, "http://h/", page(i), "") for i in range(200)], PAGES)
+    text = {r["page_id"]: r["text"] for r in page_text.extract(pages).collect()}
+    assert text[7].split("\n\n") == [("Story 7 " * 100).strip(), "News 7"]
+
+
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        ("<p>One <button>Go</button> two<p>Three", ["One two", "Three"]),
+        ("<p>One <button>Go<p>Two<p>Three", ["One", "Two", "Three"]),
+        ("<div>One <button>Go</div><p>Two", ["One", "Two"]),
+        ("<button><div>Go</div></button><p>One", ["One"]),
+        ("<select><option>A<option>B<p>One", ["One"]),
+        ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds", ["So x=2 holds"]),
+    ],
+)
+def test_controls_end_at_the_next_block_and_formulas_stay(page, expected):
+    assert [text for _, text in page_text.blocks(page)] == expected
+
+
+def test_deep_pages_take_memory_in_proportion_to_their_length():
+    tracemalloc.start()
+    assert len(page_text.blocks("<div>x" * 100_000)) == 100_000
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
+
+
 def test_search_finds_the_nearest(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(900, 24)).astype(np.float32)
