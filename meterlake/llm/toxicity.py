@@ -137,7 +137,11 @@ def fit(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) -> T
         return pa.StructArray.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["low", "high"])
 
     sample = labelled_sample(docs, labels, "toxic", size).withColumn("mark", marks("text")).select("text", "label", "mark.*")
-    sample = sample.dropDuplicates(["low"]).dropDuplicates(["high"]).drop("low", "high")
+    # Of each set of copies the same text stays in every run.
+    for mark in ("low", "high"):
+        first = F.min(F.struct(F.xxhash64("text").alias("order"), "text", "label", "low", "high")).alias("first")
+        sample = sample.groupBy(F.col(mark).alias("copies")).agg(first).select("first.text", "first.label", "first.low", "first.high")
+    sample = sample.drop("low", "high")
     sample = stored(sample.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5))), "toxicity")
     learn = sample.where("part < 3")
 

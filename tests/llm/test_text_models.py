@@ -57,6 +57,11 @@ def test_held_out_accuracy(spark, medium_dir, query, label, least):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_toxicity_fit_does_not_depend_on_partitions(spark, small_dir):
+    docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
+    assert toxicity.fit(docs.repartition(7), labels) == toxicity.fit(docs.repartition(3, "source"), labels)
+
+
 def test_language_accuracy_and_texts_without_letters(spark, medium_dir, folder):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "lang")
     rows = language_id.identify_documents(spark, medium_dir).where("held_out").join(docs, "doc_id").collect()
