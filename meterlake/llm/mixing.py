@@ -74,7 +74,7 @@ def running_total(df: DataFrame, group: list[str], position: Column, order: list
     return summed.withColumn(name, F.col("_before") + F.col("_within")).drop("_bucket", "_before", "_within")
 
 
-def mix(sized: DataFrame, seed: int = 17) -> DataFrame:
+def mix(sized: DataFrame, seed: int = 17, place: str = "doc_id") -> DataFrame:
     """Decide how often each document is taken.
 
     ``sized`` has ``doc_id``, ``source`` and ``size`` (words) and may hold more
@@ -83,6 +83,8 @@ def mix(sized: DataFrame, seed: int = 17) -> DataFrame:
     misses its target by half a document at most, and by much less if it also has
     short ones, which then make up for it.
     Null ids and sources are values like any other; documents without words take 0.
+    A hash of column ``place`` shuffles the documents. Where ids may be missing or
+    repeated it should be another column, since rows of one place are sorted by one task.
     """
     spark = sized.sparkSession
     per_source = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
@@ -96,7 +98,7 @@ def mix(sized: DataFrame, seed: int = 17) -> DataFrame:
     queued = (
         sized.drop("source_size", "target", "taken")
         .join(small_side(listed), F.col("source").eqNullSafe(F.col("_name")))
-        .withColumn("_turn", F.xxhash64(F.lit(seed), "doc_id"))
+        .withColumn("_turn", F.xxhash64(F.lit(seed), place))
     )
     position = F.col("_turn") / float(1 << 64) + 0.5
     position = F.least(position, F.lit(1 - 1e-9))
@@ -145,7 +147,7 @@ def repeat_to_mix(docs: DataFrame) -> DataFrame:
     """
     key = F.xxhash64("doc_id", "source", "text")
     sized = stored(docs.select("doc_id", "source", words_in("text").alias("size"), key.alias("_key")), "mixing")
-    taken = mix(sized).where("taken > 0").groupBy("_key").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    taken = mix(sized, place="_key").where("taken > 0").groupBy("_key").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
     joined = docs.withColumn("_key", key).join(taken, "_key")
     return joined.withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
 
@@ -153,5 +155,6 @@ def repeat_to_mix(docs: DataFrame) -> DataFrame:
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words the mix takes of every document; one row per row of ``documents``."""
     docs = table(spark, source_dir, "documents")
-    sized = stored(docs.select("doc_id", "source", words_in("text").alias("size")), "mixing")
-    return mix(sized).select("doc_id", "source", "size", "source_size", "target", "taken")
+    key = F.xxhash64("doc_id", "source", "text")
+    sized = stored(docs.select("doc_id", "source", words_in("text").alias("size"), key.alias("_key")), "mixing")
+    return mix(sized, place="_key").select("doc_id", "source", "size", "source_size", "target", "taken")

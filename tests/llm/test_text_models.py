@@ -116,6 +116,13 @@ def test_targets_share_everything_and_respect_the_cap():
     assert wanted["b"] == 30 and wanted["c"] / wanted["a"] == pytest.approx(3) and wanted[None] == pytest.approx(wanted["a"])
 
 
+def test_mix_treats_documents_without_ids_one_by_one(spark, tmp_path):
+    rows = [(None, f"{i} " + "word " * (20 + i % 50), "en", f"s{i % 2}") for i in range(1000)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = mixing.mix_documents(spark, str(tmp_path)).groupBy("source", "target").agg({"taken": "sum", "*": "count"}).collect()
+    assert len(found) == 2 and all(abs(r["sum(taken)"] - r["target"]) <= 100 and r["count(1)"] == 500 for r in found)
+
+
 def test_mix_comes_near_its_targets_and_repeats_exactly(spark):
     rows = [(i, f"s{i % 4}" if i % 5 else None, 50 + i % 100) for i in range(4000)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
