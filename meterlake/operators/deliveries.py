@@ -33,7 +33,7 @@ def tagged_deliveries(raw: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -
 def parted_trips(tagged: DataFrame) -> DataFrame:
     """One row per tagged trip: ``clean`` if every rule passes, else ``delivered`` with the failed ``step`` and ``rule``.
 
-    ``is_clean`` tells which; written partitioned by it, one pass over the trips gives both tables.
+    ``is_clean`` tells which.
     """
     kept = F.col(FAIL_COL) == KEPT_STEP
     rule = F.element_at(F.array(*map(F.lit, STEP_NAMES)), F.least(FAIL_COL, F.lit(len(STEP_NAMES))))

@@ -145,3 +145,9 @@ def test_files_are_grouped_by_their_column_types(spark, scratch):
     assert sorted(map(len, groups)) == [4, 8]
     assert all(len({spark.read.parquet(f).schema.simpleString() for f in files}) == 1 for files in groups)
     assert files_by_schema(spark, f"{scratch}/none") == []
+
+
+def test_dropped_trips_are_a_table_of_their_own(spark, folder):
+    dropped = jobs.quarantine_trips(spark, str(folder))
+    place = dropped.inputFiles()[0].rpartition("/")[0]
+    assert "is_clean" not in place and spark.read.parquet(place).count() == dropped.count() > 0
