@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.functions import minute_boundaries
 from meterlake.operators.cleaning import FAIL_COL, clean_normalized, normalize_trips, tag_failures
 from meterlake.operators.quality import cleaning_funnel, cleaning_totals
 from meterlake.schemas import landed_trip_schema
@@ -150,3 +151,10 @@ def test_clean_output_schema(spark):
     assert types["duration_minutes"] == "bigint"
     assert types["pickup_datetime"] == "timestamp_ntz"
     assert df.select(F.col("taxi_type")).collect()[0][0] == "green"
+
+
+def test_minutes_of_early_and_fractional_times(spark):
+    """Minute boundaries count alike before and after 1970, with fractions of seconds and where clocks change."""
+    pairs = [("1969-12-31 23:58:59.5", "1969-12-31 23:59:59.5", 1), ("1969-12-31 23:59:59.5", "1970-01-01 00:00:00", 1), ("2025-03-09 01:59:59", "2025-03-09 03:00:00", 61)]
+    times = spark.createDataFrame(pairs, "a string, b string, want int").select(*[F.col(c).cast("timestamp_ntz").alias(c) for c in "ab"], "want")
+    assert all(r["got"] == r["want"] for r in times.select(minute_boundaries(F.col("a"), F.col("b")).alias("got"), "want").collect())

@@ -147,6 +147,14 @@ def test_files_are_grouped_by_their_column_types(spark, scratch):
     assert files_by_schema(spark, f"{scratch}/none") == []
 
 
+def test_hourly_balance_publishes_no_warehouse(spark, folder):
+    hours = jobs.zone_hour_balance(spark, str(folder)).agg(F.sum("pickups")).first()[0]
+    key = jobs._version(spark, str(folder))
+    assert key not in jobs._PUBLISHED
+    assert hours == jobs.kpi_summary(spark, str(folder)).first()["total_trips"]
+    assert jobs._PUBLISHED[key] is jobs._CLEANED[key]
+
+
 def test_dropped_trips_are_a_table_of_their_own(spark, folder):
     dropped = jobs.quarantine_trips(spark, str(folder))
     place = dropped.inputFiles()[0].rpartition("/")[0]

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from meterlake.operators.cleaning import kept_trips, normalize_trips, tag_failures
 from meterlake.plans import jobs
 
 REPORTS = ["agg_revenue_daily", "agg_revenue_by_zone", "agg_weather_vs_trips", "borough_revenue", "top_zones_by_demand", "star_trips"]
@@ -31,3 +32,18 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan(jobs.kpi_summary(spark, small_dir)))
     assert schemas
     assert all("fare_amount" not in s and "PULocationID" not in s for s in schemas)
+
+
+def test_cleaning_is_compiled_by_the_jvm(spark, small_dir):
+    """The JVM interprets generated methods of more than 8,000 bytes, several times slower."""
+    trips = normalize_trips(spark.read.parquet(f"{small_dir}/yellow_trips.parquet"), "yellow")
+    medians = spark.createDataFrame([("yellow", 1)], "taxi_type string, passenger_median int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (kept_trips(trips, medians), tag_failures(trips, medians=medians)):
+            debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+            code = debug.codegenString(df._jdf.queryExecution().executedPlan())
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+            assert "Join" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
