@@ -3,7 +3,7 @@
 import json
 
 from meterlake.operators.warehouse import clean_weather, dim_location
-from meterlake.sources.files import read_zone_coords, scan_zone_lookup, write_zone_coords
+from meterlake.sources.files import OPEN_PARTITIONS, read_zone_coords, scan_zone_lookup, write_table, write_zone_coords
 from meterlake.sources.payloads import parse_holidays, parse_weather
 
 
@@ -58,3 +58,16 @@ def test_holiday_names_kept_exactly(spark):
     rows = parse_holidays(spark.createDataFrame([(2025, body)], "request_year long, body string")).collect()
     assert [r["name"] for r in rows] == [" Harbor Día ", " Harbor Día "]
     assert {r["year"] for r in rows} == {2025}
+
+
+def test_partitions_are_written_in_the_order_of_their_rows(spark, scratch):
+    """One file per partition, with rows as they came, within and beyond the partitions a task holds open."""
+    for parts in (3, 2 * OPEN_PARTITIONS):
+        rows = spark.range(0, 4000, 1, 1).selectExpr("id", f"id % {parts} AS part")
+        before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+        write_table(rows, f"{scratch}/{parts}", partition_by=["part"])
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+        found = spark.read.parquet(f"{scratch}/{parts}")
+        assert found.count() == 4000 and found.where(f"id % {parts} = part").count() == 4000
+        ids = [r["id"] for r in spark.read.parquet(f"{scratch}/{parts}/part=1").collect()]
+        assert ids == sorted(ids)
