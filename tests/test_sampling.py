@@ -38,3 +38,16 @@ def test_holdout_share_and_independence(spark):
     sample_keys = df.select(uniform_key(["trip_id", "x"], 42, "sample").alias("u"), holdout_marks(df, ["trip_id", "x"]).alias("t"))
     low = sample_keys.filter(F.col("u") < 0.2).agg(F.avg(F.col("t").cast("double"))).collect()[0][0]
     assert 0.15 < low < 0.25
+
+
+def test_rows_are_read_once_to_count_and_once_to_draw(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    df = table(spark, 5000).mapInArrow(counted, "trip_id long, x double").withColumn("_copy", F.lit(1))
+    assert sample_n(df, 300, seed=7, copy="_copy").count() == 300
+    assert read.value == 2 * 5000
