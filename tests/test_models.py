@@ -58,6 +58,19 @@ def test_saved_models_score_without_training(spark, planted, scratch):
             changed.result(no_features)
 
 
+def test_features_are_computed_once(spark, planted, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    features = planted.mapInArrow(counted, planted.schema)
+    ModelStore(spark, scratch, TASK, "all", "v1", SMALL[:1]).saved(lambda: features)
+    assert computed.value == 3000
+
+
 def test_a_side_without_rows_is_an_error(spark, planted, scratch):
     with pytest.raises(EmptySideError):
         ModelStore(spark, scratch, TASK, "all", "v1", SMALL).result(lambda: planted.limit(1))
