@@ -15,6 +15,7 @@ from meterlake.functions.numeric import (
     round_half_away,
     round_ratio,
     sum_cents,
+    to_units,
     units_sum,
 )
 
@@ -30,6 +31,7 @@ __all__ = [
     "round_half_away",
     "round_ratio",
     "sum_cents",
+    "to_units",
     "units_sum",
     "year_month_label",
 ]
